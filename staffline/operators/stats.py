@@ -166,3 +166,65 @@ def describe_filtered(df: DataFrame, value: str, cohorts: dict[str, Column],
     return out.select(label,
                       F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"),
                       "mean", "median", "stddev")
+
+
+def ordered_slice(df: DataFrame, value: str, tie: str, offset: int, count: int) -> DataFrame:
+    """Rows at 1-based positions ``offset+1 .. offset+count`` of the order (value, tie).
+
+    Rows with a NULL ``value`` are not ranked.  ``orderBy().offset().limit()``
+    would funnel ``offset + count`` rows through one task; instead positions
+    are located with counts: per coarse bucket, then per distinct value inside
+    the buckets that overlap the page, and only the rows of the values on the
+    page are numbered (each value in its own window partition).  Output:
+    ``position``, ``tie``, ``value``.
+    """
+    lo, hi = offset + 1, offset + count
+    dtype = df.schema[value].dataType
+    rows = df.select(F.col(value).alias("_v"), F.col(tie).alias("_t")).where(F.col("_v").isNotNull())
+    rows = rows.withColumn("_k", _bucket(F.col("_v"), dtype))
+    everything = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def overlapping(table: DataFrame, cum: str, cnt: str) -> Column:
+        return (F.col(cum) - F.col(cnt) < F.lit(hi)) & (F.col(cum) >= F.lit(lo))
+
+    buckets = rows.groupBy("_k").agg(F.count(F.lit(1)).alias("_c"))
+    buckets = buckets.withColumn("_cum", F.sum("_c").over(everything))
+    buckets = buckets.where(overlapping(buckets, "_cum", "_c")).select(
+        "_k", (F.col("_cum") - F.col("_c")).alias("_before_k"))
+
+    in_buckets = rows.join(buckets, "_k", "left_semi")
+    values = in_buckets.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    within = Window.partitionBy("_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = values.join(buckets, "_k", "inner").withColumn(
+        "_cum", F.col("_before_k") + F.sum("_c").over(within))
+    values = values.where(overlapping(values, "_cum", "_c")).select(
+        "_k", "_v", (F.col("_cum") - F.col("_c")).alias("_before_v"))
+
+    page = rows.join(values, ["_k", "_v"], "inner")
+    numbered = page.withColumn(
+        "position", F.col("_before_v") + F.row_number().over(Window.partitionBy("_k", "_v").orderBy("_t")))
+    numbered = numbered.where((F.col("position") >= lo) & (F.col("position") <= hi))
+    return numbered.select(F.col("position").cast("long"), F.col("_t").alias(tie), F.col("_v").alias(value))
+
+
+# Sketch accuracy of the approximate quantiles: the rank error is at most
+# n / accuracy, comfortably inside the bounds the reports promise.
+APPROX_ACCURACY = 100_000
+
+
+def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
+                     accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """One-pass quantile estimates per group with a bounded rank error.
+
+    ``percentile_approx`` merges fixed-size sketches on the map side, so its
+    cost does not depend on how the rows are spread over the groups.  Each
+    estimate is one of the input values.  Output: ``by``, ``n``, ``q``, ``value``.
+    """
+    by = list(by)
+    v = F.col(value)
+    agg = df.where(v.isNotNull()).groupBy(*by).agg(
+        F.count(v).alias("n"),
+        F.percentile_approx(v, list(qs), accuracy).alias("_qs"))
+    exploded = agg.select(*by, "n", F.posexplode("_qs").alias("_i", "value"))
+    q_of = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1)
+    return exploded.select(*by, q_of.alias("q"), "n", "value")

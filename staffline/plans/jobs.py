@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.functions.formatting import register_sql_functions
 from staffline.operators import snapshot
+from staffline.operators.chain import walk_chains
+from staffline.operators.stats import approx_quantiles, ordered_slice
+from staffline.plans import audits
+from staffline.plans import comparisons as cmp
 from staffline.plans import workforce as wf
+from staffline.operators.quality import assert_unique
 from staffline.session import dataset_dir
 from staffline.sources.sinks import materialize
 from staffline.sources.tables import HistoryTables, read_table
@@ -56,7 +62,6 @@ def age_at_hire(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the wide employee table, after checking emp_no is unique."""
-    from staffline.operators.quality import assert_unique
     stored = _store(spark, folder, "all_employees", _wide(spark, folder))
     assert_unique(stored, ["emp_no"], "all_employees")
     return stored
@@ -130,3 +135,169 @@ def manager_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def manager_salaries(spark: SparkSession, folder: str) -> DataFrame:
     return wf.manager_salaries(_wide(spark, folder))
+
+
+# -- comparisons -------------------------------------------------------------
+
+
+# Reference date of the point-in-time reports.
+AS_OF = "2015-01-01"
+# Reference date of the tenure report.
+TENURE_AS_OF = "2026-06-30"
+
+
+def salary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.salary_growth(read_table(spark, folder, "salaries"))
+
+
+def salary_growth_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return cmp.salary_growth_by_department(cmp.salary_growth(t.salaries), wf.all_employees(t))
+
+
+def department_vs_company(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.department_vs_company(_wide(spark, folder))
+
+
+def gender_gap_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.gender_gap_by_department(_wide(spark, folder))
+
+
+def employee_vs_department(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.employee_vs_department(_wide(spark, folder))
+
+
+def top_earner_vs_department(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.top_earner_vs_department(_wide(spark, folder))
+
+
+def top_paid_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.top_paid_per_department(_wide(spark, folder), k=10)
+
+
+def manager_vs_department_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return cmp.manager_vs_department_as_of(t.employees, t.dept_emp, t.dept_manager, t.salaries, AS_OF)
+
+
+def salary_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot.salary_as_of(read_table(spark, folder, "salaries"), AS_OF)
+
+
+def department_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot.department_as_of(read_table(spark, folder, "dept_emp"), AS_OF)
+
+
+def management_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth, top person and cycle flag of every employee's chain of department heads."""
+    t = _tables(spark, folder)
+    wide = wf.all_employees(t)
+    known = t.employees.select(F.col("emp_no").alias("boss"))
+    heads = (snapshot.current_manager(t.dept_manager).groupBy("dept_no")
+             .agg(F.min("emp_no").alias("boss")).join(known, "boss", "left_semi"))
+    bosses = wide.select("emp_no", "dept_no").join(heads, "dept_no", "left").select("emp_no", "boss")
+    return walk_chains(bosses)
+
+
+def salary_rank_slice(spark: SparkSession, folder: str, offset: int = 1000, count: int = 100) -> DataFrame:
+    snap = snapshot.current_salary(read_table(spark, folder, "salaries"))
+    return ordered_slice(snap, "salary", "emp_no", offset, count).select("position", "emp_no", "salary")
+
+
+def approx_median_salary(spark: SparkSession, folder: str) -> DataFrame:
+    snap = snapshot.current_salary(read_table(spark, folder, "salaries"))
+    est = approx_quantiles(snap, "salary", [0.5]).select("value")
+    counts = snap.agg(F.count("salary").alias("n"))
+    return counts.join(F.broadcast(est), F.col("n") > 0, "left").select(
+        "n", F.col("value").alias("approx_median"))
+
+
+def approx_salary_quantiles_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    qs = [round(0.1 * i, 1) for i in range(1, 10)]
+    return approx_quantiles(_wide(spark, folder), "salary", qs, ["dept_no"], accuracy=10_000) \
+        .select("dept_no", "q", "n", "value")
+
+
+def approx_age_median_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    est = approx_quantiles(_wide(spark, folder), "age_at_hire_years", [0.5], ["dept_no"], accuracy=10_000)
+    return est.select("dept_no", "n", F.col("value").alias("approx_median"))
+
+
+def formatted_current_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Current salaries as currency text, through the SQL-callable formatters."""
+    register_sql_functions(spark)
+    snap = snapshot.current_salary(read_table(spark, folder, "salaries"))
+    return snap.selectExpr("emp_no", "salary",
+                           "num_to_currency(salary, 3) AS salary_text",
+                           "num_to_currency(salary, 0) AS salary_text_0")
+
+
+# -- audits ------------------------------------------------------------------
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.source_key_violations(_tables(spark, folder))
+
+
+def snapshot_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audits.snapshot_key_violations({
+        "current_department": snapshot.current_department(t.dept_emp),
+        "current_manager": snapshot.current_manager(t.dept_manager),
+        "current_salary": snapshot.current_salary(t.salaries),
+        "all_employees": wf.all_employees(t)})
+
+
+def departments_without_manager(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audits.departments_without_manager(t.departments, t.dept_manager, t.employees)
+
+
+def manager_terms(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audits.manager_terms(t.dept_manager, t.employees, t.departments)
+
+
+def manager_tenure_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.manager_tenure_stats(read_table(spark, folder, "dept_manager"))
+
+
+def department_tenure_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.department_tenure_stats(read_table(spark, folder, "dept_emp"), TENURE_AS_OF)
+
+
+def salary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.salary_conflicts(read_table(spark, folder, "salaries"))
+
+
+def implausible_ages(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.implausible_ages(read_table(spark, folder, "employees"))
+
+
+def gender_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.gender_value_profile(read_table(spark, folder, "employees"))
+
+
+def employees_without_department(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audits.employees_without_department(t.employees, t.dept_emp)
+
+
+def employees_without_salary(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audits.employees_without_salary(t.employees, t.salaries)
+
+
+def orphan_history_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.orphan_history_rows(_tables(spark, folder))
+
+
+def invalid_history_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.invalid_history_periods(_tables(spark, folder))
+
+
+def department_ties(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.department_ties(read_table(spark, folder, "dept_emp"))
+
+
+def overlapping_salary_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.overlapping_salary_periods(read_table(spark, folder, "salaries"))
