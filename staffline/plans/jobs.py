@@ -16,6 +16,7 @@ from staffline.operators.chain import walk_chains
 from staffline.operators.stats import approx_quantiles, ordered_slice
 from staffline.plans import audits
 from staffline.plans import comparisons as cmp
+from staffline.plans.loading import load_and_store
 from staffline.plans import workforce as wf
 from staffline.operators.quality import assert_unique
 from staffline.session import dataset_dir
@@ -301,3 +302,21 @@ def department_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_salary_periods(spark: SparkSession, folder: str) -> DataFrame:
     return audits.overlapping_salary_periods(read_table(spark, folder, "salaries"))
+
+
+# -- statement files ---------------------------------------------------------
+
+def _load_statements(spark: SparkSession, folder: str):
+    root = dataset_dir(spark, folder, "statements")
+    return load_and_store(read_table(spark, folder, "statement_lines"),
+                          f"{root}/table", f"{root}/rejects")
+
+
+def load_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the statement table (and its rejects) from the statement lines; return the table."""
+    return _load_statements(spark, folder).accepted
+
+
+def load_statement_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the statement load and return the rejected lines with their first failing reason."""
+    return _load_statements(spark, folder).rejects

@@ -52,16 +52,23 @@ def age_at_hire(employees: DataFrame) -> DataFrame:
 
 def all_employees(t: HistoryTables) -> DataFrame:
     """One wide row per employee: person, age, current department, salary and manager role."""
-    people = age_at_hire(t.employees).select(
+    return wide_from_snapshots(t.employees, current_department(t.dept_emp), current_salary(t.salaries),
+                               current_manager(t.dept_manager), t.departments)
+
+
+def wide_from_snapshots(employees: DataFrame, departments_now: DataFrame, salaries_now: DataFrame,
+                        managers_now: DataFrame, departments: DataFrame) -> DataFrame:
+    """The wide table from the three snapshots (however they were maintained)."""
+    people = age_at_hire(employees).select(
         *PERSON, F.col("age_years_365").alias("age_at_hire_years"))
-    dept = current_department(t.dept_emp).select(
+    dept = departments_now.select(
         "emp_no", "dept_no",
         F.col("from_date").alias("dept_from_date"), F.col("to_date").alias("dept_to_date"))
-    pay = current_salary(t.salaries).select(
+    pay = salaries_now.select(
         "emp_no", "salary",
         F.col("from_date").alias("salary_from_date"), F.col("to_date").alias("salary_to_date"))
-    role = manager_role(current_manager(t.dept_manager))
-    names = t.departments.select("dept_no", "dept_name")
+    role = manager_role(managers_now)
+    names = departments.select("dept_no", "dept_name")
     wide = (people.join(dept, "emp_no", "left")
                   .join(pay, "emp_no", "left")
                   .join(role, "emp_no", "left")
