@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from staffline.functions.formatting import register_sql_functions
 from staffline.operators import snapshot
 from staffline.operators.chain import walk_chains
-from staffline.operators.stats import approx_quantiles, ordered_slice
+from staffline.operators.stats import approx_quantiles, describe, ordered_slice
 from staffline.plans import audits
 from staffline.plans import comparisons as cmp
 from staffline.plans.loading import load_and_store
 from staffline.plans import workforce as wf
 from staffline.operators.quality import assert_unique
 from staffline.session import dataset_dir
-from staffline.sources.sinks import materialize
+from staffline.sources.sinks import export_by_value, keyed_layout, materialize
+from staffline.sources.statements import load_compatible
 from staffline.sources.tables import HistoryTables, read_table
 
 
@@ -320,3 +321,67 @@ def load_statements(spark: SparkSession, folder: str) -> DataFrame:
 def load_statement_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Run the statement load and return the rejected lines with their first failing reason."""
     return _load_statements(spark, folder).rejects
+
+
+def load_statements_compatible(spark: SparkSession, folder: str) -> DataFrame:
+    """The lenient load: coerced, truncated and joined records, each with its warnings."""
+    root = dataset_dir(spark, folder, "statements_compatible")
+    return materialize(load_compatible(read_table(spark, folder, "statement_lines")), root)
+
+
+# -- writing the reporting set -----------------------------------------------
+
+REFRESHED = ("current_department", "current_manager", "current_salary", "age_at_hire",
+             "all_employees", "summary_report")
+
+
+def refresh_employee_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and replace the snapshots, the age table, the wide table and the summary.
+
+    Each table is written (overwrite) and read back before the next one uses
+    it, so the wide table and the summary are built from the stored
+    snapshots.  Repeated emp_no values in the snapshots and the wide table are
+    written beside them as a violations report.  Rerunning, also after a stop
+    part way, rewrites the same tables with the same rows.
+    """
+    t = _tables(spark, folder)
+    out = {}
+    out["current_department"] = _store(spark, folder, "current_department",
+                                       snapshot.current_department(t.dept_emp))
+    out["current_manager"] = _store(spark, folder, "current_manager", snapshot.current_manager(t.dept_manager))
+    out["current_salary"] = _store(spark, folder, "current_salary", snapshot.current_salary(t.salaries))
+    out["age_at_hire"] = _store(spark, folder, "age_at_hire", wf.age_at_hire(t.employees))
+    out["all_employees"] = _store(spark, folder, "all_employees", wf.wide_from_snapshots(
+        t.employees, out["current_department"], out["current_salary"], out["current_manager"],
+        t.departments))
+    ages = out["age_at_hire"]
+    age = None
+    for basis, col in (("365", "age_years_365"), ("365.25", "age_years_365_25")):
+        part = describe(ages, col).withColumn("basis", F.lit(basis))
+        age = part if age is None else age.unionByName(part)
+    out["summary_report"] = _store(spark, folder, "summary_report", wf.summary_report(
+        age, wf.salary_stats(out["current_salary"]), wf.salary_by_gender(out["all_employees"])))
+    _store(spark, folder, "snapshot_key_violations", audits.snapshot_key_violations(
+        {name: out[name] for name in ("current_department", "current_manager", "current_salary",
+                                      "all_employees")}))
+    counts = None
+    for name in REFRESHED:
+        part = out[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def export_employees_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the wide table as one folder per exact dept_no value; return the tree read back."""
+    return export_by_value(_wide(spark, folder), dataset_dir(spark, folder, "export_by_department"),
+                           "dept_no")
+
+
+def keyed_employee_layout(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
+    """Save the wide table bucketed on emp_no, sorted and bloom-filtered for lookups; read it back."""
+    path = dataset_dir(spark, folder, "all_employees_keyed")
+    name = "all_employees_keyed_" + path.rstrip("/").split("/")[-2]
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return keyed_layout(_wide(spark, folder), name, ["emp_no"], ["dept_no", "last_name", "first_name"],
+                        n, path, lookup=["dept_no", "last_name", "first_name"])

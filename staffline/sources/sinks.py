@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -33,35 +34,42 @@ def append_rows(df: DataFrame, path: str) -> DataFrame:
 def export_by_value(df: DataFrame, path: str, column: str) -> DataFrame:
     """Write ``df`` as one folder per exact value of ``column`` and read it back.
 
-    Values that would collide or be altered as folder names (case, trailing
-    spaces, NULL) are kept apart: the folder is named after a hex encoding of
-    the exact value and the value itself stays in the files, so the tree reads
-    back as the same table.
+    Values that would collide or change as folder names (case, trailing
+    spaces, NULL) are kept apart: a folder is named by a readable form of the
+    value followed by the hex of its exact UTF-8 bytes, and the value itself
+    stays in the files, so the tree reads back as the same table.
     """
-    folder = F.coalesce(F.hex(F.encode(F.col(column), "UTF-8")), F.lit("null"))
-    folder = F.when(F.col(column).isNull(), F.lit("null")).otherwise(F.concat(F.lit("v"), folder))
+    value = F.col(column).cast("string")
+    readable = F.regexp_replace(value, "[^A-Za-z0-9_-]", "_")
+    folder = F.when(value.isNull(), F.lit("null")).otherwise(
+        F.concat(readable, F.lit("-"), F.lower(F.hex(F.encode(value, "UTF-8")))))
     (df.withColumn("_folder", folder)
        .repartition("_folder")
-       .write.mode("overwrite").partitionBy("_folder").parquet(path))
-    back = df.sparkSession.read.schema(df.schema.add("_folder", "string")).parquet(path)
-    return back.drop("_folder").select(*df.columns)
+       .write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy("_folder").parquet(path))
+    schema = T.StructType(list(df.schema.fields) + [T.StructField("_folder", T.StringType())])
+    back = df.sparkSession.read.schema(schema).parquet(path)
+    return back.select(*df.columns)
 
 
 def keyed_layout(df: DataFrame, table: str, key: Sequence[str], sort: Sequence[str],
-                 buckets: int, path: str) -> DataFrame:
-    """Save ``df`` as a bucketed, sorted table for joins and lookups on ``key``.
+                 buckets: int, path: str, lookup: Sequence[str] = ()) -> DataFrame:
+    """Save ``df`` as a bucketed, sorted table for joins and lookups, and read it back.
 
-    Tables bucketed the same way on the same key join without a shuffle; the
-    files are sorted on ``sort`` so that Parquet min/max statistics skip row
-    groups on lookups by those columns.
+    Tables bucketed the same way on the same key join without a shuffle.
+    Inside each bucket rows are sorted on ``sort``, so Parquet min/max
+    statistics skip row groups for range and equality lookups on the leading
+    sort column; ``lookup`` columns also get Parquet bloom filters, which skip
+    row groups on equality lookups by any of them.
     """
     spark = df.sparkSession
-    (df.repartition(buckets, *key)
-       .sortWithinPartitions(*sort)
-       .write.mode("overwrite")
-       .format("parquet")
-       .bucketBy(buckets, *key)
-       .sortBy(*sort)
-       .option("path", path)
-       .saveAsTable(table))
+    writer = (df.repartition(buckets, *key)
+                .write.mode("overwrite")
+                .format("parquet")
+                .bucketBy(buckets, *key)
+                .sortBy(*sort)
+                .option("path", path))
+    for col in lookup:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
+    writer.saveAsTable(table)
     return spark.table(table)

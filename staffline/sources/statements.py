@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,3 +176,92 @@ def load_statements(lines: DataFrame) -> StatementLoad:
     format_rejects = classified.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "reason")
     return StatementLoad(keyed.accepted, format_rejects.unionByName(keyed.rejects))
+
+
+# -- the source database's lenient load -------------------------------------------
+
+_INT_MIN, _INT_MAX = -2**31, 2**31 - 1
+
+
+def _join_continued(lines: DataFrame) -> DataFrame:
+    """One row per record: lines ending in an odd number of backslashes continue
+    on the next line of the same file, joined by the newline they escape.
+
+    The chain start is found with a window per file (files are bounded in
+    length); the pieces of one record are then gathered per record only.
+    """
+    body = F.regexp_replace(F.col("line"), "\r$", "")
+    continued = F.length(F.regexp_extract(body, r"(\\*)$", 1)) % 2 == 1
+    df = lines.where(F.col("line_no") > 1).select(
+        "line_id", "file_name", "line_no", body.alias("body"), continued.alias("_cont"))
+    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    prev = F.lag("_cont").over(in_file)
+    df = df.withColumn("_start", F.when(F.coalesce(prev, F.lit(False)) & (
+        F.lag("line_no").over(in_file) == F.col("line_no") - 1), F.lit(None)).otherwise(F.col("line_no")))
+    df = df.withColumn("_record", F.last("_start", ignorenulls=True).over(
+        in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = df.groupBy("file_name", "_record").agg(
+        F.min("line_id").alias("line_id"),
+        F.count(F.lit(1)).alias("lines"),
+        F.array_sort(F.collect_list(F.struct("line_no", "body"))).alias("_parts"))
+    text = F.array_join(F.transform("_parts", lambda p: p["body"]), "\n")
+    return pieces.select("line_id", "file_name", F.col("_record").alias("line_no"), "lines",
+                         text.alias("record"))
+
+
+def _lenient_int(text: Column) -> tuple[Column, Column]:
+    digits = F.regexp_extract(F.coalesce(text, F.lit("")), r"^\s*([-+]?[0-9]+)", 1)
+    wide = F.when(digits != "", digits.try_cast("decimal(38,0)"))
+    sign_neg = F.startswith(digits, F.lit("-"))
+    clamped = (F.when(digits == "", F.lit(0))
+                .when(wide.isNull(), F.when(sign_neg, F.lit(_INT_MIN)).otherwise(F.lit(_INT_MAX)))
+                .when(wide < _INT_MIN, F.lit(_INT_MIN))
+                .when(wide > _INT_MAX, F.lit(_INT_MAX))
+                .otherwise(wide).cast("int"))
+    clean = F.coalesce(text.rlike(r"^-?[0-9]+$") & wide.between(_INT_MIN, _INT_MAX), F.lit(False))
+    return clamped, clean
+
+
+def load_compatible(lines: DataFrame) -> DataFrame:
+    """Load statement lines the way the source database's bulk loader does by default.
+
+    Instead of rejecting records it coerces them and says so: continued lines
+    are joined; missing fields take the column default and extra fields are
+    dropped; ``\\N`` in a required column becomes its default; numbers take
+    their leading digits (0 if none) clamped to 32 bits; an invalid datetime
+    becomes NULL (the loader's zero date); text is cut to its limit.  The
+    first record per ``key_primary`` and then per ``xls_row_seq`` is kept, as
+    with the strict load.  Each row lists its ``warnings``.
+    """
+    records = _join_continued(lines)
+    parts = F.split(F.col("record"), "\t", -1)
+    df = records.select("line_id", "file_name", "line_no", "lines", parts.alias("_parts"))
+    out, warnings = {}, [
+        F.when(F.size("_parts") < len(FIELDS), F.lit("fewer fields than columns; missing ones set to default")),
+        F.when(F.size("_parts") > len(FIELDS), F.lit("more fields than columns; extra ones ignored")),
+        F.when(F.col("lines") > 1, F.lit("record continued over several lines")),
+    ]
+    for i, (name, kind, nullable, limit) in enumerate(FIELDS):
+        raw = F.get(F.col("_parts"), i)
+        is_null = raw == F.lit(_NULL_MARK)
+        text = F.when(raw.isNotNull() & ~is_null, decode_escapes(raw))
+        if not nullable:
+            warnings.append(F.when(is_null, F.lit(f"{name}: NULL in a required column, set to default")))
+        if kind == "int":
+            value, clean = _lenient_int(text)
+            value = F.when(is_null & F.lit(nullable), F.lit(None)).otherwise(value)
+            warnings.append(F.when(raw.isNotNull() & ~is_null & ~clean, F.lit(f"{name}: not a valid integer, coerced")))
+        elif kind == "timestamp_ntz":
+            value = _datetime(F.coalesce(text, F.lit("")))
+            warnings.append(F.when(raw.isNotNull() & ~is_null & value.isNull(),
+                                   F.lit(f"{name}: invalid datetime, set to NULL")))
+        else:
+            full = text if nullable else F.coalesce(text, F.lit(""))
+            value = F.substring(full, 1, limit) if limit else full
+            warnings.append(F.when(F.char_length(full) > limit, F.lit(f"{name}: text cut to {limit} characters")))
+        out[name] = value.cast(kind)
+    typed = df.select("line_id", "file_name", "line_no",
+                      *[out[name].alias(name) for name in COLUMNS],
+                      F.filter(F.array(*warnings), lambda w: w.isNotNull()).alias("warnings"))
+    kept = first_record(first_record(typed, "key_primary"), "xls_row_seq")
+    return kept.select(*COLUMNS, "warnings")
