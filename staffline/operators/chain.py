@@ -33,19 +33,19 @@ def walk_chains(bosses: DataFrame) -> DataFrame:
                          F.lit(None).cast("boolean").alias("in_cycle"))
     done = None
     while True:
-        step = state.join(head_boss, "cur", "left")
+        # One checkpoint per step: both the finished and the moving chains
+        # are read from it, and the lineage stays one step long.
+        step = state.join(head_boss, "cur", "left").checkpoint(eager=True)
         stop_plain = F.col("nxt").isNull() | (F.col("nxt") == F.col("cur"))
         stop_cycle = F.array_contains(F.col("path"), F.col("nxt"))
         finished = step.where(stop_plain | stop_cycle).select(
             "start", F.col("cur").alias("top_emp_no"), "depth",
             F.when(stop_plain, F.lit(False)).otherwise(F.lit(True)).alias("in_cycle"))
-        moving = step.where(~(stop_plain | stop_cycle)).select(
+        done = finished if done is None else done.unionByName(finished)
+        state = step.where(~(stop_plain | stop_cycle)).select(
             "start", F.col("nxt").alias("cur"), (F.col("depth") + 1).alias("depth"),
             F.concat(F.col("path"), F.array(F.col("nxt"))).alias("path"),
             F.lit(None).cast("boolean").alias("in_cycle"))
-        finished = finished.checkpoint(eager=True)
-        done = finished if done is None else done.unionByName(finished)
-        state = moving.checkpoint(eager=True)
         if state.isEmpty():
             break
     head_chain = done.select(F.col("start").alias("emp_no"), "depth", "top_emp_no", "in_cycle")
@@ -58,4 +58,4 @@ def walk_chains(bosses: DataFrame) -> DataFrame:
         F.when(F.col("boss").isNull(), F.lit(0)).otherwise(F.col("_d") + 1).alias("depth"),
         F.when(F.col("boss").isNull(), F.col("emp_no")).otherwise(F.col("_top")).alias("top_emp_no"),
         F.when(F.col("boss").isNull(), F.lit(False)).otherwise(F.col("_cyc")).alias("in_cycle"))
-    return head_chain.unionByName(rest)
+    return head_chain.join(bosses.select("emp_no"), "emp_no", "left_semi").unionByName(rest)

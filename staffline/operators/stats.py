@@ -19,6 +19,11 @@ one group, however skewed the grouping:
 Both window steps run over tables whose partitions are bounded by the number
 of buckets (65,536 for 32-bit integers) or of distinct values inside one
 bucket, not by the size of a group.
+
+The same first pass yields the count, the exact mean (from exact integer or
+decimal sums) and the sample standard deviation, merged over the buckets
+with the pairwise update of Chan, Golub and LeVeque, so ``describe`` reads its
+input twice in all.
 """
 
 from __future__ import annotations
@@ -65,37 +70,74 @@ def _middle(lower: Column, upper: Column, dtype: T.DataType) -> Column:
     return lower.cast("double") / F.lit(2.0) + upper.cast("double") / F.lit(2.0)
 
 
-def positional_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Exact median by position, per group of ``by``.
+def _exact_sum(value: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
+        return F.sum(value.cast("long"))
+    if isinstance(dtype, T.LongType):
+        return F.sum(value.cast("decimal(38,0)"))
+    if isinstance(dtype, T.DecimalType):
+        return F.sum(value)
+    return F.sum(value.cast("double"))
 
-    Returns ``by`` + ``n`` (non-NULL count), ``lower_middle``, ``upper_middle``
-    (the values at positions floor((n+1)/2) and floor(n/2)+1, in the input
-    type) and ``median`` (their mean, as DOUBLE).  Groups whose values are all
-    NULL have no row; NULL group keys form groups of their own.
+
+def _summary(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Pass 1 of the exact statistics: per (group, bucket) counts and moments.
+
+    Returns the per-group moments (``n``, ``mean``, ``stddev``), the middle
+    positions' buckets with their in-bucket ranks, and the group columns.
+    Rows with a NULL value count in no bucket but keep their group present.
     """
     by = list(by)
     dtype = df.schema[value].dataType
     grp = by if by else ["_all"]
-    vals = df.select(*[F.col(c) for c in by], F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    base = df.select(*[F.col(c) for c in by], F.col(value).alias("_v"))
     if not by:
-        vals = vals.withColumn("_all", F.lit(0))
-    vals = vals.withColumn("_k", _bucket(F.col("_v"), dtype))
-
-    # Step 1: rows per (group, bucket), running totals, buckets of the two positions.
-    counts = vals.groupBy(*grp, "_k").agg(F.count(F.lit(1)).alias("_c"))
+        base = base.withColumn("_all", F.lit(0))
+    base = base.withColumn("_k", F.when(F.col("_v").isNotNull(), _bucket(F.col("_v"), dtype)))
+    per_bucket = base.groupBy(*grp, "_k").agg(
+        F.count("_v").alias("_c"),
+        _exact_sum(F.col("_v"), dtype).alias("_s"),
+        F.var_pop(F.col("_v").cast("double")).alias("_vp"))
     in_group = Window.partitionBy(*grp)
     running = in_group.orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = (counts.withColumn("_cum", F.sum("_c").over(running))
-                    .withColumn("_n", F.sum("_c").over(in_group)))
+    per_bucket = (per_bucket.withColumn("_n", F.sum("_c").over(in_group))
+                            .withColumn("_tot", F.sum("_s").over(in_group))
+                            .withColumn("_cum", F.sum("_c").over(running)))
+    # Exact mean from the exact total; variance merged over buckets (Chan et al.):
+    # M2 = sum(M2_b) + sum(c_b * (mean_b - mean)^2).
+    mean_g = F.try_divide(F.col("_tot").cast("double"), F.col("_n").cast("double"))
+    mean_b = F.try_divide(F.col("_s").cast("double"), F.col("_c").cast("double"))
+    dev = F.coalesce(F.col("_vp") * F.col("_c"), F.lit(0.0)) + \
+        F.coalesce(F.col("_c") * F.pow(mean_b - mean_g, 2), F.lit(0.0))
+    per_bucket = per_bucket.withColumn("_mean", mean_g).withColumn("_m2", F.sum(dev).over(in_group))
+
+    moments = per_bucket.groupBy(*grp).agg(
+        F.max("_n").alias("n"), F.max("_mean").alias("mean"), F.max("_m2").alias("_m2"))
+    moments = moments.select(
+        *grp, "n", F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
+        F.when(F.col("n") >= 2, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col("n") - 1)))
+         .alias("stddev"))
+
+    live = per_bucket.where(F.col("_k").isNotNull())
     positions = [("lower", F.floor((F.col("_n") + 1) / 2)), ("upper", F.floor(F.col("_n") / 2) + 1)]
     targets = None
     for name, pos in positions:
-        hit = counts.where((F.col("_cum") - F.col("_c") < pos) & (pos <= F.col("_cum")))
-        hit = hit.select(*grp, "_k", "_n", F.lit(name).alias("_which"),
+        hit = live.where((F.col("_cum") - F.col("_c") < pos) & (pos <= F.col("_cum")))
+        hit = hit.select(*grp, "_k", F.lit(name).alias("_which"),
                          (pos - (F.col("_cum") - F.col("_c"))).alias("_r"))
         targets = hit if targets is None else targets.unionByName(hit)
+    return moments, targets, grp
+
 
-    # Step 2: distinct values inside the chosen buckets only.
+def _middles(df: DataFrame, value: str, by: Sequence[str], targets: DataFrame,
+             grp: list[str]) -> DataFrame:
+    """Pass 2: the exact values at the middle positions, read from the chosen buckets only."""
+    by = list(by)
+    dtype = df.schema[value].dataType
+    vals = df.select(*[F.col(c) for c in by], F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    if not by:
+        vals = vals.withColumn("_all", F.lit(0))
+    vals = vals.withColumn("_k", _bucket(F.col("_v"), dtype))
     wanted = targets.select(*grp, "_k").distinct()
     chosen = vals.join(wanted, _null_safe_on(vals, wanted, grp + ["_k"]), "left_semi")
     per_value = chosen.groupBy(*grp, "_k", "_v").agg(F.count(F.lit(1)).alias("_c2"))
@@ -104,21 +146,32 @@ def positional_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> Data
     per_value = per_value.withColumn("_cum2", F.sum("_c2").over(in_bucket))
     found = per_value.join(targets, _null_safe_on(per_value, targets, grp + ["_k"]), "inner")
     found = found.where((F.col("_cum2") - F.col("_c2") < F.col("_r")) & (F.col("_r") <= F.col("_cum2")))
-    found = found.select(*[per_value[c] for c in grp], "_n", "_which", "_v")
-
+    found = found.select(*[per_value[c] for c in grp], "_which", "_v")
     out = found.groupBy(*grp).agg(
-        F.max("_n").alias("n"),
         F.max(F.when(F.col("_which") == "lower", F.col("_v"))).alias("lower_middle"),
         F.max(F.when(F.col("_which") == "upper", F.col("_v"))).alias("upper_middle"))
-    out = out.withColumn("median", _middle(F.col("lower_middle"), F.col("upper_middle"), dtype))
-    return out.select(*by, "n", "lower_middle", "upper_middle", "median")
+    return out.withColumn("median", _middle(F.col("lower_middle"), F.col("upper_middle"), dtype))
 
 
-def _mean(value: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.DecimalType):
-        # The decimal sum is exact; one division gives the correctly rounded mean.
-        return F.try_divide(F.sum(value).cast("double"), F.count(value).cast("double"))
-    return F.avg(value.cast("double"))
+def _statistics(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    moments, targets, grp = _summary(df, value, by)
+    mids = _middles(df, value, by, targets, grp)
+    out = moments.join(mids, _null_safe_on(moments, mids, grp), "left")
+    return out.select(*[moments[c] for c in grp], "n", "mean", "stddev",
+                      "lower_middle", "upper_middle", "median")
+
+
+def positional_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exact median by position, per group of ``by``.
+
+    Returns ``by`` + ``n`` (non-NULL count), ``lower_middle``, ``upper_middle``
+    (the values at positions floor((n+1)/2) and floor(n/2)+1, in the input
+    type) and ``median`` (their mean, as DOUBLE).  Every group present in
+    ``df`` appears; its middles are NULL when ``n`` is 0.  NULL group keys
+    form groups of their own.
+    """
+    by = list(by)
+    return _statistics(df, value, by).select(*by, "n", "lower_middle", "upper_middle", "median")
 
 
 def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -127,24 +180,29 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     ``n`` counts non-NULL values; ``stddev`` is the sample standard deviation
     (NULL under two values); all statistics are NULL when ``n`` is 0.  Every
     group present in ``df`` appears, including groups with only NULL values and
-    groups whose key is NULL.
+    groups whose key is NULL.  Without ``by`` there is exactly one row, also
+    for an empty input.  Two passes over ``df``: bucket counts and moments,
+    then the chosen buckets.
     """
     by = list(by)
-    dtype = df.schema[value].dataType
-    v = F.col(value)
-    moments = df.groupBy(*by).agg(
-        F.count(v).alias("n"),
-        _mean(v, dtype).alias("mean"),
-        F.stddev_samp(v.cast("double")).alias("stddev"))
-    if not by:
-        # A global aggregate always yields one row, even over an empty input.
-        moments = moments.withColumn("_all", F.lit(0))
-        med = positional_median(df.withColumn("_all", F.lit(0)), value, ["_all"])
-        out = moments.join(med.select("_all", "median"), "_all", "left")
-        return out.select("n", "mean", "median", "stddev")
-    med = positional_median(df, value, by).select(*by, "median")
-    out = moments.join(med, _null_safe_on(moments, med, by), "left")
-    return out.select(*[moments[c] for c in by], "n", "mean", "median", "stddev")
+    stats = _statistics(df, value, by)
+    if by:
+        return stats.select(*by, "n", "mean", "median", "stddev")
+    # A global result always has one row, even over an empty input.
+    one = df.sparkSession.range(1).select(F.lit(0).alias("_all"))
+    out = F.broadcast(one).join(stats, "_all", "left")
+    return out.select(F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"), "mean", "median", "stddev")
+
+
+def stack_values(df: DataFrame, values: dict[str, str], label: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn several value columns into (``label``, ``value``) rows, one per column.
+
+    Statistics of several columns then need one scan and one shuffle: a
+    single ``describe`` grouped by ``label``.
+    """
+    pairs = [F.struct(F.lit(name).alias(label), F.col(col).alias("value")) for name, col in values.items()]
+    return df.select(*keep, F.explode(F.array(*pairs)).alias("_p")).select(
+        *keep, F.col(f"_p.{label}").alias(label), F.col("_p.value").alias("value"))
 
 
 def describe_filtered(df: DataFrame, value: str, cohorts: dict[str, Column],

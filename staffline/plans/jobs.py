@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staffline.functions.formatting import register_sql_functions
 from staffline.operators import snapshot
 from staffline.operators.chain import walk_chains
-from staffline.operators.stats import approx_quantiles, describe, ordered_slice
+from staffline.operators.stats import approx_quantiles, describe, ordered_slice, stack_values
 from staffline.plans import audits
 from staffline.plans import comparisons as cmp
 from staffline.plans.loading import load_and_store
@@ -120,8 +120,7 @@ def summary_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     wide = wf.all_employees(t)
     report = wf.summary_report(wf.age_stats(t.employees),
-                               wf.salary_stats(snapshot.current_salary(t.salaries)),
-                               wf.salary_by_gender(wide))
+                               wf.salary_cohorts(snapshot.current_salary(t.salaries), wide))
     return _store(spark, folder, "summary_report", report)
 
 
@@ -355,12 +354,9 @@ def refresh_employee_tables(spark: SparkSession, folder: str) -> DataFrame:
         t.employees, out["current_department"], out["current_salary"], out["current_manager"],
         t.departments))
     ages = out["age_at_hire"]
-    age = None
-    for basis, col in (("365", "age_years_365"), ("365.25", "age_years_365_25")):
-        part = describe(ages, col).withColumn("basis", F.lit(basis))
-        age = part if age is None else age.unionByName(part)
+    age = describe(stack_values(ages, wf.AGE_BASES, "basis"), "value", ["basis"])
     out["summary_report"] = _store(spark, folder, "summary_report", wf.summary_report(
-        age, wf.salary_stats(out["current_salary"]), wf.salary_by_gender(out["all_employees"])))
+        age, wf.salary_cohorts(out["current_salary"], out["all_employees"])))
     _store(spark, folder, "snapshot_key_violations", audits.snapshot_key_violations(
         {name: out[name] for name in ("current_department", "current_manager", "current_salary",
                                       "all_employees")}))

@@ -18,7 +18,7 @@ from staffline.functions.formatting import (
 from staffline.functions.ratios import pct_change, pct_difference
 from staffline.operators.snapshot import (
     current_department, current_manager, current_salary, manager_role)
-from staffline.operators.stats import describe, describe_filtered, positional_median
+from staffline.operators.stats import describe, describe_filtered, positional_median, stack_values
 from staffline.sources.tables import HistoryTables
 
 PERSON = ["emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date"]
@@ -80,25 +80,33 @@ def _stats_columns(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys, "n", "mean", "median", "stddev")
 
 
+AGE_BASES = {"365": "age_years_365", "365.25": "age_years_365_25"}
+
+
 def age_stats(employees: DataFrame) -> DataFrame:
-    """Age-at-hire statistics on the 365-day and the 365.25-day basis, one row each."""
-    ages = age_at_hire(employees)
-    rows = []
-    for basis, col in (("365", "age_years_365"), ("365.25", "age_years_365_25")):
-        stats = describe(ages, col).withColumn("basis", F.lit(basis))
-        rows.append(_stats_columns(stats, ["basis"]))
-    return rows[0].unionByName(rows[1])
+    """Age-at-hire statistics on the 365-day and the 365.25-day basis, one row each.
+
+    Both bases are stacked into one column so one pass computes both rows.
+    """
+    stacked = stack_values(age_at_hire(employees), AGE_BASES, "basis")
+    return _stats_columns(describe(stacked, "value", ["basis"]), ["basis"])
 
 
 def age_stats_by_gender(employees: DataFrame) -> DataFrame:
-    """Age-at-hire statistics for the 'F' and 'M' cohorts on both bases (four rows)."""
-    ages = age_at_hire(employees)
-    out = None
-    for basis, col in (("365", "age_years_365"), ("365.25", "age_years_365_25")):
-        stats = describe_filtered(ages, col, gender_cohorts(), "gender").withColumn("basis", F.lit(basis))
-        stats = _stats_columns(stats, ["gender", "basis"])
-        out = stats if out is None else out.unionByName(stats)
-    return out
+    """Age-at-hire statistics for the 'F' and 'M' cohorts on both bases (four rows).
+
+    Every (gender, basis) pair appears, with NULL statistics when it is empty.
+    """
+    ages = age_at_hire(employees).where(F.col("gender").isin(*COHORT_VALUES))
+    stacked = stack_values(ages, AGE_BASES, "basis", keep=["gender"])
+    stats = describe(stacked, "value", ["gender", "basis"])
+    spark = employees.sparkSession
+    pairs = spark.createDataFrame([(g, b) for g in COHORT_VALUES for b in AGE_BASES],
+                                  "gender string, basis string")
+    # The pair list is four literal rows: a bounded broadcast.
+    out = F.broadcast(pairs).join(stats, ["gender", "basis"], "left")
+    return out.select("gender", "basis", F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"),
+                      "mean", "median", "stddev")
 
 
 def age_stats_by_department(wide: DataFrame) -> DataFrame:
@@ -150,14 +158,22 @@ def salary_history_by_year(salaries: DataFrame) -> DataFrame:
 
 def department_positional_median(wide: DataFrame) -> DataFrame:
     """Per department, the two middle salaries by position and their mean."""
-    groups = wide.groupBy("dept_no").agg(F.count("salary").alias("n"))
-    med = positional_median(wide, "salary", ["dept_no"])
-    out = groups.join(med, groups["dept_no"].eqNullSafe(med["dept_no"]), "left")
-    return out.select(groups["dept_no"], groups["n"], "lower_middle", "upper_middle", "median")
+    return positional_median(wide, "salary", ["dept_no"])
+
+
+def salary_cohorts(snapshot: DataFrame, wide: DataFrame) -> DataFrame:
+    """Salary statistics of every current salary ('all', from the snapshot) and of
+    the 'F' and 'M' rows of the wide table, computed in one pass."""
+    rows = snapshot.select(F.lit("all").alias("cohort"), "salary").unionByName(
+        wide.where(F.col("gender").isin(*COHORT_VALUES)).select(F.col("gender").alias("cohort"), "salary"))
+    return describe(rows, "salary", ["cohort"])
 
 
-def summary_report(age: DataFrame, pay: DataFrame, by_gender: DataFrame) -> DataFrame:
-    """Five labelled text rows: age on each basis, then all, female and male salaries."""
+def summary_report(age: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Five labelled text rows: age on each basis, then all, female and male salaries.
+
+    ``age`` is the output of ``age_stats``; ``salaries`` that of ``salary_cohorts``.
+    """
     def ages(basis: str, label: str) -> DataFrame:
         return age.where(F.col("basis") == basis).select(
             F.lit("2.4.a.i").alias("exercise"), F.lit(label).alias("description"),
@@ -165,8 +181,8 @@ def summary_report(age: DataFrame, pay: DataFrame, by_gender: DataFrame) -> Data
             format_grouped("median").alias("median_value"),
             format_grouped("stddev").alias("stddev_value"))
 
-    def money(df: DataFrame, exercise: str, label: str) -> DataFrame:
-        return df.select(
+    def money(cohort: str, exercise: str, label: str) -> DataFrame:
+        return salaries.where(F.col("cohort") == cohort).select(
             F.lit(exercise).alias("exercise"), F.lit(label).alias("description"),
             format_currency("mean").alias("avg_value"),
             format_currency("median").alias("median_value"),
@@ -174,9 +190,9 @@ def summary_report(age: DataFrame, pay: DataFrame, by_gender: DataFrame) -> Data
 
     parts = [ages("365", "Age at Hire Date using 365"),
              ages("365.25", "Age at Hire Date using 365.25"),
-             money(pay, "2.4.a.ii", "Salaries"),
-             money(by_gender.where(F.col("gender") == "F"), "2.4.a.iii", "Salaries:  Female"),
-             money(by_gender.where(F.col("gender") == "M"), "2.4.a.iii", "Salaries:  Male")]
+             money("all", "2.4.a.ii", "Salaries"),
+             money("F", "2.4.a.iii", "Salaries:  Female"),
+             money("M", "2.4.a.iii", "Salaries:  Male")]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
