@@ -25,9 +25,11 @@ def walk_chains(bosses: DataFrame) -> DataFrame:
     the person themself, or was already visited (then ``in_cycle`` is true).
     """
     shared_dir(bosses.sparkSession)  # each step cuts its lineage with checkpoint()
+    # The boss map is computed once; every step then reads only the heads' part of it.
+    bosses = bosses.select("emp_no", "boss").checkpoint(eager=True)
     heads = bosses.where(F.col("boss").isNotNull()).select(F.col("boss").alias("emp_no")).distinct()
-    head_boss = bosses.join(heads, "emp_no", "left_semi").select(F.col("emp_no").alias("cur"),
-                                                                   F.col("boss").alias("nxt"))
+    head_boss = bosses.join(heads, "emp_no", "left_semi").select(
+        F.col("emp_no").alias("cur"), F.col("boss").alias("nxt")).checkpoint(eager=True)
     state = heads.select(F.col("emp_no").alias("start"), F.col("emp_no").alias("cur"),
                          F.lit(0).alias("depth"), F.array(F.col("emp_no")).alias("path"),
                          F.lit(None).cast("boolean").alias("in_cycle"))

@@ -37,13 +37,6 @@ from pyspark.sql import types as T
 _BUCKET_BITS = 16
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def _bucket(value: Column, dtype: T.DataType) -> Column:
     """A coarse, monotone non-decreasing key of ``value``."""
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
@@ -80,25 +73,31 @@ def _exact_sum(value: Column, dtype: T.DataType) -> Column:
     return F.sum(value.cast("double"))
 
 
-def _summary(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def _grouped(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """``_g`` (the group key packed in one struct, never NULL) and ``_v``.
+
+    Struct equality treats NULL fields as equal, so NULL group keys form
+    their own groups and every join below is a plain equi-join on one hash key.
+    """
+    key = F.struct(*[F.col(c) for c in by]) if by else F.struct(F.lit(0).alias("_all"))
+    return df.select(key.alias("_g"), F.col(value).alias("_v"))
+
+
+def _summary(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Pass 1 of the exact statistics: per (group, bucket) counts and moments.
 
-    Returns the per-group moments (``n``, ``mean``, ``stddev``), the middle
-    positions' buckets with their in-bucket ranks, and the group columns.
-    Rows with a NULL value count in no bucket but keep their group present.
+    Returns the per-group moments (``_g``, ``n``, ``mean``, ``stddev``) and the
+    middle positions' buckets with their in-bucket ranks.  Rows with a NULL
+    value count in no bucket but keep their group present.
     """
-    by = list(by)
     dtype = df.schema[value].dataType
-    grp = by if by else ["_all"]
-    base = df.select(*[F.col(c) for c in by], F.col(value).alias("_v"))
-    if not by:
-        base = base.withColumn("_all", F.lit(0))
+    base = _grouped(df, value, by)
     base = base.withColumn("_k", F.when(F.col("_v").isNotNull(), _bucket(F.col("_v"), dtype)))
-    per_bucket = base.groupBy(*grp, "_k").agg(
+    per_bucket = base.groupBy("_g", "_k").agg(
         F.count("_v").alias("_c"),
         _exact_sum(F.col("_v"), dtype).alias("_s"),
         F.var_pop(F.col("_v").cast("double")).alias("_vp"))
-    in_group = Window.partitionBy(*grp)
+    in_group = Window.partitionBy("_g")
     running = in_group.orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = (per_bucket.withColumn("_n", F.sum("_c").over(in_group))
                             .withColumn("_tot", F.sum("_s").over(in_group))
@@ -111,54 +110,53 @@ def _summary(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, D
         F.coalesce(F.col("_c") * F.pow(mean_b - mean_g, 2), F.lit(0.0))
     per_bucket = per_bucket.withColumn("_mean", mean_g).withColumn("_m2", F.sum(dev).over(in_group))
 
-    moments = per_bucket.groupBy(*grp).agg(
+    moments = per_bucket.groupBy("_g").agg(
         F.max("_n").alias("n"), F.max("_mean").alias("mean"), F.max("_m2").alias("_m2"))
     moments = moments.select(
-        *grp, "n", F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
+        "_g", "n", F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
         F.when(F.col("n") >= 2, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col("n") - 1)))
          .alias("stddev"))
 
     live = per_bucket.where(F.col("_k").isNotNull())
-    positions = [("lower", F.floor((F.col("_n") + 1) / 2)), ("upper", F.floor(F.col("_n") / 2) + 1)]
-    targets = None
-    for name, pos in positions:
-        hit = live.where((F.col("_cum") - F.col("_c") < pos) & (pos <= F.col("_cum")))
-        hit = hit.select(*grp, "_k", F.lit(name).alias("_which"),
-                         (pos - (F.col("_cum") - F.col("_c"))).alias("_r"))
-        targets = hit if targets is None else targets.unionByName(hit)
-    return moments, targets, grp
-
-
-def _middles(df: DataFrame, value: str, by: Sequence[str], targets: DataFrame,
-             grp: list[str]) -> DataFrame:
+    lower = F.floor((F.col("_n") + 1) / 2)
+    upper = F.floor(F.col("_n") / 2) + 1
+    before = F.col("_cum") - F.col("_c")
+    has_lower = (before < lower) & (lower <= F.col("_cum"))
+    has_upper = (before < upper) & (upper <= F.col("_cum"))
+    targets = live.where(has_lower | has_upper).select(
+        "_g", "_k",
+        F.when(has_lower, lower - before).alias("_r_lower"),
+        F.when(has_upper, upper - before).alias("_r_upper"))
+    return moments, targets
+
+
+def _middles(df: DataFrame, value: str, by: Sequence[str], targets: DataFrame) -> DataFrame:
     """Pass 2: the exact values at the middle positions, read from the chosen buckets only."""
-    by = list(by)
     dtype = df.schema[value].dataType
-    vals = df.select(*[F.col(c) for c in by], F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if not by:
-        vals = vals.withColumn("_all", F.lit(0))
+    vals = _grouped(df, value, by).where(F.col("_v").isNotNull())
     vals = vals.withColumn("_k", _bucket(F.col("_v"), dtype))
-    wanted = targets.select(*grp, "_k").distinct()
-    chosen = vals.join(wanted, _null_safe_on(vals, wanted, grp + ["_k"]), "left_semi")
-    per_value = chosen.groupBy(*grp, "_k", "_v").agg(F.count(F.lit(1)).alias("_c2"))
-    in_bucket = (Window.partitionBy(*grp, "_k").orderBy("_v")
+    chosen = vals.join(targets.select("_g", "_k"), ["_g", "_k"], "left_semi")
+    per_value = chosen.groupBy("_g", "_k", "_v").agg(F.count(F.lit(1)).alias("_c2"))
+    in_bucket = (Window.partitionBy("_g", "_k").orderBy("_v")
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     per_value = per_value.withColumn("_cum2", F.sum("_c2").over(in_bucket))
-    found = per_value.join(targets, _null_safe_on(per_value, targets, grp + ["_k"]), "inner")
-    found = found.where((F.col("_cum2") - F.col("_c2") < F.col("_r")) & (F.col("_r") <= F.col("_cum2")))
-    found = found.select(*[per_value[c] for c in grp], "_which", "_v")
-    out = found.groupBy(*grp).agg(
-        F.max(F.when(F.col("_which") == "lower", F.col("_v"))).alias("lower_middle"),
-        F.max(F.when(F.col("_which") == "upper", F.col("_v"))).alias("upper_middle"))
+    found = per_value.join(targets, ["_g", "_k"], "inner")
+    before = F.col("_cum2") - F.col("_c2")
+
+    def at(rank: str) -> Column:
+        return F.when((before < F.col(rank)) & (F.col(rank) <= F.col("_cum2")), F.col("_v"))
+
+    out = found.groupBy("_g").agg(F.max(at("_r_lower")).alias("lower_middle"),
+                                  F.max(at("_r_upper")).alias("upper_middle"))
     return out.withColumn("median", _middle(F.col("lower_middle"), F.col("upper_middle"), dtype))
 
 
 def _statistics(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    moments, targets, grp = _summary(df, value, by)
-    mids = _middles(df, value, by, targets, grp)
-    out = moments.join(mids, _null_safe_on(moments, mids, grp), "left")
-    return out.select(*[moments[c] for c in grp], "n", "mean", "stddev",
-                      "lower_middle", "upper_middle", "median")
+    moments, targets = _summary(df, value, by)
+    mids = _middles(df, value, by, targets)
+    out = moments.join(mids, "_g", "left")
+    keys = [F.col(f"_g.{c}").alias(c) for c in by] if by else [F.lit(0).alias("_all")]
+    return out.select(*keys, "n", "mean", "stddev", "lower_middle", "upper_middle", "median")
 
 
 def positional_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
