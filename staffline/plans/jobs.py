@@ -19,7 +19,7 @@ from staffline.plans import comparisons as cmp
 from staffline.plans.loading import load_and_store
 from staffline.plans import workforce as wf
 from staffline.operators.quality import assert_unique
-from staffline.session import dataset_dir
+from staffline.session import dataset_dir, shared_dir
 from staffline.sources.sinks import export_by_value, keyed_layout, materialize
 from staffline.sources.statements import load_compatible
 from staffline.sources.tables import HistoryTables, read_table
@@ -30,6 +30,18 @@ def _tables(spark: SparkSession, folder: str) -> HistoryTables:
 
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table, computed once and checkpointed in the shared folder.
+
+    The statistics read their input twice (bucket counts, then the chosen
+    buckets); reading a checkpoint is cheaper than rebuilding three snapshot
+    aggregates and their joins for every pass.
+    """
+    shared_dir(spark)
+    return wf.all_employees(_tables(spark, folder)).checkpoint(eager=True)
+
+
+def _wide_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table as a lazy plan, for jobs that read it once."""
     return wf.all_employees(_tables(spark, folder))
 
 
@@ -64,7 +76,7 @@ def age_at_hire(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the wide employee table, after checking emp_no is unique."""
-    stored = _store(spark, folder, "all_employees", _wide(spark, folder))
+    stored = _store(spark, folder, "all_employees", _wide_plan(spark, folder))
     assert_unique(stored, ["emp_no"], "all_employees")
     return stored
 
@@ -118,7 +130,7 @@ def department_positional_median(spark: SparkSession, folder: str) -> DataFrame:
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the five-row text summary."""
     t = _tables(spark, folder)
-    wide = wf.all_employees(t)
+    wide = _wide(spark, folder)
     report = wf.summary_report(wf.age_stats(t.employees),
                                wf.salary_cohorts(snapshot.current_salary(t.salaries), wide))
     return _store(spark, folder, "summary_report", report)
@@ -126,16 +138,16 @@ def summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def manager_vs_department(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return wf.manager_vs_department(wf.all_employees(t), snapshot.current_manager(t.dept_manager),
+    return wf.manager_vs_department(_wide(spark, folder), snapshot.current_manager(t.dept_manager),
                                     t.departments)
 
 
 def manager_roster(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.manager_roster(_wide(spark, folder))
+    return wf.manager_roster(_wide_plan(spark, folder))
 
 
 def manager_salaries(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.manager_salaries(_wide(spark, folder))
+    return wf.manager_salaries(_wide_plan(spark, folder))
 
 
 # -- comparisons -------------------------------------------------------------
@@ -153,7 +165,7 @@ def salary_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_growth_by_department(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return cmp.salary_growth_by_department(cmp.salary_growth(t.salaries), wf.all_employees(t))
+    return cmp.salary_growth_by_department(cmp.salary_growth(t.salaries), _wide(spark, folder))
 
 
 def department_vs_company(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +185,7 @@ def top_earner_vs_department(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_paid_per_department(spark: SparkSession, folder: str) -> DataFrame:
-    return cmp.top_paid_per_department(_wide(spark, folder), k=10)
+    return cmp.top_paid_per_department(_wide_plan(spark, folder), k=10)
 
 
 def manager_vs_department_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +204,7 @@ def department_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
 def management_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Depth, top person and cycle flag of every employee's chain of department heads."""
     t = _tables(spark, folder)
-    wide = wf.all_employees(t)
+    wide = _wide(spark, folder)
     known = t.employees.select(F.col("emp_no").alias("boss"))
     heads = (snapshot.current_manager(t.dept_manager).groupBy("dept_no")
              .agg(F.min("emp_no").alias("boss")).join(known, "boss", "left_semi"))
@@ -215,12 +227,12 @@ def approx_median_salary(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_salary_quantiles_by_department(spark: SparkSession, folder: str) -> DataFrame:
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
-    return approx_quantiles(_wide(spark, folder), "salary", qs, ["dept_no"], accuracy=10_000) \
+    return approx_quantiles(_wide_plan(spark, folder), "salary", qs, ["dept_no"], accuracy=10_000) \
         .select("dept_no", "q", "n", "value")
 
 
 def approx_age_median_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    est = approx_quantiles(_wide(spark, folder), "age_at_hire_years", [0.5], ["dept_no"], accuracy=10_000)
+    est = approx_quantiles(_wide_plan(spark, folder), "age_at_hire_years", [0.5], ["dept_no"], accuracy=10_000)
     return est.select("dept_no", "n", F.col("value").alias("approx_median"))
 
 
@@ -370,7 +382,7 @@ def refresh_employee_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_employees_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Write the wide table as one folder per exact dept_no value; return the tree read back."""
-    return export_by_value(_wide(spark, folder), dataset_dir(spark, folder, "export_by_department"),
+    return export_by_value(_wide_plan(spark, folder), dataset_dir(spark, folder, "export_by_department"),
                            "dept_no")
 
 
@@ -379,5 +391,5 @@ def keyed_employee_layout(spark: SparkSession, folder: str, buckets: int | None
     path = dataset_dir(spark, folder, "all_employees_keyed")
     name = "all_employees_keyed_" + path.rstrip("/").split("/")[-2]
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return keyed_layout(_wide(spark, folder), name, ["emp_no"], ["dept_no", "last_name", "first_name"],
+    return keyed_layout(_wide_plan(spark, folder), name, ["emp_no"], ["dept_no", "last_name", "first_name"],
                         n, path, lookup=["dept_no", "last_name", "first_name"])
