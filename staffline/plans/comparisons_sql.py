@@ -115,3 +115,17 @@ SELECT emp_no, salary,
        CASE WHEN salary IS NULL THEN NULL ELSE '$' || format('{{:,.3f}}', CAST(salary AS DOUBLE)) END AS salary_text,
        CASE WHEN salary IS NULL THEN NULL ELSE '$' || format('{{:,}}', salary) END AS salary_text_0
 FROM cs"""
+
+
+def _fmt(x: str, places: int, prefix: str = "", suffix: str = "") -> str:
+    r = f"CAST(round(CAST({x} AS DECIMAL(38,10)), {places}) AS DOUBLE)"
+    return (f"CASE WHEN {x} IS NULL THEN NULL ELSE '{prefix}' || format('{{:,.{places}f}}', {r} + 0.0)"
+            f" || '{suffix}' END")
+
+
+SQL_FORMATTED_DEPARTMENT_PAY_SQL = _wide(f"""
+SELECT dept_no, count(salary) AS n,
+       {_fmt('avg(salary)', 2, '$')} AS avg_salary,
+       {_fmt('max(salary)', 0, '$')} AS max_salary,
+       {_fmt('avg(salary) / nullif(max(salary), 0) * 100', 1, '', '%')} AS avg_of_max
+FROM all_employees WHERE dept_no IS NOT NULL GROUP BY dept_no""")

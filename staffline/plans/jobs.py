@@ -20,8 +20,8 @@ from staffline.plans.loading import load_and_store
 from staffline.plans import workforce as wf
 from staffline.operators.quality import assert_unique
 from staffline.session import dataset_dir, shared_dir
-from staffline.sources.sinks import export_by_value, keyed_layout, materialize
-from staffline.sources.statements import load_compatible
+from staffline.sources.sinks import append_rows, export_by_value, keyed_layout, materialize
+from staffline.sources.statements import classify_lines, load_compatible, split_fields
 from staffline.sources.tables import HistoryTables, read_table
 
 
@@ -393,3 +393,48 @@ def keyed_employee_layout(spark: SparkSession, folder: str, buckets: int | None
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return keyed_layout(_wide_plan(spark, folder), name, ["emp_no"], ["dept_no", "last_name", "first_name"],
                         n, path, lookup=["dept_no", "last_name", "first_name"])
+
+
+# -- building blocks run on their own ----------------------------------------
+
+def statement_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The statement lines loaded by position into ten decoded text fields (a staging table)."""
+    return split_fields(read_table(spark, folder, "statement_lines"))
+
+
+def conform_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line typed to the statement schema, with the first rule it breaks (NULL if none)."""
+    return classify_lines(read_table(spark, folder, "statement_lines"))
+
+
+def append_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the summary table the way rows are inserted: write the age rows, then append the
+    salary rows to the same table, and return it.  A rerun starts from the write, so it
+    produces the same table again."""
+    t = _tables(spark, folder)
+    report = wf.summary_report(wf.age_stats(t.employees),
+                               wf.salary_cohorts(snapshot.current_salary(t.salaries), _wide(spark, folder)))
+    path = dataset_dir(spark, folder, "summary_appended")
+    materialize(report.where(F.col("exercise") == "2.4.a.i"), path)
+    return append_rows(report.where(F.col("exercise") != "2.4.a.i"), path)
+
+
+def sql_formatted_department_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-department pay formatted in SQL by the registered formatters, applied to aggregates:
+    mean and top salary as currency, and the mean as a percentage of the top salary."""
+    register_sql_functions(spark)
+    _wide_plan(spark, folder).createOrReplaceTempView("staffline_wide")
+    return spark.sql("""
+        SELECT dept_no,
+               count(salary) AS n,
+               num_to_currency(avg(salary), 2) AS avg_salary,
+               num_to_currency(max(salary), 0) AS max_salary,
+               num_to_pct(try_divide(avg(salary), max(salary)), 1, 100) AS avg_of_max
+        FROM staffline_wide
+        WHERE dept_no IS NOT NULL
+        GROUP BY dept_no""")
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The employees table as stored, read with its declared schema."""
+    return read_table(spark, folder, "employees")

@@ -218,3 +218,5 @@ MANAGER_SALARIES_SQL = _over_wide(f"""
 SELECT dept_no, dept_name, {_grouped('salary')} AS mgr_salary, emp_no,
        first_name || ' ' || last_name AS mgr_name
 FROM all_employees WHERE mgr_dept IS NOT NULL""")
+
+EMPLOYEES_SQL = "SELECT emp_no, birth_date, first_name, last_name, gender, hire_date FROM employees"

@@ -83,6 +83,23 @@ def _datetime(text: Column) -> Column:
                                            part(12, 2), part(15, 2), part(18, 2)))
 
 
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Every data line split by position into the ten fields, decoded, as text.
+
+    The header (line 1 of each file) is skipped and one trailing carriage
+    return dropped.  ``\\N`` gives NULL; missing fields are NULL and extra
+    fields are ignored; ``field_count`` tells how many there were.
+    """
+    body = F.regexp_replace(F.col("line"), "\r$", "")
+    parts = F.split(body, "\t", -1)
+    df = lines.where(F.col("line_no") > 1).select("line_id", "file_name", "line_no", parts.alias("_p"))
+    fields = []
+    for i, name in enumerate(COLUMNS):
+        raw = F.get(F.col("_p"), i)
+        fields.append(F.when(raw != F.lit(_NULL_MARK), decode_escapes(raw)).alias(name))
+    return df.select("line_id", "file_name", "line_no", F.size("_p").alias("field_count"), *fields)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every data line (``line_no > 1``) with its typed fields and the first
     format reason it fails (NULL when the record is valid).

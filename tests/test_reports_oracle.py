@@ -23,6 +23,7 @@ CASES = {
     "manager_vs_department_as_of": csql.MANAGER_VS_DEPARTMENT_AS_OF_SQL,
     "salary_rank_slice": csql.SALARY_RANK_SLICE_SQL,
     "formatted_current_salaries": csql.FORMATTED_CURRENT_SALARIES_SQL,
+    "sql_formatted_department_pay": csql.SQL_FORMATTED_DEPARTMENT_PAY_SQL,
     "key_violations": asql.KEY_VIOLATIONS_SQL,
     "snapshot_key_violations": asql.SNAPSHOT_KEY_VIOLATIONS_SQL,
     "departments_without_manager": asql.DEPARTMENTS_WITHOUT_MANAGER_SQL,

@@ -58,3 +58,20 @@ def test_odd_lines(spark):
     row = res.accepted.where("key_primary = 8").first()
     assert row.sql_statement == "a\tb\\c"
     assert row.input_src_dttm == dt.datetime(2019, 1, 7, 20, 2, 43)
+
+
+def test_fields_and_conformance_match_reference(spark, sf001):
+    import pyarrow.parquet as pq
+    lines = pq.read_table(os.path.join(sf001, "statement_lines.parquet")).to_pylist()
+    want_fields, want_reasons = [], []
+    for r in lines:
+        if r["line_no"] <= 1:
+            continue
+        body = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        parts = body.split("\t")
+        vals = [None if i >= len(parts) or parts[i] == "\\N" else ref.decode(parts[i]) for i in range(10)]
+        want_fields.append((r["line_id"], r["file_name"], r["line_no"], len(parts), *vals))
+        rec, reason = ref.classify(r["line"])
+        want_reasons.append((r["line_id"], reason))
+    assert_same(jobs.statement_fields(spark, sf001), want_fields)
+    assert_same(jobs.conform_statements(spark, sf001).select("line_id", "reason"), want_reasons)

@@ -58,3 +58,9 @@ def test_refresh_counts_and_rerun(spark, sf001):
     assert first["current_salary"] == con.execute(
         f"SELECT count(*) FROM ({wsql.CURRENT_SALARY_SQL})").fetchall()[0][0]
     assert first["summary_report"] == 5
+
+
+def test_appended_summary_equals_summary(spark, sf001):
+    want = [tuple(r) for r in jobs.summary_report(spark, sf001).collect()]
+    for _ in range(2):
+        assert_same(jobs.append_summary(spark, sf001), want)
