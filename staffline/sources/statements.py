@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staffline.session import shared_dir
+
 # The statement table: (name, type, nullable, text limit in characters).
 FIELDS = (
     ("key_primary", "int", False, None),
@@ -204,20 +206,37 @@ def _join_continued(lines: DataFrame) -> DataFrame:
     """One row per record: lines ending in an odd number of backslashes continue
     on the next line of the same file, joined by the newline they escape.
 
-    The chain start is found with a window per file (files are bounded in
-    length); the pieces of one record are then gathered per record only.
+    Each line learns whether its predecessor continues from a join on
+    (file_name, line_no - 1), which spreads any file over all tasks.  Only the
+    continuation lines then look for the first line of their record, by
+    pointer jumping (each step follows a pointer twice as far), so a chain of
+    L lines takes about log2(L) small steps.  The pieces of a record are then
+    gathered per record.
     """
+    shared_dir(lines.sparkSession)
     body = F.regexp_replace(F.col("line"), "\r$", "")
     continued = F.length(F.regexp_extract(body, r"(\\*)$", 1)) % 2 == 1
     df = lines.where(F.col("line_no") > 1).select(
         "line_id", "file_name", "line_no", body.alias("body"), continued.alias("_cont"))
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    prev = F.lag("_cont").over(in_file)
-    df = df.withColumn("_start", F.when(F.coalesce(prev, F.lit(False)) & (
-        F.lag("line_no").over(in_file) == F.col("line_no") - 1), F.lit(None)).otherwise(F.col("line_no")))
-    df = df.withColumn("_record", F.last("_start", ignorenulls=True).over(
-        in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = df.groupBy("file_name", "_record").agg(
+    prev = df.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("_cont").alias("_prev"))
+    tagged = df.join(prev, ["file_name", "line_no"], "left").withColumn(
+        "_prev", F.coalesce(F.col("_prev"), F.lit(False)))
+
+    # Continuation lines point at their predecessor, then jump until the
+    # pointer reaches a line that is not itself a continuation.
+    ptr = tagged.where(F.col("_prev")).select(
+        "file_name", "line_no", (F.col("line_no") - 1).alias("_ptr")).checkpoint(eager=True)
+    while True:
+        nxt = ptr.select("file_name", F.col("line_no").alias("_ptr"), F.col("_ptr").alias("_next"))
+        step = ptr.join(nxt, ["file_name", "_ptr"], "left")
+        moved = step.where(F.col("_next").isNotNull()).limit(1).count()
+        ptr = step.select("file_name", "line_no",
+                          F.coalesce(F.col("_next"), F.col("_ptr")).alias("_ptr")).checkpoint(eager=True)
+        if not moved:
+            break
+    starts = tagged.join(ptr, ["file_name", "line_no"], "left").withColumn(
+        "_record", F.coalesce(F.col("_ptr"), F.col("line_no")))
+    pieces = starts.groupBy("file_name", "_record").agg(
         F.min("line_id").alias("line_id"),
         F.count(F.lit(1)).alias("lines"),
         F.array_sort(F.collect_list(F.struct("line_no", "body"))).alias("_parts"))

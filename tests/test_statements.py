@@ -75,3 +75,24 @@ def test_fields_and_conformance_match_reference(spark, sf001):
         want_reasons.append((r["line_id"], reason))
     assert_same(jobs.statement_fields(spark, sf001), want_fields)
     assert_same(jobs.conform_statements(spark, sf001).select("line_id", "reason"), want_reasons)
+
+
+def test_lenient_load_joins_continued_lines(spark):
+    from staffline.sources.statements import load_compatible
+    # Made-up lines for the test: a record continued over three lines, a short
+    # row, a non-numeric key and an over-long root.
+    lines = [
+        (1, "f", 1, "header"),
+        (2, "f", 2, "7\tg\t\\N\t7\tSELECT a,\\"),
+        (3, "f", 3, "  b,\\"),
+        (4, "f", 4, "  c\tsrc\t3\tSELECT\tbook\t2019-01-07 20:02:43"),
+        (5, "f", 5, "8\tg"),
+        (6, "f", 6, "x9\tg\t\\N\t9\tS\tsrc\t3\t" + "R" * 60 + "\tbook\t2019-01-07 20:02:43"),
+    ]
+    df = spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string")
+    rows = {r.key_primary: r for r in load_compatible(df).collect()}
+    assert rows[7].sql_statement == "SELECT a,\n  b,\n  c"
+    assert "record continued over several lines" in rows[7].warnings
+    assert rows[8].xls_row_seq == 0 and rows[8].sql_source == ""
+    assert rows[0].sql_statement_root == "R" * 57
+    assert any("not a valid integer" in w for w in rows[0].warnings)
