@@ -231,8 +231,8 @@ def ordered_slice(df: DataFrame, value: str, tie: str, offset: int, count: int)
     would funnel ``offset + count`` rows through one task; instead positions
     are located with counts: per coarse bucket, then per distinct value inside
     the buckets that overlap the page, and only the rows of the values on the
-    page are numbered (each value in its own window partition).  Output:
-    ``position``, ``tie``, ``value``.
+    page are numbered, per value and coarse bucket of ``tie``, so every
+    window partition is bounded.  Output: ``position``, ``tie``, ``value``.
     """
     lo, hi = offset + 1, offset + count
     dtype = df.schema[value].dataType
@@ -256,9 +256,21 @@ def ordered_slice(df: DataFrame, value: str, tie: str, offset: int, count: int)
     values = values.where(overlapping(values, "_cum", "_c")).select(
         "_k", "_v", (F.col("_cum") - F.col("_c")).alias("_before_v"))
 
+    # Inside the values on the page, count per coarse bucket of the tie column
+    # too, so no single value - however many rows share it - is numbered in
+    # one task: only the tie buckets overlapping the page are numbered.
     page = rows.join(values, ["_k", "_v"], "inner")
-    numbered = page.withColumn(
-        "position", F.col("_before_v") + F.row_number().over(Window.partitionBy("_k", "_v").orderBy("_t")))
+    page = page.withColumn("_tb", _bucket(F.col("_t"), df.schema[tie].dataType))
+    ties = page.groupBy("_k", "_v", "_before_v", "_tb").agg(F.count(F.lit(1)).alias("_c"))
+    in_value = (Window.partitionBy("_k", "_v").orderBy("_tb")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ties = ties.withColumn("_cum", F.col("_before_v") + F.sum("_c").over(in_value))
+    ties = ties.where(overlapping(ties, "_cum", "_c")).select(
+        "_k", "_v", "_tb", (F.col("_cum") - F.col("_c")).alias("_before_t"))
+    chosen = page.join(ties, ["_k", "_v", "_tb"], "inner")
+    numbered = chosen.withColumn(
+        "position",
+        F.col("_before_t") + F.row_number().over(Window.partitionBy("_k", "_v", "_tb").orderBy("_t")))
     numbered = numbered.where((F.col("position") >= lo) & (F.col("position") <= hi))
     return numbered.select(F.col("position").cast("long"), F.col("_t").alias(tie), F.col("_v").alias(value))
 

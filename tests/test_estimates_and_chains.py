@@ -100,3 +100,17 @@ def test_compatible_load_keeps_every_key_once_and_warns(spark, sf001):
     assert any(r.warnings for r in rows)
     # A record split over two lines is joined back into one statement.
     assert any("record continued over several lines" in r.warnings for r in rows)
+
+
+def test_ordered_slice_pages_match_a_full_sort(spark):
+    from staffline.operators.stats import ordered_slice
+    # Made-up rows for the test: one value held by most rows, NULL values, wide ties.
+    rows = [(i, 5 if i % 3 else (i * 7919) % 200_000) for i in range(1, 3001)] + [(9001, None), (9002, None)]
+    rows += [(70_000 + i * 65_537, 5) for i in range(40)]
+    df = spark.createDataFrame(rows, "emp_no long, salary int")
+    full = sorted((s, e) for e, s in rows if s is not None)
+    for offset, count in [(0, 10), (995, 100), (1500, 700), (3030, 100), (5000, 5)]:
+        got = [(r.position, r.emp_no, r.salary) for r in
+               ordered_slice(df, "salary", "emp_no", offset, count).orderBy("position").collect()]
+        want = [(i + 1, e, s) for i, (s, e) in enumerate(full)][offset:offset + count]
+        assert got == want
