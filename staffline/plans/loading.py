@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffline.operators.quality import assert_unique
 from staffline.session import shared_dir
-from staffline.sources.sinks import materialize
+from staffline.sources.sinks import materialize, read_or_empty
 from staffline.sources.statements import (
     COLUMNS, STATEMENT_SCHEMA, StatementLoad, classify_lines, first_per_key, first_record)
 
@@ -55,11 +56,8 @@ class StatementStore:
         self.paths = {name: f"{self.root}/{name}" for name in ("table", "rejects", "keys", "manifest")}
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        path = self.paths[name]
-        try:
-            return self.spark.read.schema(f"{schema}, _run INT").parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], f"{schema}, _run INT")
+        full = T.StructType.fromDDL(f"{schema}, _run INT")
+        return read_or_empty(self.spark, self.paths[name], full)
 
     def _committed(self, name: str, schema: str) -> DataFrame:
         runs = self._read("manifest", "file_name STRING").select("_run").distinct()

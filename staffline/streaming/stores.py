@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from staffline.operators.snapshot import rows_at_group_max
 from staffline.session import shared_dir
+from staffline.sources.sinks import read_or_empty
 
 BUCKET = "_bucket"
 
@@ -36,12 +37,11 @@ class KeyedStore:
     def _bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
+    def _full(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+
     def read(self) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        try:
-            return self.spark.read.schema(full).parquet(self.path).drop(BUCKET)
-        except Exception:
-            return self.spark.createDataFrame([], self.schema)
+        return read_or_empty(self.spark, self.path, self._full()).drop(BUCKET)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make ``rows`` the stored rows of every key in ``keys`` (keys without rows are removed)."""
@@ -50,11 +50,8 @@ class KeyedStore:
         touched = [r[0] for r in keys.select(BUCKET).distinct().collect()]  # at most `buckets` ints
         if not touched:
             return
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        try:
-            old = self.spark.read.schema(full).parquet(self.path).where(F.col(BUCKET).isin(touched))
-        except Exception:
-            old = self.spark.createDataFrame([], full)
+        full = self._full()
+        old = read_or_empty(self.spark, self.path, full).where(F.col(BUCKET).isin(touched))
         cond = [old[k].eqNullSafe(keys[k]) for k in self.key]
         kept = old.join(keys.drop(BUCKET), cond, "left_anti")
         new = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket_of())
