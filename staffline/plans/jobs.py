@@ -120,7 +120,14 @@ def hire_cohort_by_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_history_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.salary_history_by_year(read_table(spark, folder, "salaries"))
+    """Statistics of every distinct pay row by start year.
+
+    The deduplicated (start_year, salary) rows are checkpointed once, so the
+    two passes of the statistics do not repeat the deduplication shuffle.
+    """
+    shared_dir(spark)
+    periods = wf.pay_periods_by_start_year(read_table(spark, folder, "salaries")).checkpoint(eager=True)
+    return wf.salary_history_stats(periods)
 
 
 def department_positional_median(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,11 +149,19 @@ def hire_cohort_by_gender(wide: DataFrame) -> DataFrame:
     return _stats_columns(describe(rows, "salary", ["hire_year", "gender"]), ["hire_year", "gender"])
 
 
+def pay_periods_by_start_year(salaries: DataFrame) -> DataFrame:
+    """Distinct pay rows as (start_year, salary): identical repeats count once."""
+    rows = salaries.select("emp_no", "salary", "from_date", "to_date").distinct()
+    return rows.select(year_of("from_date").alias("start_year"), "salary")
+
+
 def salary_history_by_year(salaries: DataFrame) -> DataFrame:
     """Statistics of all distinct pay rows by the year each period started."""
-    rows = salaries.select("emp_no", "salary", "from_date", "to_date").distinct()
-    rows = rows.select(year_of("from_date").alias("start_year"), "salary")
-    return _stats_columns(describe(rows, "salary", ["start_year"]), ["start_year"])
+    return salary_history_stats(pay_periods_by_start_year(salaries))
+
+
+def salary_history_stats(periods: DataFrame) -> DataFrame:
+    return _stats_columns(describe(periods, "salary", ["start_year"]), ["start_year"])
 
 
 def department_positional_median(wide: DataFrame) -> DataFrame:
@@ -169,34 +177,37 @@ def salary_cohorts(snapshot: DataFrame, wide: DataFrame) -> DataFrame:
     return describe(rows, "salary", ["cohort"])
 
 
+SUMMARY_AGE_ROWS = {"365": "Age at Hire Date using 365", "365.25": "Age at Hire Date using 365.25"}
+SUMMARY_PAY_ROWS = {"all": ("2.4.a.ii", "Salaries"), "F": ("2.4.a.iii", "Salaries:  Female"),
+                    "M": ("2.4.a.iii", "Salaries:  Male")}
+
+
+def _label(col: str, mapping: dict) -> F.Column:
+    out = None
+    for key, text in mapping.items():
+        cond = F.col(col) == key
+        out = F.when(cond, F.lit(text)) if out is None else out.when(cond, F.lit(text))
+    return out
+
+
 def summary_report(age: DataFrame, salaries: DataFrame) -> DataFrame:
     """Five labelled text rows: age on each basis, then all, female and male salaries.
 
     ``age`` is the output of ``age_stats``; ``salaries`` that of ``salary_cohorts``.
+    Each statistics table is read once and labelled in one projection.
     """
-    def ages(basis: str, label: str) -> DataFrame:
-        return age.where(F.col("basis") == basis).select(
-            F.lit("2.4.a.i").alias("exercise"), F.lit(label).alias("description"),
-            format_grouped("mean").alias("avg_value"),
-            format_grouped("median").alias("median_value"),
-            format_grouped("stddev").alias("stddev_value"))
-
-    def money(cohort: str, exercise: str, label: str) -> DataFrame:
-        return salaries.where(F.col("cohort") == cohort).select(
-            F.lit(exercise).alias("exercise"), F.lit(label).alias("description"),
-            format_currency("mean").alias("avg_value"),
-            format_currency("median").alias("median_value"),
-            format_currency("stddev").alias("stddev_value"))
-
-    parts = [ages("365", "Age at Hire Date using 365"),
-             ages("365.25", "Age at Hire Date using 365.25"),
-             money("all", "2.4.a.ii", "Salaries"),
-             money("F", "2.4.a.iii", "Salaries:  Female"),
-             money("M", "2.4.a.iii", "Salaries:  Male")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ages = age.select(
+        F.lit("2.4.a.i").alias("exercise"), _label("basis", SUMMARY_AGE_ROWS).alias("description"),
+        format_grouped("mean").alias("avg_value"),
+        format_grouped("median").alias("median_value"),
+        format_grouped("stddev").alias("stddev_value"))
+    pay = salaries.select(
+        _label("cohort", {k: v[0] for k, v in SUMMARY_PAY_ROWS.items()}).alias("exercise"),
+        _label("cohort", {k: v[1] for k, v in SUMMARY_PAY_ROWS.items()}).alias("description"),
+        format_currency("mean").alias("avg_value"),
+        format_currency("median").alias("median_value"),
+        format_currency("stddev").alias("stddev_value"))
+    return ages.unionByName(pay)
 
 
 def manager_roster(wide: DataFrame) -> DataFrame:
