@@ -151,3 +151,21 @@ conc AS (SELECT a.emp_no, a.id, count(*) AS c FROM rn a JOIN rn b ON a.emp_no =
            AND b.from_date <= a.from_date AND a.from_date < b.to_date GROUP BY a.emp_no, a.id),
 mc AS (SELECT emp_no, max(c) AS max_concurrent FROM conc GROUP BY emp_no)
 SELECT pc.emp_no, pc.overlap_pairs, pc.first_overlap_day, mc.max_concurrent FROM pc JOIN mc USING (emp_no)"""
+
+# Brute force on purpose: every month end joined to every assignment covering it.
+DEPARTMENT_HEADCOUNT_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT emp_no, dept_no, from_date, to_date FROM dept_emp
+           WHERE to_date IS NOT NULL AND from_date < to_date),
+firsts AS (SELECT dept_no, min(last_day(from_date)) AS m0 FROM r
+           WHERE last_day(from_date) < last_day(to_date) AND last_day(from_date) <= DATE '2026-06-30'
+           GROUP BY dept_no),
+months AS (SELECT f.dept_no, last_day(CAST(g AS DATE)) AS month_end
+           FROM firsts f, generate_series(f.m0, DATE '2026-06-30', INTERVAL 1 MONTH) AS t(g))
+SELECT m.dept_no, m.month_end,
+       (SELECT count(*) FROM r WHERE r.dept_no = m.dept_no
+          AND r.from_date <= m.month_end AND m.month_end < r.to_date) AS headcount,
+       (SELECT count(*) FROM r WHERE r.dept_no = m.dept_no AND last_day(r.from_date) = m.month_end
+          AND last_day(r.from_date) < last_day(r.to_date)) AS joiners,
+       (SELECT count(*) FROM r WHERE r.dept_no = m.dept_no AND last_day(r.to_date) = m.month_end
+          AND last_day(r.from_date) < last_day(r.to_date)) AS leavers
+FROM months m"""

@@ -16,6 +16,7 @@ from staffline.operators.chain import walk_chains
 from staffline.operators.stats import approx_quantiles, describe, ordered_slice, stack_values
 from staffline.plans import audits
 from staffline.plans import comparisons as cmp
+from staffline.plans import history
 from staffline.plans.loading import load_and_store
 from staffline.plans import workforce as wf
 from staffline.operators.quality import assert_unique
@@ -445,3 +446,12 @@ def sql_formatted_department_pay(spark: SparkSession, folder: str) -> DataFrame:
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The employees table as stored, read with its declared schema."""
     return read_table(spark, folder, "employees")
+
+
+# Last month end of the head-count history.
+HEADCOUNT_UNTIL = "2026-06-30"
+
+
+def department_headcount_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end head count per department, with joiners and leavers, from the assignment history."""
+    return history.department_headcount_history(read_table(spark, folder, "dept_emp"), HEADCOUNT_UNTIL)

@@ -39,6 +39,7 @@ CASES = {
     "invalid_history_periods": asql.INVALID_HISTORY_PERIODS_SQL,
     "department_ties": asql.DEPARTMENT_TIES_SQL,
     "overlapping_salary_periods": asql.OVERLAPPING_SALARY_PERIODS_SQL,
+    "department_headcount_history": asql.DEPARTMENT_HEADCOUNT_HISTORY_SQL,
 }
 
 
