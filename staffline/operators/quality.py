@@ -48,3 +48,13 @@ def assert_unique(df: DataFrame, key: Sequence[str], table: str) -> None:
     bad = key_violations(df, table, key).limit(1).collect()
     if bad:
         raise ValueError(f"{table}: key {tuple(key)} violated: {bad[0].asDict()}")
+
+
+def assert_keys_unique(df: DataFrame, keys: Sequence[str], table: str) -> None:
+    """Raise unless each column in ``keys`` is non-NULL and unique in ``df`` (one job for all)."""
+    stats = df.agg(F.count(F.lit(1)).alias("_rows"),
+                   *[F.count_distinct(F.col(k)).alias(f"_d{i}") for i, k in enumerate(keys)],
+                   *[F.count(F.col(k)).alias(f"_n{i}") for i, k in enumerate(keys)]).first()
+    for i, k in enumerate(keys):
+        if not stats[f"_d{i}"] == stats[f"_n{i}"] == stats["_rows"]:
+            raise ValueError(f"{table}: column {k} is not a unique non-NULL key")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.operators.quality import assert_unique
+from staffline.operators.quality import assert_keys_unique
 from staffline.session import shared_dir
 from staffline.sources.sinks import materialize, read_or_empty
 from staffline.sources.statements import (
@@ -28,8 +28,7 @@ def load_and_store(lines: DataFrame, table_path: str, rejects_path: str) -> Stat
         "line_id", "file_name", "line_no", "reason")
     accepted = materialize(keyed.accepted.select(*COLUMNS), table_path)
     rejects = materialize(format_rejects.unionByName(keyed.rejects), rejects_path)
-    assert_unique(accepted, ["key_primary"], "statements")
-    assert_unique(accepted, ["xls_row_seq"], "statements")
+    assert_keys_unique(accepted, ["key_primary", "xls_row_seq"], "statements")
     return StatementLoad(accepted, rejects)
 
 

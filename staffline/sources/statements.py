@@ -85,6 +85,17 @@ def _datetime(text: Column) -> Column:
                                            part(12, 2), part(15, 2), part(18, 2)))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores before the CPU-heavy parse when the input
+    arrives in fewer partitions than that (one small file reads as one split).
+    Inputs that are already split widely are left alone, so a large load pays
+    no extra shuffle."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, "file_name", "line_no")
+    return lines
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Every data line split by position into the ten fields, decoded, as text.
 
@@ -112,13 +123,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("line"), "\r$", "")
     trailing = F.length(F.regexp_extract(body, r"(\\*)$", 1))
     parts = F.split(body, "\t", -1)
-    df = lines.where(F.col("line_no") > 1).select(
+    df = spread(lines.where(F.col("line_no") > 1)).select(
         "line_id", "file_name", "line_no",
         (trailing % 2 == 1).alias("_continued"),
         parts.alias("_parts"))
+    # Stage 1: decode every field once into its own column; the checks below
+    # read those columns instead of repeating the decoder.
     raw = {name: F.get(F.col("_parts"), i) for i, name in enumerate(COLUMNS)}
-    is_null = {name: raw[name] == F.lit(_NULL_MARK) for name in COLUMNS}
-    text = {name: F.when(~is_null[name], decode_escapes(raw[name])) for name in COLUMNS}
+    df = df.select("line_id", "file_name", "line_no", "_continued",
+                   F.size("_parts").alias("_nparts"),
+                   *[(raw[name] == F.lit(_NULL_MARK)).alias(f"_null_{name}") for name in COLUMNS],
+                   *[F.when(raw[name] != F.lit(_NULL_MARK), decode_escapes(raw[name])).alias(f"_text_{name}")
+                     for name in COLUMNS])
+    is_null = {name: F.col(f"_null_{name}") for name in COLUMNS}
+    text = {name: F.col(f"_text_{name}") for name in COLUMNS}
 
     typed = {}
     for name, kind, _, _ in FIELDS:
@@ -143,7 +161,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             too_long = too_long | F.coalesce(F.char_length(text[name]) > limit, F.lit(False))
 
     reason = (F.when(F.col("_continued"), F.lit("continued"))
-               .when(F.size("_parts") != len(FIELDS), F.lit("field_count"))
+               .when(F.col("_nparts") != len(FIELDS), F.lit("field_count"))
                .when(required_null, F.lit("null_required"))
                .when(bad_number, F.lit("bad_number"))
                .when(typed["input_src_dttm"].isNull(), F.lit("bad_datetime"))
