@@ -109,3 +109,24 @@ def manager_vs_department_as_of(employees: DataFrame, dept_emp: DataFrame, dept_
     return out.select("dept_no", "mgr_emp_no", "mgr_salary", "dept_mean", "dept_median",
                       pct_change("mgr_salary", "dept_mean").alias("avg_pct_change_by_mgr"),
                       pct_change("mgr_salary", "dept_median").alias("median_pct_change_by_mgr"))
+
+
+def salary_band_report(wide: DataFrame, width: int = 10_000) -> DataFrame:
+    """Current salaries per department in bands of ``width``: count, share and cumulative share.
+
+    A band starts at a multiple of ``width`` (``band_start``, inclusive).
+    Rows are counted per (department, band) with a partial aggregate; shares
+    come from a window per department over its bands, whose size is bounded
+    by the salary range, not by the department's head count.  NULL salaries
+    are left out; NULL dept_no is a group.
+    """
+    rows = wide.where(F.col("salary").isNotNull()).select(
+        "dept_no", (F.floor(F.col("salary") / F.lit(width)) * F.lit(width)).cast("long").alias("band_start"))
+    bands = rows.groupBy("dept_no", "band_start").agg(F.count(F.lit(1)).alias("employees"))
+    dept = Window.partitionBy("dept_no")
+    upto = dept.orderBy("band_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("employees").over(dept)
+    return bands.select(
+        "dept_no", "band_start", "employees",
+        (F.col("employees") / total).alias("share"),
+        (F.sum("employees").over(upto) / total).alias("cumulative_share"))

@@ -129,3 +129,12 @@ SELECT dept_no, count(salary) AS n,
        {_fmt('max(salary)', 0, '$')} AS max_salary,
        {_fmt('avg(salary) / nullif(max(salary), 0) * 100', 1, '', '%')} AS avg_of_max
 FROM all_employees WHERE dept_no IS NOT NULL GROUP BY dept_no""")
+
+SALARY_BAND_REPORT_SQL = _wide("""
+WITH b AS (SELECT dept_no, CAST(floor(salary / 10000) * 10000 AS BIGINT) AS band_start, count(*) AS employees
+           FROM all_employees WHERE salary IS NOT NULL GROUP BY 1, 2)
+SELECT dept_no, band_start, employees,
+       employees / sum(employees) OVER (PARTITION BY dept_no) AS share,
+       sum(employees) OVER (PARTITION BY dept_no ORDER BY band_start)
+         / sum(employees) OVER (PARTITION BY dept_no) AS cumulative_share
+FROM b""")

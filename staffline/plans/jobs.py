@@ -455,3 +455,8 @@ HEADCOUNT_UNTIL = "2026-06-30"
 def department_headcount_history(spark: SparkSession, folder: str) -> DataFrame:
     """Month-end head count per department, with joiners and leavers, from the assignment history."""
     return history.department_headcount_history(read_table(spark, folder, "dept_emp"), HEADCOUNT_UNTIL)
+
+
+def salary_band_report(spark: SparkSession, folder: str, width: int = 10_000) -> DataFrame:
+    """Per department, current salaries in bands of ``width`` with count, share and cumulative share."""
+    return cmp.salary_band_report(_wide_plan(spark, folder), width)
