@@ -124,22 +124,25 @@ def employees_without_salary(employees: DataFrame, salaries: DataFrame) -> DataF
 
 
 def orphan_history_rows(t: HistoryTables) -> DataFrame:
-    known_emp = t.employees.select("emp_no").distinct()
-    known_dept = t.departments.select("dept_no").distinct()
+    """Per history table, the emp_no and dept_no values that point nowhere, with their row counts.
+
+    Rows are counted per value first (a partial aggregate), so the anti-join
+    with the employee and department lists meets one row per value, however
+    many history rows share it.
+    """
+    known = {"emp_no": t.employees.select("emp_no").distinct(),
+             "dept_no": t.departments.select("dept_no").distinct()}
     out = None
     for name in HISTORY_TABLES:
         df = getattr(t, name)
-        parts = [df.select("emp_no").join(known_emp, "emp_no", "left_anti")
-                   .groupBy("emp_no").agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit(name).alias("table_name"), F.lit("emp_no").alias("column"),
-                           F.col("emp_no").cast("string").alias("missing_value"), "row_count")]
-        if "dept_no" in df.columns:
-            parts.append(df.select("dept_no").join(known_dept, "dept_no", "left_anti")
-                           .groupBy("dept_no").agg(F.count(F.lit(1)).alias("row_count"))
-                           .select(F.lit(name).alias("table_name"), F.lit("dept_no").alias("column"),
-                                   F.col("dept_no").alias("missing_value"), "row_count"))
-        for p in parts:
-            out = p if out is None else out.unionByName(p)
+        for column in ("emp_no", "dept_no"):
+            if column not in df.columns:
+                continue
+            counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+            part = (counts.join(known[column], column, "left_anti")
+                    .select(F.lit(name).alias("table_name"), F.lit(column).alias("column"),
+                            F.col(column).cast("string").alias("missing_value"), "row_count"))
+            out = part if out is None else out.unionByName(part)
     return out
 
 
