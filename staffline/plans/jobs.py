@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staffline.functions.formatting import register_sql_functions
 from staffline.operators import snapshot
 from staffline.operators.chain import walk_chains
+from staffline.operators.compare import with_scalars
 from staffline.operators.stats import approx_quantiles, describe, ordered_slice, stack_values
 from staffline.plans import audits
 from staffline.plans import comparisons as cmp
@@ -227,10 +228,9 @@ def salary_rank_slice(spark: SparkSession, folder: str, offset: int = 1000, coun
 
 def approx_median_salary(spark: SparkSession, folder: str) -> DataFrame:
     snap = snapshot.current_salary(read_table(spark, folder, "salaries"))
-    est = approx_quantiles(snap, "salary", [0.5]).select("value")
+    est = approx_quantiles(snap, "salary", [0.5]).select(F.col("value").alias("approx_median"))
     counts = snap.agg(F.count("salary").alias("n"))
-    return counts.join(F.broadcast(est), F.col("n") > 0, "left").select(
-        "n", F.col("value").alias("approx_median"))
+    return with_scalars(counts, est).select("n", "approx_median")
 
 
 def approx_salary_quantiles_by_department(spark: SparkSession, folder: str) -> DataFrame:
