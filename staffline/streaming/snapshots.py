@@ -13,13 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.operators.snapshot import current_manager
-from staffline.operators.stats import describe
-from staffline.plans.workforce import wide_from_snapshots
 from staffline.sources.tables import DEPT_EMP, SALARIES
 from staffline.streaming.stores import DepartmentSnapshot, KeyedStore, SalarySnapshot
 
@@ -64,12 +61,62 @@ STATS_SCHEMA = T.StructType([
     T.StructField("stddev", T.DoubleType())])
 
 
+MEMBER_SCHEMA = T.StructType([
+    T.StructField("emp_no", T.LongType()), T.StructField("dept_no", T.StringType()),
+    T.StructField("salary", T.IntegerType())])
+
+VALUE_COUNT_SCHEMA = T.StructType([
+    T.StructField("dept_no", T.StringType()), T.StructField("salary", T.IntegerType()),
+    T.StructField("rows", T.LongType())])
+
+
+def stats_from_value_counts(counts: DataFrame) -> DataFrame:
+    """Exact n, mean, positional median and sample stddev per department from
+    (dept_no, salary, rows) counts.  Each window partition holds one row per
+    distinct salary of a department, bounded by the salary range."""
+    # The department packed in a struct: joins on it are plain equi-joins and
+    # a NULL department is a group of its own.
+    keyed = counts.select(F.struct("dept_no").alias("_g"), "salary", "rows")
+    live = keyed.where(F.col("salary").isNotNull())
+    dept = Window.partitionBy("_g")
+    upto = dept.orderBy("salary").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s = F.col("salary").cast("decimal(38,0)")
+    ranked = live.select(
+        "_g", "salary", "rows",
+        F.sum("rows").over(upto).alias("_cum"),
+        F.sum("rows").over(dept).alias("_n"))
+    lower = F.floor((F.col("_n") + 1) / 2)
+    upper = F.floor(F.col("_n") / 2) + 1
+    before = F.col("_cum") - F.col("rows")
+    mids = ranked.groupBy("_g").agg(
+        F.max(F.when((before < lower) & (lower <= F.col("_cum")), F.col("salary"))).alias("_lo"),
+        F.max(F.when((before < upper) & (upper <= F.col("_cum")), F.col("salary"))).alias("_hi"))
+    sums = live.groupBy("_g").agg(
+        F.sum("rows").alias("n"),
+        F.sum(s * F.col("rows")).alias("_s1"),
+        F.sum(s * s * F.col("rows")).alias("_s2"))
+    groups = keyed.select("_g").distinct()
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    var = (F.col("n") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double") / \
+        (F.col("n") * (F.col("n") - 1)).cast("double")
+    out = groups.join(sums, "_g", "left").join(mids, "_g", "left")
+    return out.select(
+        F.col("_g.dept_no").alias("dept_no"), n.alias("n"),
+        F.when(n > 0, F.col("_s1").cast("double") / F.col("n").cast("double")).alias("mean"),
+        ((F.col("_lo").cast("long") + F.col("_hi").cast("long")) / F.lit(2.0)).alias("median"),
+        F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"))
+
+
 class DepartmentSalaryStats:
     """Per-department salary statistics kept current as pay and assignments change.
 
-    After each batch only the departments that gained or lost a member, or
-    whose members' pay changed, are recomputed (exactly, from the current
-    snapshots) and written back into their buckets of the statistics table.
+    State: each employee's current (dept_no, salary) and, per department, the
+    count of employees at each salary value.  Value counts can be taken back,
+    so when an employee changes department or pay the old pair is decremented
+    and the new one incremented; a batch then rewrites only the changed
+    employees, the touched (department, salary) counts and the statistics of
+    the touched departments, each computed exactly from that department's
+    value counts.
     """
 
     def __init__(self, spark: SparkSession, root: str, employees: DataFrame, departments: DataFrame,
@@ -77,27 +124,53 @@ class DepartmentSalaryStats:
         self.spark = spark
         self.salary = SalarySnapshot(spark, f"{root}/current_salary")
         self.department = DepartmentSnapshot(spark, f"{root}/current_department")
+        self.members = KeyedStore(spark, f"{root}/members", ["emp_no"], MEMBER_SCHEMA)
+        self.counts = KeyedStore(spark, f"{root}/value_counts", ["dept_no", "salary"], VALUE_COUNT_SCHEMA)
         self.stats = KeyedStore(spark, f"{root}/salary_by_department", ["dept_no"], STATS_SCHEMA, 8)
-        self.employees = employees.select("emp_no", "birth_date", "first_name", "last_name",
-                                          "gender", "hire_date")
-        self.departments = departments
-        self.managers = current_manager(dept_manager)
-
-    def _wide(self) -> DataFrame:
-        return wide_from_snapshots(self.employees, self.department.snapshot(), self.salary.snapshot(),
-                                   self.managers, self.departments)
+        self.employees = employees.select("emp_no")
+        self._started = False
+
+    def _seed(self) -> None:
+        """Every employee starts as a member with no department and no salary."""
+        if self._started:
+            return
+        self._started = True
+        if self.members.read().limit(1).count():
+            return
+        seed = self.employees.select("emp_no", F.lit(None).cast("string").alias("dept_no"),
+                                     F.lit(None).cast("int").alias("salary"))
+        self.members.replace_keys(seed, self.employees)
+        counts = seed.groupBy("dept_no", "salary").agg(F.count(F.lit(1)).alias("rows"))
+        self.counts.replace_keys(counts, counts)
+        self.stats.replace_keys(stats_from_value_counts(counts), counts)
 
     def merge(self, pay: DataFrame, assignments: DataFrame) -> None:
-        changed = pay.select("emp_no").unionByName(assignments.select("emp_no")).distinct()
-        members = self._wide().join(changed, "emp_no", "left_semi").select("dept_no")
-        before = members.distinct().checkpoint(eager=True)
+        self._seed()
+        changed = (pay.select("emp_no").unionByName(assignments.select("emp_no")).distinct()
+                   .join(self.employees, "emp_no", "left_semi").checkpoint(eager=True))
         self.salary.merge(pay)
         self.department.merge(assignments)
-        after = self._wide().join(changed, "emp_no", "left_semi").select("dept_no").distinct()
-        touched = before.unionByName(after).distinct().checkpoint(eager=True)
-        wide = self._wide()
-        rows = wide.join(touched, wide["dept_no"].eqNullSafe(touched["dept_no"]), "left_semi")
-        self.stats.replace_keys(describe(rows, "salary", ["dept_no"]), touched)
+        old = self.members.read().join(changed, "emp_no", "left_semi").checkpoint(eager=True)
+        new = (changed.join(self.department.snapshot().select("emp_no", "dept_no"), "emp_no", "left")
+                      .join(self.salary.snapshot().select("emp_no", "salary"), "emp_no", "left")
+                      .checkpoint(eager=True))
+        delta = (new.select("dept_no", "salary", F.lit(1).alias("d"))
+                 .unionByName(old.select("dept_no", "salary", F.lit(-1).alias("d")))
+                 .groupBy("dept_no", "salary").agg(F.sum("d").alias("d"))
+                 .where(F.col("d") != 0))
+        touched = delta.select("dept_no", "salary").checkpoint(eager=True)
+        stored = self.counts.read()
+        before = stored.join(touched, [stored["dept_no"].eqNullSafe(touched["dept_no"]),
+                                       stored["salary"].eqNullSafe(touched["salary"])], "left_semi")
+        merged = (before.select("dept_no", "salary", F.col("rows").alias("d")).unionByName(delta)
+                  .groupBy("dept_no", "salary").agg(F.sum("d").alias("rows"))
+                  .where(F.col("rows") > 0).checkpoint(eager=True))
+        self.members.replace_keys(new, changed)
+        self.counts.replace_keys(merged, touched)
+        depts = touched.select("dept_no").distinct()
+        counts = self.counts.read()
+        mine = counts.join(depts, counts["dept_no"].eqNullSafe(depts["dept_no"]), "left_semi")
+        self.stats.replace_keys(stats_from_value_counts(mine), depts)
 
     def table(self) -> DataFrame:
         return self.stats.read()
