@@ -56,7 +56,7 @@ class KeyedStore:
         kept = old.join(keys.drop(BUCKET), cond, "left_anti")
         new = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket_of())
         merged = kept.select(*full.fieldNames()).unionByName(new).checkpoint(eager=True)
-        (merged.repartition(BUCKET).write.mode("overwrite")
+        (merged.repartition(self.buckets, BUCKET).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic")
                .partitionBy(BUCKET).parquet(self.path))
 
