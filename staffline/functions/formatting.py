@@ -50,24 +50,25 @@ def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.concat(_col(first), F.lit(" "), _col(last))
 
 
-# The SQL forms take the value as DECIMAL(30,10) and the number of places as an
-# integer from 0 to 10, like the stored functions they replace.  ``round`` needs
-# a constant scale, so the body picks one branch per supported scale.
-MAX_SQL_PLACES = 10
+# The SQL forms take the value as DECIMAL(30,10) and any number of places.  ``round``
+# needs a constant scale, so the body picks one branch per scale that the value has;
+# beyond it only zeros follow, and negative places count as 0.
+VALUE_SCALE = 10
 
 
-def _branches(template: str) -> str:
-    cases = " ".join(f"WHEN {d} THEN {template.format(d=d)}"
-                     for d in range(MAX_SQL_PLACES + 1))
-    return f"CASE places {cases} END"
+def _branches(value: str, template: str) -> str:
+    cases = " ".join(f"WHEN {d} THEN {template.format(number=f'format_number(round({value}, {d}) + 0, {d})')}"
+                     for d in range(VALUE_SCALE + 1))
+    zeros = f"concat(format_number(round({value}, {VALUE_SCALE}) + 0, {VALUE_SCALE}), repeat('0', places - {VALUE_SCALE}))"
+    return f"CASE if(places < 0, 0, places) {cases} ELSE if(places IS NULL, NULL, {template.format(number=zeros)}) END"
 
 
 def currency_sql_body() -> str:
-    return _branches("concat('$', format_number(round(x, {d}) + 0, {d}))")
+    return _branches("x", "concat('$', {number})")
 
 
 def percent_sql_body() -> str:
-    return _branches("concat(format_number(round(x * factor, {d}) + 0, {d}), '%')")
+    return _branches("(x * factor)", "concat({number}, '%')")
 
 
 def register_sql_functions(spark: SparkSession) -> None:

@@ -19,7 +19,7 @@ def _num(x: ColumnOrName) -> Column:
 def pct_difference(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Symmetric gap: |a - b| / ((a + b) / 2) * 100."""
     a, b = _num(a), _num(b)
-    return F.abs(F.try_divide(a - b, (a + b) / F.lit(2.0))) * F.lit(100.0)
+    return F.try_divide(F.abs(a - b), (a + b) / F.lit(2.0)) * F.lit(100.0)
 
 
 def pct_change(new: ColumnOrName, base: ColumnOrName) -> Column:

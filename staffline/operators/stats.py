@@ -135,12 +135,13 @@ def _middles(df: DataFrame, value: str, by: Sequence[str], targets: DataFrame) -
     dtype = df.schema[value].dataType
     vals = _grouped(df, value, by).where(F.col("_v").isNotNull())
     vals = vals.withColumn("_k", _bucket(F.col("_v"), dtype))
-    chosen = vals.join(targets.select("_g", "_k"), ["_g", "_k"], "left_semi")
-    per_value = chosen.groupBy("_g", "_k", "_v").agg(F.count(F.lit(1)).alias("_c2"))
+    # Equal values are counted before the first shuffle, so a hot bucket arrives
+    # as one row per distinct value and task.  (A semi-join would be moved below
+    # the count and shuffle the rows themselves.)
+    per_value = vals.groupBy("_g", "_k", "_v").agg(F.count(F.lit(1)).alias("_c2"))
     in_bucket = (Window.partitionBy("_g", "_k").orderBy("_v")
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    per_value = per_value.withColumn("_cum2", F.sum("_c2").over(in_bucket))
-    found = per_value.join(targets, ["_g", "_k"], "inner")
+    found = per_value.join(targets, ["_g", "_k"], "inner").withColumn("_cum2", F.sum("_c2").over(in_bucket))
     before = F.col("_cum2") - F.col("_c2")
 
     def at(rank: str) -> Column:
@@ -203,6 +204,14 @@ def stack_values(df: DataFrame, values: dict[str, str], label: str, keep: Sequen
         *keep, F.col(f"_p.{label}").alias(label), F.col("_p.value").alias("value"))
 
 
+def complete_rows(stats: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+    """One row of ``stats`` for each of ``names``; an absent one has ``n`` 0 and NULL statistics."""
+    # The names are a fixed handful of literals: a bounded broadcast.
+    every = stats.sparkSession.createDataFrame([(n,) for n in names], f"{label} string")
+    return F.broadcast(every).join(stats, label, "left").select(
+        label, F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"), "mean", "median", "stddev")
+
+
 def describe_filtered(df: DataFrame, value: str, cohorts: dict[str, Column],
                       label: str) -> DataFrame:
     """``describe`` for named cohorts given by predicates, one row per cohort.
@@ -214,14 +223,7 @@ def describe_filtered(df: DataFrame, value: str, cohorts: dict[str, Column],
     for name, pred in cohorts.items():
         tag = F.when(pred, F.lit(name)) if tag is None else tag.when(pred, F.lit(name))
     tagged = df.select(tag.alias(label), F.col(value)).where(F.col(label).isNotNull())
-    stats = describe(tagged, value, [label])
-    spark = df.sparkSession
-    names = spark.createDataFrame([(n,) for n in cohorts], f"{label} string")
-    # The cohort list is a fixed handful of literals: a bounded broadcast.
-    out = F.broadcast(names).join(stats, label, "left")
-    return out.select(label,
-                      F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"),
-                      "mean", "median", "stddev")
+    return complete_rows(describe(tagged, value, [label]), label, list(cohorts))
 
 
 def ordered_slice(df: DataFrame, value: str, tie: str, offset: int, count: int) -> DataFrame:

@@ -18,7 +18,7 @@ from staffline.functions.formatting import (
 from staffline.functions.ratios import pct_change, pct_difference
 from staffline.operators.snapshot import (
     current_department, current_manager, current_salary, manager_role)
-from staffline.operators.stats import describe, describe_filtered, positional_median, stack_values
+from staffline.operators.stats import complete_rows, describe, describe_filtered, positional_median, stack_values
 from staffline.sources.tables import HistoryTables
 
 PERSON = ["emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date"]
@@ -89,7 +89,7 @@ def age_stats(employees: DataFrame) -> DataFrame:
     Both bases are stacked into one column so one pass computes both rows.
     """
     stacked = stack_values(age_at_hire(employees), AGE_BASES, "basis")
-    return _stats_columns(describe(stacked, "value", ["basis"]), ["basis"])
+    return complete_rows(describe(stacked, "value", ["basis"]), "basis", list(AGE_BASES))
 
 
 def age_stats_by_gender(employees: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def salary_cohorts(snapshot: DataFrame, wide: DataFrame) -> DataFrame:
     the 'F' and 'M' rows of the wide table, computed in one pass."""
     rows = snapshot.select(F.lit("all").alias("cohort"), "salary").unionByName(
         wide.where(F.col("gender").isin(*COHORT_VALUES)).select(F.col("gender").alias("cohort"), "salary"))
-    return describe(rows, "salary", ["cohort"])
+    return complete_rows(describe(rows, "salary", ["cohort"]), "cohort", ["all", *COHORT_VALUES])
 
 
 SUMMARY_AGE_ROWS = {"365": "Age at Hire Date using 365", "365.25": "Age at Hire Date using 365.25"}
