@@ -23,7 +23,7 @@ from staffline.plans import workforce as wf
 from staffline.operators.quality import assert_unique
 from staffline.session import dataset_dir, shared_dir
 from staffline.sources.sinks import append_rows, export_by_value, keyed_layout, materialize
-from staffline.sources.statements import classify_lines, load_compatible, split_fields
+from staffline.sources.statements import classify_lines, load_compatible, read_statement_files, split_fields
 from staffline.sources.tables import HistoryTables, read_table
 
 
@@ -31,15 +31,17 @@ def _tables(spark: SparkSession, folder: str) -> HistoryTables:
     return HistoryTables.load(spark, folder)
 
 
-def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide table, computed once and checkpointed in the shared folder.
+def _wide(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The wide table's ``columns`` (all if none are named), checkpointed in the shared folder.
 
     The statistics read their input twice (bucket counts, then the chosen
     buckets); reading a checkpoint is cheaper than rebuilding three snapshot
-    aggregates and their joins for every pass.
+    aggregates and their joins for every pass.  Columns are chosen first, so
+    that histories which only others need are not read.
     """
     shared_dir(spark)
-    return wf.all_employees(_tables(spark, folder)).checkpoint(eager=True)
+    wide = wf.all_employees(_tables(spark, folder))
+    return wide.select(*columns or wide.columns).checkpoint(eager=True)
 
 
 def _wide_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +96,7 @@ def age_stats_by_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_stats_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.age_stats_by_department(_wide(spark, folder))
+    return wf.age_stats_by_department(_wide(spark, folder, "age_at_hire_years", "dept_no"))
 
 
 def salary_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,44 +104,38 @@ def salary_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_by_gender(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.salary_by_gender(_wide(spark, folder))
+    return wf.salary_by_gender(_wide(spark, folder, "gender", "salary"))
 
 
 def salary_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.salary_by_department(_wide(spark, folder))
+    return wf.salary_by_department(_wide(spark, folder, "dept_no", "dept_name", "salary"))
 
 
 def salary_by_department_gender(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.salary_by_department_gender(_wide(spark, folder))
+    return wf.salary_by_department_gender(_wide(spark, folder, "dept_no", "gender", "salary"))
 
 
 def salary_by_hire_year(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.salary_by_hire_year(_wide(spark, folder))
+    return wf.salary_by_hire_year(_wide(spark, folder, "hire_date", "salary"))
 
 
 def hire_cohort_by_gender(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.hire_cohort_by_gender(_wide(spark, folder))
+    return wf.hire_cohort_by_gender(_wide(spark, folder, "hire_date", "gender", "salary"))
 
 
 def salary_history_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Statistics of every distinct pay row by start year.
-
-    The deduplicated (start_year, salary) rows are checkpointed once, so the
-    two passes of the statistics do not repeat the deduplication shuffle.
-    """
-    shared_dir(spark)
-    periods = wf.pay_periods_by_start_year(read_table(spark, folder, "salaries")).checkpoint(eager=True)
-    return wf.salary_history_stats(periods)
+    """Statistics of every distinct pay row by start year."""
+    return wf.salary_history_by_year(read_table(spark, folder, "salaries"))
 
 
 def department_positional_median(spark: SparkSession, folder: str) -> DataFrame:
-    return wf.department_positional_median(_wide(spark, folder))
+    return wf.department_positional_median(_wide(spark, folder, "dept_no", "salary"))
 
 
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the five-row text summary."""
     t = _tables(spark, folder)
-    wide = _wide(spark, folder)
+    wide = _wide(spark, folder, "gender", "salary")
     report = wf.summary_report(wf.age_stats(t.employees),
                                wf.salary_cohorts(snapshot.current_salary(t.salaries), wide))
     return _store(spark, folder, "summary_report", report)
@@ -213,7 +209,7 @@ def department_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
 def management_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Depth, top person and cycle flag of every employee's chain of department heads."""
     t = _tables(spark, folder)
-    wide = _wide(spark, folder)
+    wide = _wide(spark, folder, "emp_no", "dept_no")
     known = t.employees.select(F.col("emp_no").alias("boss"))
     heads = (snapshot.current_manager(t.dept_manager).groupBy("dept_no")
              .agg(F.min("emp_no").alias("boss")).join(known, "boss", "left_semi"))
@@ -342,6 +338,14 @@ def load_statement_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _load_statements(spark, folder).rejects
 
 
+def load_statement_files(spark: SparkSession, texts: str, store: str) -> DataFrame:
+    """Load the text files in the folder ``texts`` into the statement table below ``store``.
+
+    Replaces the table and ``store/rejects``, which names every rejected line's file and number.
+    """
+    return load_and_store(read_statement_files(spark, texts), f"{store}/table", f"{store}/rejects").accepted
+
+
 def load_statements_compatible(spark: SparkSession, folder: str) -> DataFrame:
     """The lenient load: coerced, truncated and joined records, each with its warnings."""
     root = dataset_dir(spark, folder, "statements_compatible")
@@ -421,7 +425,7 @@ def append_summary(spark: SparkSession, folder: str) -> DataFrame:
     produces the same table again."""
     t = _tables(spark, folder)
     report = wf.summary_report(wf.age_stats(t.employees),
-                               wf.salary_cohorts(snapshot.current_salary(t.salaries), _wide(spark, folder)))
+                               wf.salary_cohorts(snapshot.current_salary(t.salaries), _wide(spark, folder, "gender", "salary")))
     path = dataset_dir(spark, folder, "summary_appended")
     materialize(report.where(F.col("exercise") == "2.4.a.i"), path)
     return append_rows(report.where(F.col("exercise") != "2.4.a.i"), path)

@@ -11,7 +11,7 @@ from staffline.operators.quality import assert_keys_unique
 from staffline.session import shared_dir
 from staffline.sources.sinks import materialize, read_or_empty
 from staffline.sources.statements import (
-    COLUMNS, STATEMENT_SCHEMA, StatementLoad, classify_lines, first_per_key, first_record)
+    COLUMNS, STATEMENT_SCHEMA, StatementLoad, classify_lines, keyed_load)
 
 
 def load_and_store(lines: DataFrame, table_path: str, rejects_path: str) -> StatementLoad:
@@ -22,96 +22,63 @@ def load_and_store(lines: DataFrame, table_path: str, rejects_path: str) -> Stat
     """
     shared_dir(lines.sparkSession)
     classified = classify_lines(lines).checkpoint(eager=True)
-    valid = classified.where(F.col("reason").isNull()).drop("reason")
-    keyed = first_per_key(valid)
-    format_rejects = classified.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "reason")
+    keyed = keyed_load(classified)
     accepted = materialize(keyed.accepted.select(*COLUMNS), table_path)
-    rejects = materialize(format_rejects.unionByName(keyed.rejects), rejects_path)
+    rejects = materialize(keyed.rejects, rejects_path)
     assert_keys_unique(accepted, ["key_primary", "xls_row_seq"], "statements")
     return StatementLoad(accepted, rejects)
 
 
 class StatementStore:
-    """A statement table fed by successive deliveries of statement files.
-
-    Duplicates are judged as if all files delivered so far had been loaded at
-    once in (file_name, line_no) order: the first valid record per
-    ``key_primary`` claims the key, and among those the first per
-    ``xls_row_seq`` is kept.  Because deliveries arrive in file order, each
-    decision is final and a delivery only inserts what is absent.
-
-    Every delivery is a numbered run.  Its rows go to the ``_run=<n>``
-    partition of the statement, rejects and claimed-key tables, written with
-    dynamic partition overwrite; the run is committed last, by writing its file
-    names to the manifest.  Readers only see committed runs.  A run stopped
-    part way is redone under the same number, overwriting its partitions, and
-    files already in the manifest are skipped, so reruns change nothing.
+    """A statement table fed by successive deliveries of statement lines.
+
+    Each delivery is a numbered run of classified lines, written to the ``_run=<n>``
+    partition of ``lines`` and committed last, by writing the run's number.  Readers only see
+    committed runs; one that was stopped part way is redone under the same number.  Lines
+    are known by file name and line number, so a file may come in several deliveries, late
+    or repeatedly.
+
+    Which record keeps a repeated key is decided when the table is read: the first in
+    (file_name, line_no) order over all runs, as if all lines had been loaded at once.
     """
 
     def __init__(self, spark, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.paths = {name: f"{self.root}/{name}" for name in ("table", "rejects", "keys", "manifest")}
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        full = T.StructType.fromDDL(f"{schema}, _run INT")
-        return read_or_empty(self.spark, self.paths[name], full)
+        return read_or_empty(self.spark, f"{self.root}/{name}", T.StructType.fromDDL(f"{schema}, _run INT"))
+
+    def _write(self, df: DataFrame, name: str, run: int) -> None:
+        (df.withColumn("_run", F.lit(run))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("_run").parquet(f"{self.root}/{name}"))
 
-    def _committed(self, name: str, schema: str) -> DataFrame:
-        runs = self._read("manifest", "file_name STRING").select("_run").distinct()
-        return self._read(name, schema).join(runs, "_run", "left_semi")
+    def lines(self) -> DataFrame:
+        """All committed lines, typed, with the format rule that each one breaks, if any."""
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATEMENT_SCHEMA.fields)
+        schema = f"line_id BIGINT, file_name STRING, line_no INT, {fields}, reason STRING"
+        return self._read("lines", schema).join(self._read("commits", "run INT").select("_run"), "_run", "left_semi").drop("_run")
 
-    def manifest(self) -> DataFrame:
-        return self._read("manifest", "file_name STRING")
+    def load(self) -> StatementLoad:
+        """The accepted records and the rejected lines of all committed runs."""
+        return keyed_load(self.lines())
 
     def table(self) -> DataFrame:
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATEMENT_SCHEMA.fields)
-        return self._committed("table", schema).select(*COLUMNS)
+        return self.load().accepted.select(*COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return self._committed("rejects", "line_id BIGINT, file_name STRING, line_no INT, reason STRING") \
-            .drop("_run")
-
-    def _write(self, df: DataFrame, name: str, run: int) -> None:
-        (df.withColumn("_run", F.lit(run))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("_run").parquet(self.paths[name]))
+        return self.load().rejects
 
     def apply(self, lines: DataFrame) -> int | None:
         """Load one delivery of statement lines; return its run number, or None if nothing was new."""
         shared_dir(self.spark)
-        manifest = self.manifest()
-        new = lines.join(manifest.select("file_name"), "file_name", "left_anti")
-        bounds = new.agg(F.min("file_name").alias("first"), F.count(F.lit(1)).alias("n")).first()
-        if not bounds["n"]:
+        known = self.lines().select("file_name", "line_no")
+        new = classify_lines(lines).join(known, ["file_name", "line_no"], "left_anti").checkpoint(eager=True)
+        if new.isEmpty():
             return None
-        last = manifest.agg(F.max("file_name").alias("last"), F.max("_run").alias("run")).first()
-        if last["last"] is not None and bounds["first"] <= last["last"]:
-            raise ValueError(f"file {bounds['first']} arrives after {last['last']} was loaded; "
-                             "deliveries must come in file order")
+        last = self._read("commits", "run INT").agg(F.max("_run").alias("run")).first()
         run = (last["run"] or 0) + 1
-
-        classified = classify_lines(new).checkpoint(eager=True)
-        valid = classified.where(F.col("reason").isNull()).drop("reason")
-        claimed = self._committed("keys", "key_primary INT").select("key_primary")
-        taken_seq = self._committed("table", "xls_row_seq INT").select("xls_row_seq")
-        # Keys and sequence numbers held by earlier runs win over this run's records.
-        by_key = first_record(valid, "key_primary")
-        fresh_key = by_key.join(claimed, "key_primary", "left_anti")
-        by_seq = first_record(fresh_key, "xls_row_seq")
-        accepted = by_seq.join(taken_seq, "xls_row_seq", "left_anti")
-        dup_key = valid.join(fresh_key.select("line_id"), "line_id", "left_anti").withColumn(
-            "reason", F.lit("duplicate_key"))
-        dup_seq = fresh_key.join(accepted.select("line_id"), "line_id", "left_anti").withColumn(
-            "reason", F.lit("duplicate_seq"))
-        cols = ["line_id", "file_name", "line_no", "reason"]
-        rejects = (classified.where(F.col("reason").isNotNull()).select(*cols)
-                   .unionByName(dup_key.select(*cols)).unionByName(dup_seq.select(*cols)))
-
-        self._write(accepted.select(*COLUMNS), "table", run)
-        self._write(rejects, "rejects", run)
-        self._write(fresh_key.select("key_primary"), "keys", run)
-        self._write(new.select("file_name").distinct(), "manifest", run)
+        self._write(new, "lines", run)
+        self._write(self.spark.range(1).select(F.lit(run).alias("run")), "commits", run)
         return run
-

@@ -71,5 +71,6 @@ def dataset_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     inputs never overwrite each other, and a rerun over the same input
     replaces exactly what the previous run wrote.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "staffline", tag, *parts])

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,11 +49,11 @@ REASONS = ("continued", "field_count", "null_required", "bad_number", "bad_datet
            "too_long", "duplicate_key", "duplicate_seq")
 
 _NULL_MARK = "\\N"
-_INT_PATTERN = r"^-?[0-9]+$"
-_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Escape tokens: a backslash with the character after it, a lone trailing
 # backslash, or a run of ordinary characters.
-_TOKEN_PATTERN = r"(?s)(\\.|\\$|[^\\]+)"
+_TOKEN_PATTERN = r"(?s)(\\.|\\\z|[^\\]+)"
 _ESCAPES = {"\\t": "\t", "\\n": "\n", "\\r": "\r", "\\0": "\u0000"}
 
 
@@ -85,15 +85,21 @@ def _datetime(text: Column) -> Column:
                                            part(12, 2), part(15, 2), part(18, 2)))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores before the CPU-heavy parse when the input
-    arrives in fewer partitions than that (one small file reads as one split).
-    Inputs that are already split widely are left alone, so a large load pays
-    no extra shuffle."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores, "file_name", "line_no")
-    return lines
+def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files in ``folder`` with their file name and line number.
+
+    Only a newline ends a line.  Large files are read in several blocks, each by a task of
+    its own; a line's number is its place in its block plus the lines of the blocks before.
+    ``line_id`` is unique within one read.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(folder)
+             .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")))
+    blocks = lines.groupBy("file_name", "_start").agg(F.min("line_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return lines.join(blocks, ["file_name", "_start"]).select(
+        "line_id", "file_name", (F.col("_before") + F.col("line_id") - F.col("_first") + 1).cast("int").alias("line_no"), "line")
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return dropped.  ``\\N`` gives NULL; missing fields are NULL and extra
     fields are ignored; ``field_count`` tells how many there were.
     """
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), "\r\\z", "")
     parts = F.split(body, "\t", -1)
     df = lines.where(F.col("line_no") > 1).select("line_id", "file_name", "line_no", parts.alias("_p"))
     fields = []
@@ -120,10 +126,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Output: ``line_id``, ``file_name``, ``line_no``, the ten typed columns and
     ``reason``.  Key uniqueness is judged separately (``first_per_key``).
     """
-    body = F.regexp_replace(F.col("line"), "\r$", "")
-    trailing = F.length(F.regexp_extract(body, r"(\\*)$", 1))
+    body = F.regexp_replace(F.col("line"), "\r\\z", "")
+    trailing = F.length(F.regexp_extract(body, r"(\\*)\z", 1))
     parts = F.split(body, "\t", -1)
-    df = spread(lines.where(F.col("line_no") > 1)).select(
+    df = lines.where(F.col("line_no") > 1).select(
         "line_id", "file_name", "line_no",
         (trailing % 2 == 1).alias("_continued"),
         parts.alias("_parts"))
@@ -207,7 +213,11 @@ def load_statements(lines: DataFrame) -> StatementLoad:
 
     Accepted records plus rejected lines number exactly the non-header lines.
     """
-    classified = classify_lines(lines)
+    return keyed_load(classify_lines(lines))
+
+
+def keyed_load(classified: DataFrame) -> StatementLoad:
+    """Accepted records and all rejected lines of ``classify_lines``' result."""
     valid = classified.where(F.col("reason").isNull()).drop("reason")
     keyed = first_per_key(valid)
     format_rejects = classified.where(F.col("reason").isNotNull()).select(
@@ -232,8 +242,8 @@ def _join_continued(lines: DataFrame) -> DataFrame:
     gathered per record.
     """
     shared_dir(lines.sparkSession)
-    body = F.regexp_replace(F.col("line"), "\r$", "")
-    continued = F.length(F.regexp_extract(body, r"(\\*)$", 1)) % 2 == 1
+    body = F.regexp_replace(F.col("line"), "\r\\z", "")
+    continued = F.length(F.regexp_extract(body, r"(\\*)\z", 1)) % 2 == 1
     df = lines.where(F.col("line_no") > 1).select(
         "line_id", "file_name", "line_no", body.alias("body"), continued.alias("_cont"))
     prev = df.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("_cont").alias("_prev"))
@@ -272,7 +282,7 @@ def _lenient_int(text: Column) -> tuple[Column, Column]:
                 .when(wide < _INT_MIN, F.lit(_INT_MIN))
                 .when(wide > _INT_MAX, F.lit(_INT_MAX))
                 .otherwise(wide).cast("int"))
-    clean = F.coalesce(text.rlike(r"^-?[0-9]+$") & wide.between(_INT_MIN, _INT_MAX), F.lit(False))
+    clean = F.coalesce(text.rlike(r"^-?[0-9]+\z") & wide.between(_INT_MIN, _INT_MAX), F.lit(False))
     return clamped, clean
 
 
