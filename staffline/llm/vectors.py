@@ -23,6 +23,7 @@ from staffline.llm.neardup import mixed
 TABLES, HASHES, WIDTH = 32, 10, 2.0
 # Rows of one bucket that a task compares at once with as many others.
 BLOCK = 2000
+ROWS_IN_LOT = 5000
 
 
 @lru_cache(8)
@@ -77,33 +78,45 @@ def _smallest_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return label
 
 
+def _links_of(x: np.ndarray, keys: np.ndarray, part: np.ndarray, copies: np.ndarray, ids: np.ndarray,
+              key: int, two_parts: bool, least: float) -> list[np.ndarray]:
+    """Links of one cell as rows of (id, other id, vectors linked).
+
+    A pair counts in the first table where it meets.  Rows with two different ids link these,
+    as many as connect the cell's vectors; the others count links.
+    """
+    table, count, linked = int(np.flatnonzero(keys[0] == key)[0]), np.zeros(len(x), np.int64), []
+    for at in range(0, len(x), 500):
+        a, b = np.nonzero(x[at:at + 500] @ x.T >= least)
+        a += at
+        own = (a < b) & (ids[a] != ids[b]) & ((part[a] != part[b]) | (not two_parts))
+        a, b = a[own], b[own]
+        for begin in range(0, len(a), 100_000):
+            p, q = a[begin:begin + 100_000], b[begin:begin + 100_000]
+            new = ~(keys[p, :table] == keys[q, :table]).any(1)
+            p, q = p[new], q[new]
+            np.add.at(count, p, copies[q])
+            np.add.at(count, q, copies[p])
+            low = _smallest_reached(p, q, len(x))
+            moved = np.flatnonzero(low != np.arange(len(x)))
+            linked.append(np.stack([ids[moved], ids[low[moved]], np.zeros(len(moved), np.int64)], 1))
+    seen = np.flatnonzero(count)
+    return [*linked, np.stack([ids[seen], ids[seen], count[seen]], 1)]
+
+
 def _compare(least: float):
-    """Compare the rows of one bucket's cell; count each pair in the first table where it meets."""
+    """Compare the vectors of each cell in a lot of cells."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id").reset_index(drop=True)
-        ids = rows["id"].to_numpy()
-        x = np.stack([np.frombuffer(v, np.float64) for v in rows["vector"]])
-        keys, part, copies = np.stack(rows["keys"].to_numpy()), rows["part"].to_numpy(), rows["copies"].to_numpy()
-        table = int(np.flatnonzero((keys == rows["key"][0]).all(0))[0])
-        two_parts, count, linked = rows["i"][0] != rows["j"][0], np.zeros(len(x), np.int64), []
-        for at in range(0, len(x), 500):
-            a, b = np.nonzero(x[at:at + 500] @ x.T >= least)
-            a += at
-            own = (a < b) & (ids[a] != ids[b]) & ((part[a] != part[b]) | (not two_parts))
-            a, b = a[own], b[own]
-            for begin in range(0, len(a), 100_000):
-                p, q = a[begin:begin + 100_000], b[begin:begin + 100_000]
-                new = ~(keys[p, :table] == keys[q, :table]).any(1)
-                p, q = p[new], q[new]
-                np.add.at(count, p, copies[q])
-                np.add.at(count, q, copies[p])
-                low = _smallest_reached(p, q, len(x))
-                moved = np.flatnonzero(low != np.arange(len(x)))
-                linked.append(np.stack([moved, low[moved]]))
-        a, b = np.concatenate(linked, 1) if linked else np.zeros((2, 0), np.int64)
-        seen = np.flatnonzero(count)
-        return pd.DataFrame({"id": np.concatenate([ids[seen], ids[a]]), "b": np.concatenate([ids[seen], ids[b]]),
-                             "n": np.concatenate([count[seen], np.zeros(len(a), np.int64)])})
+        rows = rows.sort_values(["key", "i", "j", "id"])
+        cell = rows[["key", "i", "j"]].to_numpy()
+        bounds = [0, *(np.flatnonzero((cell[1:] != cell[:-1]).any(1)) + 1).tolist(), len(rows)]
+        keys, vectors = np.stack(rows["keys"].to_numpy()), rows["vector"].tolist()
+        part, copies, ids = (rows[c].to_numpy() for c in ("part", "copies", "id"))
+        found = [np.zeros((0, 3), np.int64)]
+        for a, b in zip(bounds, bounds[1:]):
+            x = np.frombuffer(b"".join(vectors[a:b]), np.float64).reshape(b - a, -1)
+            found += _links_of(x, keys[a:b], part[a:b], copies[a:b], ids[a:b], cell[a, 0], cell[a, 1] != cell[a, 2], least)
+        return pd.DataFrame(np.concatenate(found), columns=["id", "b", "n"])
 
     return run
 
@@ -124,13 +137,16 @@ def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: st
                   .withColumn("mark", F.xxhash64("vector")))
     member = classes.select(F.col("first").alias("id"), "mark", F.explode("keys").alias("key"))
     parts = cut(member.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-                .select("key", F.ceil(F.col("n") / BLOCK).alias("parts")))
+                .select("key", "n", F.ceil(F.col("n") / BLOCK).alias("parts")))
     # A bucket of several parts is compared part by part: every two of them meet in one cell.
     dealt = (member.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("key", "id", "mark", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
+    # Most cells are small, so a task takes lots of them.
+    size = parts.agg(F.sum(F.col("n") * F.col("parts")).alias("rows")).first()["rows"] or 0
+    lot = F.pmod(F.xxhash64("key", "i", "j"), F.lit(size // ROWS_IN_LOT + 1))
     vectors = classes.select(F.col("first").alias("id"), "mark", "copies", "vector", "keys")
-    found = cut(dealt.join(vectors, ["id", "mark"]).groupBy("key", "i", "j").applyInPandas(_compare(least), "id long, b long, n long"))
+    found = cut(dealt.join(vectors, ["id", "mark"]).groupBy(lot).applyInPandas(_compare(least), "id long, b long, n long"))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     labels = components(found.filter("id <> b").select(F.col("id").alias("a"), "b"))
     result = (classes.select("vector", "copies", F.col("first").alias("id")).join(counts, "id", "left").join(labels, "id", "left")
