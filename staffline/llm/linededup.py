@@ -1,7 +1,8 @@
 """Removing multi-line passages that repeat anywhere in a corpus.
 
 A text is cut into chunks of lines where a rolling hash over the last two lines' hashes is
-divisible by ``MEAN_LINES``.  The boundaries depend on the lines around them alone, so a
+divisible by ``MEAN_LINES``, and on both sides of a line that is long enough to be a passage
+by itself.  The boundaries depend on the lines around them alone, so a
 passage gets the same chunks wherever it stands and whatever was put in before it.  Chunks
 are then grouped by their bytes over the whole corpus, and each repeated one stays only in
 the document with the smallest id.
@@ -24,13 +25,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def line_chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
+def line_chunks(text: Column, long_line: int, mean_lines: int = MEAN_LINES) -> Column:
     """The chunks of a text, each an array of lines; null for a null text."""
     def of(lines: Column) -> Column:
         def ends(hashes: Column) -> Column:
             rolled = lambda i: F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
             return F.filter(F.sequence(F.lit(1), F.size(lines)),
-                            lambda i: (i == F.size(lines)) | (F.pmod(rolled(i), F.lit(mean_lines)) == 0))
+                            lambda i: (i == F.size(lines)) | (F.pmod(rolled(i), F.lit(mean_lines)) == 0)
+                            | (F.length(F.get(lines, i - 1)) >= long_line) | (F.length(F.get(lines, i)) >= long_line))
 
         cut = lambda at: F.transform(at, lambda end, k: let(
             F.when(k == 0, 0).otherwise(F.get(at, k - 1)), lambda start: F.slice(lines, start + 1, end - start)))
@@ -42,7 +44,7 @@ def line_chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
 def _chunks(df: DataFrame, least_lines: int, least_chars: int) -> DataFrame:
     """One row per distinct chunk of a document that is large enough to count as a passage."""
     large = lambda c: ((F.size(c) >= least_lines) | (F.length(F.array_join(c, "\n")) >= least_chars)) & (F.length(F.array_join(c, "")) > 0)
-    joined = F.array_distinct(F.transform(F.filter(line_chunks(F.col("text")), large), lambda c: F.array_join(c, "\n")))
+    joined = F.array_distinct(F.transform(F.filter(line_chunks(F.col("text"), least_chars), large), lambda c: F.array_join(c, "\n")))
     return df.select("id", F.explode(joined).alias("chunk")).withColumn("hash", F.xxhash64("chunk"))
 
 
@@ -77,7 +79,7 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str
                                                     (F.size(chunks) - F.size(k)).alias("removed")))
 
     joined = df.join(gone, df[id_col] == gone["_id"], "left")
-    done = joined.withColumn("_done", let(line_chunks(F.col(text_col)), result))
+    done = joined.withColumn("_done", let(line_chunks(F.col(text_col), least_chars), result))
     return done.select(*[F.col("_done.text").alias(c) if c == text_col else F.col(c) for c in df.columns],
                        F.coalesce("_done.removed", F.lit(0)).alias("removed_chunks"))
 

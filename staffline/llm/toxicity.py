@@ -68,7 +68,8 @@ class Lexicon:
 def build_lexicon(terms: list[str], stems: list[str]) -> Lexicon:
     """Join the Levenshtein automata of whole ``terms`` and of ``stems``, which any letters may follow."""
     trie: list[dict[str, int]] = [{}]
-    kinds: list[tuple[bool, bool, int]] = [(False, False, 0)]  # ends a term, ends a stem, edits that are allowed
+    # For each node, the edits allowed to a term and to a stem that end there (-1: none does) and to any below it.
+    kinds: list[tuple[int, int, int]] = [(-1, -1, max((int(len(t) >= LETTERS_FOR_EDIT) for t in terms), default=0))]
     for words, is_stem in ((terms, False), (stems, True)):
         for word in words:
             node, edits = 0, int(len(word) >= LETTERS_FOR_EDIT and not is_stem)
@@ -76,10 +77,10 @@ def build_lexicon(terms: list[str], stems: list[str]) -> Lexicon:
                 if c not in trie[node]:
                     trie[node][c] = len(trie)
                     trie.append({})
-                    kinds.append((False, False, 0))
+                    kinds.append((-1, -1, 0))
                 node = trie[node][c]
                 kinds[node] = (kinds[node][0], kinds[node][1], max(kinds[node][2], edits))
-            kinds[node] = (kinds[node][0] or not is_stem, kinds[node][1] or is_stem, kinds[node][2])
+            kinds[node] = (kinds[node][0] if is_stem else edits, 0 if is_stem else kinds[node][1], kinds[node][2])
     letters = "".join(sorted({c for node in trie for c in node}))
 
     def closed(pairs: set[tuple[int, int]]) -> frozenset:
@@ -93,7 +94,7 @@ def build_lexicon(terms: list[str], stems: list[str]) -> Lexicon:
         state = todo.pop()
         row = []
         for c in ["", *letters]:  # "" is any other letter
-            then = {(trie[n][c], e) for n, e in state if c in trie[n]}
+            then = {(trie[n][c], e) for n, e in state if c in trie[n] and e <= kinds[trie[n][c]][2]}
             then |= {(n, 1) for node, e in state if not e for n in (node, *trie[node].values()) if kinds[n][2]}
             then = closed(then)
             if then not in names:
@@ -105,7 +106,7 @@ def build_lexicon(terms: list[str], stems: list[str]) -> Lexicon:
     for i, row in rows.items():
         step[i] = row
     # Larger is better here: 2 for an exact hit, 1 for one with an edit.
-    best = lambda state, which: max((2 - e for n, e in state if kinds[n][which]), default=0)
+    best = lambda state, which: max((2 - e for n, e in state if e <= kinds[n][which]), default=0)
     return Lexicon(letters, step, np.array([best(s, 0) for s in names], np.int8), np.array([best(s, 1) for s in names], np.int8))
 
 
