@@ -2,7 +2,7 @@
 
 Each micro-batch of lines is one delivery of ``StatementStore.apply``: typed
 and validated like the batch load, with first-wins keys judged against all
-lines loaded before.  The stream checkpoint and the store's run manifest
+lines loaded before.  The stream checkpoint and the store's committed runs
 together make a restart lose and repeat nothing.
 """
 
