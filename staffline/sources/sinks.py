@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back.
 
-    The overwrite commits through Spark's output committer, so a job stopped
-    part way leaves the previous table or the new one, and a rerun writes the
-    same rows again.
+    The previous table's files go before the new ones are committed: readers
+    find no complete table meanwhile, and after a stop the job must be rerun.
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -44,8 +43,9 @@ def export_by_value(df: DataFrame, path: str, column: str) -> DataFrame:
     readable = F.regexp_replace(value, "[^A-Za-z0-9_-]", "_")
     folder = F.when(value.isNull(), F.lit("null")).otherwise(
         F.concat(readable, F.lit("-"), F.lower(F.hex(F.encode(value, "UTF-8")))))
+    # Rebalancing gathers each folder's rows, and splits those of a large folder over several tasks.
     (df.withColumn("_folder", folder)
-       .repartition("_folder")
+       .hint("rebalance", "_folder")
        .write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy("_folder").parquet(path))
     schema = T.StructType(list(df.schema.fields) + [T.StructField("_folder", T.StringType())])

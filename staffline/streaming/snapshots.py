@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staffline.session import shared_dir
 from staffline.sources.tables import DEPT_EMP, SALARIES
-from staffline.streaming.stores import DepartmentSnapshot, KeyedStore, SalarySnapshot
+from staffline.streaming.stores import DEPARTMENT, SALARY, RunStore, Snapshot, StoredTable, newest
 
 
 def run_stream(spark: SparkSession, source: DataFrame, on_batch: Callable[[DataFrame, int], None],
@@ -40,7 +41,7 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
 def salary_snapshot_stream(spark: SparkSession, landing: str, store_path: str, checkpoint: str,
                            files_per_batch: int = 1) -> DataFrame:
     """Keep the current-salary snapshot at ``store_path`` current from pay rows landing in a folder."""
-    snap = SalarySnapshot(spark, store_path)
+    snap = Snapshot(spark, store_path, SALARY)
     run_stream(spark, file_stream(spark, landing, SALARIES, files_per_batch),
                lambda batch, _id: snap.merge(batch), checkpoint)
     return snap.snapshot()
@@ -49,7 +50,7 @@ def salary_snapshot_stream(spark: SparkSession, landing: str, store_path: str, c
 def department_snapshot_stream(spark: SparkSession, landing: str, store_path: str, checkpoint: str,
                                files_per_batch: int = 1) -> DataFrame:
     """Keep the current-department snapshot current from assignment rows landing in a folder."""
-    snap = DepartmentSnapshot(spark, store_path)
+    snap = Snapshot(spark, store_path, DEPARTMENT)
     run_stream(spark, file_stream(spark, landing, DEPT_EMP, files_per_batch),
                lambda batch, _id: snap.merge(batch), checkpoint)
     return snap.snapshot()
@@ -61,10 +62,6 @@ STATS_SCHEMA = T.StructType([
     T.StructField("stddev", T.DoubleType())])
 
 
-MEMBER_SCHEMA = T.StructType([
-    T.StructField("emp_no", T.LongType()), T.StructField("dept_no", T.StringType()),
-    T.StructField("salary", T.IntegerType())])
-
 VALUE_COUNT_SCHEMA = T.StructType([
     T.StructField("dept_no", T.StringType()), T.StructField("salary", T.IntegerType()),
     T.StructField("rows", T.LongType())])
@@ -110,70 +107,54 @@ def stats_from_value_counts(counts: DataFrame) -> DataFrame:
 class DepartmentSalaryStats:
     """Per-department salary statistics kept current as pay and assignments change.
 
-    State: each employee's current (dept_no, salary) and, per department, the
-    count of employees at each salary value.  Value counts can be taken back,
-    so when an employee changes department or pay the old pair is decremented
-    and the new one incremented; a batch then rewrites only the changed
-    employees, the touched (department, salary) counts and the statistics of
-    the touched departments, each computed exactly from that department's
-    value counts.
+    State: both snapshots and, per department, the count of employees at each
+    salary value.  When an employee changes department or pay, a run takes one
+    off the old pair's count and adds one to the new pair's; the statistics of
+    the touched departments are then computed exactly from their counts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, employees: DataFrame, departments: DataFrame,
-                 dept_manager: DataFrame):
-        self.spark = spark
-        self.salary = SalarySnapshot(spark, f"{root}/current_salary")
-        self.department = DepartmentSnapshot(spark, f"{root}/current_department")
-        self.members = KeyedStore(spark, f"{root}/members", ["emp_no"], MEMBER_SCHEMA)
-        self.counts = KeyedStore(spark, f"{root}/value_counts", ["dept_no", "salary"], VALUE_COUNT_SCHEMA)
-        self.stats = KeyedStore(spark, f"{root}/salary_by_department", ["dept_no"], STATS_SCHEMA, 8)
+    def __init__(self, spark: SparkSession, root: str, employees: DataFrame):
         self.employees = employees.select("emp_no")
-        self._started = False
-
-    def _seed(self) -> None:
-        """Every employee starts as a member with no department and no salary."""
-        if self._started:
-            return
-        self._started = True
-        if self.members.read().limit(1).count():
-            return
-        seed = self.employees.select("emp_no", F.lit(None).cast("string").alias("dept_no"),
-                                     F.lit(None).cast("int").alias("salary"))
-        self.members.replace_keys(seed, self.employees)
-        counts = seed.groupBy("dept_no", "salary").agg(F.count(F.lit(1)).alias("rows"))
-        self.counts.replace_keys(counts, counts)
-        self.stats.replace_keys(stats_from_value_counts(counts), counts)
+        self.store = RunStore(spark, root, [
+            SALARY, DEPARTMENT,
+            StoredTable("value_counts", VALUE_COUNT_SCHEMA, lambda rows: rows.groupBy("dept_no", "salary")
+                        .agg(F.sum("rows").alias("rows")).where(F.col("rows") != 0)),
+            StoredTable("salary_by_department", STATS_SCHEMA, lambda rows: newest("dept_no")(rows).where(F.col("n").isNotNull()))])
+
+    def _pairs(self, changed: DataFrame, count: int, run: str | None = None) -> DataFrame:
+        """(dept_no, salary) of each changed employee, counting ``count``."""
+        keys = changed.distinct()
+        pay, department = (h.current(self.store.state(h.name, run, keys)) for h in (SALARY, DEPARTMENT))
+        return (changed.join(department.select("emp_no", "dept_no"), "emp_no", "left")
+                       .join(pay.select("emp_no", "salary"), "emp_no", "left")
+                       .select("dept_no", "salary", F.lit(count).cast("long").alias("rows")))
 
     def merge(self, pay: DataFrame, assignments: DataFrame) -> None:
-        self._seed()
-        changed = (pay.select("emp_no").unionByName(assignments.select("emp_no")).distinct()
-                   .join(self.employees, "emp_no", "left_semi").checkpoint(eager=True))
-        self.salary.merge(pay)
-        self.department.merge(assignments)
-        old = self.members.read().join(changed, "emp_no", "left_semi").checkpoint(eager=True)
-        new = (changed.join(self.department.snapshot().select("emp_no", "dept_no"), "emp_no", "left")
-                      .join(self.salary.snapshot().select("emp_no", "salary"), "emp_no", "left")
-                      .checkpoint(eager=True))
-        delta = (new.select("dept_no", "salary", F.lit(1).alias("d"))
-                 .unionByName(old.select("dept_no", "salary", F.lit(-1).alias("d")))
-                 .groupBy("dept_no", "salary").agg(F.sum("d").alias("d"))
-                 .where(F.col("d") != 0))
-        touched = delta.select("dept_no", "salary").checkpoint(eager=True)
-        stored = self.counts.read()
-        before = stored.join(touched, [stored["dept_no"].eqNullSafe(touched["dept_no"]),
-                                       stored["salary"].eqNullSafe(touched["salary"])], "left_semi")
-        merged = (before.select("dept_no", "salary", F.col("rows").alias("d")).unionByName(delta)
-                  .groupBy("dept_no", "salary").agg(F.sum("d").alias("rows"))
-                  .where(F.col("rows") > 0).checkpoint(eager=True))
-        self.members.replace_keys(new, changed)
-        self.counts.replace_keys(merged, touched)
-        depts = touched.select("dept_no").distinct()
-        counts = self.counts.read()
-        mine = counts.join(depts, counts["dept_no"].eqNullSafe(depts["dept_no"]), "left_semi")
-        self.stats.replace_keys(stats_from_value_counts(mine), depts)
+        store = self.store
+        shared_dir(store.spark)
+        run = store.begin()
+        changed = self.employees.join(pay.select("emp_no").unionByName(assignments.select("emp_no")), "emp_no", "left_semi").checkpoint()
+        old = self._pairs(changed, -1)
+        if store.is_empty():  # every employee starts with no department and no salary
+            old = old.unionByName(self.employees.select(
+                F.lit(None).cast("string").alias("dept_no"), F.lit(None).cast("int").alias("salary"), F.lit(1).cast("long").alias("rows")))
+        old = old.checkpoint()
+        store.write(SALARY.name, SALARY.partial(pay), run)
+        store.write(DEPARTMENT.name, DEPARTMENT.partial(assignments), run)
+        delta = (old.unionByName(self._pairs(changed, 1, run)).groupBy("dept_no", "salary")
+                 .agg(F.sum("rows").alias("rows")).where(F.col("rows") != 0).checkpoint())
+        store.write("value_counts", delta, run)
+        departments = delta.select("dept_no").distinct()
+        stats = stats_from_value_counts(store.state("value_counts", run, departments))
+        # A department that nobody is left in gets a row of NULLs, which hides its older ones.
+        values = [f for f in STATS_SCHEMA.fields if f.name != "dept_no"]
+        none = departments.select("dept_no", *[F.lit(None).cast(f.dataType).alias(f.name) for f in values])
+        store.write("salary_by_department", stats.unionByName(none).groupBy("dept_no").agg(
+            *[F.max(f.name).alias(f.name) for f in values]), run)
+        store.commit(run)
 
     def table(self) -> DataFrame:
-        return self.stats.read()
+        return self.store.state("salary_by_department")
 
 
 def department_stats_stream(spark: SparkSession, pay_landing: str, assignment_landing: str,

@@ -1,161 +1,163 @@
 """Snapshots kept current by merging batches instead of rebuilding.
 
-A snapshot is an aggregate over its history rows, and every aggregate used
-here is a max or a min of structs: merging a batch into the stored state
-is the same aggregate over (stored state + batch), and merging the same batch
-twice changes nothing.  That makes replays after a stop harmless and lets a
-Structured Streaming ``foreachBatch`` sink reuse the batch merge unchanged.
-
-``KeyedStore`` keeps rows in hash buckets of the key (a partition column),
-and a merge rewrites only the buckets holding keys of the batch, through
-dynamic partition overwrite.  The merged buckets are checkpointed first, so
-the write never reads the folder it replaces.
+A snapshot is an aggregate over its history rows, and every aggregate used here is a max or
+a min of structs.  So a batch is reduced by itself, its result is stored as a run, and the
+same aggregate over all runs gives the snapshot: a merge writes only the keys of its batch,
+and merging a batch twice changes nothing.
+
+``RunStore`` makes the runs of several tables visible together.  What a merge has written
+counts from its last write on, the commit; a merge that is stopped before leaves the store
+as it was, and can be repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.operators.snapshot import rows_at_group_max
-from staffline.session import shared_dir
+from staffline.operators.snapshot import current_manager, rows_at_group_max
 from staffline.sources.sinks import read_or_empty
+from staffline.sources.tables import DEPT_MANAGER
 
-BUCKET = "_bucket"
+RUN = "_run"
 
 
-class KeyedStore:
-    """Rows keyed by ``key``, stored below ``path`` in ``buckets`` hash buckets."""
+@dataclass(frozen=True)
+class StoredTable:
+    """A table stored in runs; ``merged`` reduces the rows of all runs (numbered by ``_run``) to its state."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType,
-                 buckets: int = 64):
-        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, list(key), schema, buckets
+    name: str
+    schema: T.StructType
+    merged: Callable[[DataFrame], DataFrame]
 
-    def _bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
-    def _full(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+class RunStore:
+    """Tables below ``root`` that change together, one merge at a time."""
 
-    def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, self._full()).drop(BUCKET)
+    def __init__(self, spark: SparkSession, root: str, tables: Sequence[StoredTable]):
+        self.spark, self.root, self.tables = spark, root.rstrip("/"), {t.name: t for t in tables}
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Make ``rows`` the stored rows of every key in ``keys`` (keys without rows are removed)."""
-        shared_dir(self.spark)
-        keys = keys.select(*self.key).distinct().withColumn(BUCKET, self._bucket_of())
-        touched = [r[0] for r in keys.select(BUCKET).distinct().collect()]  # at most `buckets` ints
-        if not touched:
-            return
-        full = self._full()
-        old = read_or_empty(self.spark, self.path, full).where(F.col(BUCKET).isin(touched))
-        cond = [old[k].eqNullSafe(keys[k]) for k in self.key]
-        kept = old.join(keys.drop(BUCKET), cond, "left_anti")
-        new = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket_of())
-        merged = kept.select(*full.fieldNames()).unionByName(new).checkpoint(eager=True)
-        (merged.repartition(self.buckets, BUCKET).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy(BUCKET).parquet(self.path))
+    def _commits(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/commits", T.StructType.fromDDL(f"{RUN} STRING, whole BOOLEAN"))
 
+    def begin(self) -> str:
+        """A name for a new run; it sorts after all committed ones."""
+        last = self._commits().agg(F.max(RUN)).first()[0]
+        return f"r{int(last[1:13]) + 1 if last else 1:012d}-{uuid.uuid4().hex}"
 
-# -- the three history snapshots as mergeable states ----------------------------
+    def write(self, name: str, rows: DataFrame, run: str) -> None:
+        (rows.select(*self.tables[name].schema.fieldNames()).withColumn(RUN, F.lit(run))
+             .write.mode("append").partitionBy(RUN).parquet(f"{self.root}/{name}"))
 
-SALARY_STATE = T.StructType([
-    T.StructField("emp_no", T.LongType()),
-    T.StructField("best", T.StructType([T.StructField("from_date", T.DateType()),
-                                        T.StructField("to_date", T.DateType()),
-                                        T.StructField("salary", T.IntegerType())])),
-    T.StructField("max_to", T.DateType()),
-])
-
-DEPARTMENT_STATE = T.StructType([
-    T.StructField("emp_no", T.LongType()),
-    T.StructField("best", T.StructType([T.StructField("neg_to", T.IntegerType()),
-                                        T.StructField("neg_from_null", T.BooleanType()),
-                                        T.StructField("neg_from", T.IntegerType()),
-                                        T.StructField("dept_no", T.StringType()),
-                                        T.StructField("from_date", T.DateType()),
-                                        T.StructField("to_date", T.DateType())])),
-])
-
-
-class SalarySnapshot:
-    """Current salary per employee: the row holding both the latest start and end."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.store = KeyedStore(spark, path, ["emp_no"], SALARY_STATE, buckets)
-
-    @staticmethod
-    def partial(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("emp_no").agg(
-            F.max(F.struct("from_date", "to_date", "salary")).alias("best"),
-            F.max("to_date").alias("max_to"))
+    def commit(self, run: str, whole: bool = False) -> None:
+        """Make the run visible; a ``whole`` one stands for all runs before it."""
+        (self.spark.range(1).select(F.lit(run).alias(RUN), F.lit(whole).alias("whole"))
+             .coalesce(1).write.mode("append").parquet(f"{self.root}/commits"))
 
-    def merge(self, batch: DataFrame) -> None:
-        part = self.partial(batch.select("emp_no", "salary", "from_date", "to_date"))
-        keys = part.select("emp_no")
-        old = self.store.read().join(keys, "emp_no", "left_semi")
-        merged = old.unionByName(part).groupBy("emp_no").agg(
-            F.max("best").alias("best"), F.max("max_to").alias("max_to"))
-        self.store.replace_keys(merged, keys)
+    def is_empty(self) -> bool:
+        return self._commits().isEmpty()
 
-    def snapshot(self) -> DataFrame:
-        s = self.store.read()
-        return s.where(F.col("best.to_date") == F.col("max_to")).select(
-            "emp_no", F.col("best.salary").alias("salary"),
-            F.col("best.from_date").alias("from_date"), F.col("best.to_date").alias("to_date"))
+    def state(self, name: str, run: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table after all committed runs, and after the open ``run`` if given.
 
+        With ``keys``, only for the values of its columns; NULL matches NULL.
+        """
+        table, commits = self.tables[name], self._commits()
+        first = commits.filter("whole").agg(F.max(RUN)).first()[0] or ""
+        runs = commits.select(RUN)
+        if run is not None:
+            runs = runs.unionByName(self.spark.range(1).select(F.lit(run).alias(RUN)))
+        rows = read_or_empty(self.spark, f"{self.root}/{name}", T.StructType([*table.schema.fields, T.StructField(RUN, T.StringType())]))
+        rows = rows.filter(F.col(RUN) >= first).join(runs, RUN, "left_semi")
+        if keys is not None:
+            wanted = keys.toDF(*[f"_key_{c}" for c in keys.columns])
+            rows = rows.join(wanted, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys.columns], "left_semi")
+        return table.merged(rows).select(*table.schema.fieldNames())
 
-class DepartmentSnapshot:
-    """Current department per employee: latest end, then latest start, then smallest dept_no."""
+    def compact(self) -> None:
+        """Store every table's state as one run, which later reads begin with."""
+        run = self.begin()
+        for name in self.tables:
+            self.write(name, self.state(name), run)
+        self.commit(run, whole=True)
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.store = KeyedStore(spark, path, ["emp_no"], DEPARTMENT_STATE, buckets)
 
-    @staticmethod
-    def partial(rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("to_date").isNotNull())
-        key = F.struct((-F.unix_date("to_date")).alias("neg_to"),
-                       F.col("from_date").isNull().alias("neg_from_null"),
-                       (-F.unix_date("from_date")).alias("neg_from"),
-                       "dept_no", "from_date", "to_date")
-        return rows.groupBy("emp_no").agg(F.min(key).alias("best"))
+def newest(key: str) -> Callable[[DataFrame], DataFrame]:
+    """Keep each key's rows of the last run that has any."""
+    def merged(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(F.col(key).alias("_key")).agg(F.max(RUN).alias("_last"))
+        return rows.join(last, F.col(key).eqNullSafe(F.col("_key")) & (F.col(RUN) == F.col("_last")), "left_semi")
 
-    def merge(self, batch: DataFrame) -> None:
-        part = self.partial(batch.select("emp_no", "dept_no", "from_date", "to_date"))
-        keys = part.select("emp_no")
-        old = self.store.read().join(keys, "emp_no", "left_semi")
-        merged = old.unionByName(part).groupBy("emp_no").agg(F.min("best").alias("best"))
-        self.store.replace_keys(merged, keys)
+    return merged
 
-    def snapshot(self) -> DataFrame:
-        return self.store.read().select(
-            "emp_no", F.col("best.dept_no").alias("dept_no"),
-            F.col("best.from_date").alias("from_date"), F.col("best.to_date").alias("to_date"))
 
+# -- the three history snapshots as mergeable states ----------------------------
+
+@dataclass(frozen=True)
+class History(StoredTable):
+    """A history table's snapshot: ``partial`` reduces a batch of rows to a state, ``current`` reads the snapshot from it."""
+
+    partial: Callable[[DataFrame], DataFrame]
+    current: Callable[[DataFrame], DataFrame]
 
-MANAGER_ROWS = T.StructType([
-    T.StructField("emp_no", T.LongType()), T.StructField("dept_no", T.StringType()),
-    T.StructField("from_date", T.DateType()), T.StructField("to_date", T.DateType())])
 
+def _salary_partial(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("emp_no").agg(
+        F.max(F.struct("from_date", "to_date", "salary")).alias("best"), F.max("to_date").alias("max_to"))
 
-class ManagerSnapshot:
-    """Current manager rows per department (every row on the latest end date)."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        self.store = KeyedStore(spark, path, ["dept_no"], MANAGER_ROWS, buckets)
+def _department_partial(rows: DataFrame) -> DataFrame:
+    key = F.struct((-F.unix_date("to_date")).alias("neg_to"),
+                   F.col("from_date").isNull().alias("neg_from_null"),
+                   (-F.unix_date("from_date")).alias("neg_from"),
+                   "dept_no", "from_date", "to_date")
+    return rows.where(F.col("to_date").isNotNull()).groupBy("emp_no").agg(F.min(key).alias("best"))
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge and return the departments whose rows were recomputed."""
-        rows = batch.select("emp_no", "dept_no", "from_date", "to_date")
-        keys = rows.select("dept_no").distinct()
-        old = self.store.read().join(keys, "dept_no", "left_semi")
-        merged = rows_at_group_max(old.unionByName(rows), ["dept_no"], "to_date")
-        self.store.replace_keys(merged, keys)
-        return keys
+
+# The row holding both the latest start and the latest end.
+SALARY = History(
+    "current_salary",
+    T.StructType().add("emp_no", "long").add("max_to", "date").add(
+        "best", T.StructType().add("from_date", "date").add("to_date", "date").add("salary", "integer")),
+    merged=lambda rows: rows.groupBy("emp_no").agg(F.max("best").alias("best"), F.max("max_to").alias("max_to")),
+    partial=_salary_partial,
+    current=lambda state: state.where(F.col("best.to_date") == F.col("max_to")).select(
+        "emp_no", "best.salary", "best.from_date", "best.to_date"))
+
+# The latest end, then the latest start, then the smallest dept_no.
+DEPARTMENT = History(
+    "current_department",
+    T.StructType().add("emp_no", "long").add(
+        "best", T.StructType().add("neg_to", "integer").add("neg_from_null", "boolean").add("neg_from", "integer")
+        .add("dept_no", "string").add("from_date", "date").add("to_date", "date")),
+    merged=lambda rows: rows.groupBy("emp_no").agg(F.min("best").alias("best")),
+    partial=_department_partial,
+    current=lambda state: state.select("emp_no", "best.dept_no", "best.from_date", "best.to_date"))
+
+# Every row on its department's latest end.
+MANAGER = History(
+    "current_manager",
+    DEPT_MANAGER,
+    merged=lambda rows: rows_at_group_max(rows.drop(RUN), ["dept_no"], "to_date"),
+    partial=current_manager,
+    current=lambda state: state)
+
+
+class Snapshot:
+    """The snapshot of one history, kept current below ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, history: History):
+        self.store, self.history = RunStore(spark, path, [history]), history
+
+    def merge(self, batch: DataFrame) -> None:
+        run = self.store.begin()
+        self.store.write(self.history.name, self.history.partial(batch), run)
+        self.store.commit(run)
 
     def snapshot(self) -> DataFrame:
-        return self.store.read()
+        return self.history.current(self.store.state(self.history.name))

@@ -1,21 +1,21 @@
 """The wide employee table kept current by batch merges.
 
 A batch may carry new employees and new rows of the three histories.  Each
-component snapshot merges its rows; then only the employees touched by the
+component snapshot takes in its rows; then only the employees touched by the
 batch - their own rows, or a change of manager in a department - have their
-wide row rebuilt and written back into the touched buckets.
+wide row rebuilt.  All of it becomes visible with one commit.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.plans.workforce import WIDE_COLUMNS, wide_from_snapshots
+from staffline.session import shared_dir
 from staffline.sources.tables import EMPLOYEES
 from staffline.streaming.stores import (
-    DepartmentSnapshot, KeyedStore, ManagerSnapshot, SalarySnapshot)
+    DEPARTMENT, MANAGER, SALARY, History, RunStore, StoredTable, newest)
 
 
 def _wide_schema() -> T.StructType:
@@ -38,37 +38,34 @@ WIDE_SCHEMA = _wide_schema()
 class EmployeeTableStore:
     """All snapshots behind the wide table, plus the wide table itself, under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, departments: DataFrame, buckets: int = 64):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, departments: DataFrame):
         self.departments = departments
-        self.salary = SalarySnapshot(spark, f"{root}/current_salary", buckets)
-        self.department = DepartmentSnapshot(spark, f"{root}/current_department", buckets)
-        self.managers = ManagerSnapshot(spark, f"{root}/current_manager")
-        self.people = KeyedStore(spark, f"{root}/employees", ["emp_no"], EMPLOYEES, buckets)
-        self.wide = KeyedStore(spark, f"{root}/all_employees", ["emp_no"], WIDE_SCHEMA, buckets)
+        self.store = RunStore(spark, root, [
+            SALARY, DEPARTMENT, MANAGER, StoredTable("employees", EMPLOYEES, newest("emp_no")),
+            StoredTable("all_employees", WIDE_SCHEMA, newest("emp_no"))])
 
     def merge(self, employees: DataFrame, dept_emp: DataFrame, dept_manager: DataFrame,
               salaries: DataFrame) -> None:
-        touched_depts = dept_manager.select("dept_no").distinct()
-        # Managers of the touched departments before the merge (a small, checkpointed set).
-        before = self.managers.snapshot().join(touched_depts, "dept_no", "left_semi") \
-                     .select("emp_no").checkpoint(eager=True)
-        self.people.replace_keys(employees, employees.select("emp_no"))
-        self.department.merge(dept_emp)
-        self.salary.merge(salaries)
-        self.managers.merge(dept_manager)
-        after = self.managers.snapshot().join(touched_depts, "dept_no", "left_semi").select("emp_no")
+        store = self.store
+        shared_dir(store.spark)
+        run = store.begin()
+        store.write("employees", employees, run)
+        for history, rows in ((DEPARTMENT, dept_emp), (SALARY, salaries), (MANAGER, dept_manager)):
+            store.write(history.name, history.partial(rows), run)
+        # Managers that came or went: a row or so for each department.
+        before, after = store.state(MANAGER.name), store.state(MANAGER.name, run)
+        managers = before.exceptAll(after).unionByName(after.exceptAll(before))
         affected = (employees.select("emp_no").unionByName(dept_emp.select("emp_no"))
-                    .unionByName(salaries.select("emp_no")).unionByName(before)
-                    .unionByName(after).distinct().checkpoint(eager=True))
+                    .unionByName(salaries.select("emp_no")).unionByName(managers.select("emp_no"))
+                    .distinct().checkpoint())
 
-        def only(df: DataFrame) -> DataFrame:
-            return df.join(affected, "emp_no", "left_semi")
+        def current(history: History) -> DataFrame:
+            return history.current(store.state(history.name, run, affected))
 
-        rows = wide_from_snapshots(only(self.people.read()), only(self.department.snapshot()),
-                                   only(self.salary.snapshot()), only(self.managers.snapshot()),
-                                   self.departments)
-        self.wide.replace_keys(rows, affected)
+        rows = wide_from_snapshots(store.state("employees", run, affected), current(DEPARTMENT), current(SALARY),
+                                   after.join(affected, "emp_no", "left_semi"), self.departments)
+        store.write("all_employees", rows, run)
+        store.commit(run)
 
     def table(self) -> DataFrame:
-        return self.wide.read().select(*WIDE_COLUMNS)
+        return self.store.state("all_employees").select(*WIDE_COLUMNS)
