@@ -14,7 +14,7 @@ from staffline.llm.bpe import encoder, encode_texts
 from staffline.llm.packing import Packer, pack_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PARTS = ["a", "'s", "'ll", "'re", "'d", " ", "  ", "\n", "\t", "1", "²", "é", "ß", ".", "'", "日本", "👍🏽", "\x1c", "s", "　", "\r\n", "\x85"]
+PARTS = ["a", "'s", "'ll", "'re", "'d", " ", "  ", "\n", "\t", "1", "²", "é", "ß", ".", "'", "日本", "👍🏽", "\x1c", "s", "　", "\r\n", "\x85", "\U000113A7"]
 
 
 @pytest.fixture(scope="module")
