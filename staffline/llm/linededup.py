@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEAN_LINES = 2
+# So many of the most frequent passages are looked up without a shuffle; any other has at most this fraction of all rows.
+COMMON = 1000
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,6 +50,18 @@ def _chunks(df: DataFrame, least_lines: int, least_chars: int) -> DataFrame:
     return df.select("id", F.explode(joined).alias("chunk")).withColumn("hash", F.xxhash64("chunk"))
 
 
+def _first_holders(chunks: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each chunk's ``id`` and ``hash`` with the ``first`` document that holds it, null unless it repeats.
+
+    The rows of a very common chunk are spread over all tasks of the second join by their ids.
+    """
+    common = repeated.orderBy(F.desc("n"), "hash").limit(COMMON).select("hash", F.col("first").alias("_common"))
+    marked = chunks.join(F.broadcast(common), "hash", "left")
+    dealt = marked.withColumn("_at", F.when(F.col("_common").isNull(), F.col("hash")).otherwise(F.xxhash64("id", "hash")))
+    found = dealt.join(repeated.select(F.col("hash").alias("_at"), "first"), "_at", "left")
+    return found.select("id", "hash", F.coalesce("_common", "first").alias("first"))
+
+
 def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            least_lines: int = 2, least_chars: int = 250) -> DataFrame:
     """Remove passages that occur in a document of smaller id, or earlier in the same one.
@@ -63,8 +77,8 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str
     # Grouping by the chunk itself compares bytes; a hash that two different chunks share removes neither.
     repeated = (chunks.groupBy("hash", "chunk").agg(F.min("id").alias("first"), F.count("*").alias("n"))
                 .groupBy("hash").agg(F.count("*").alias("chunks"), F.min("first").alias("first"), F.sum("n").alias("n"))
-                .filter("chunks = 1 and n > 1").select("hash", "first"))
-    gone = (chunks.select("id", "hash").join(repeated, "hash").filter("id <> first")
+                .filter("chunks = 1 and n > 1").select("hash", "first", "n"))
+    gone = (_first_holders(chunks.select("id", "hash"), repeated).filter("id <> first")
             .groupBy("id").agg(F.collect_set("hash").alias("_gone")).withColumnRenamed("id", "_id"))
 
     def kept(chunks: Column) -> Column:
