@@ -57,9 +57,9 @@ VALUE_SCALE = 10
 
 
 def _branches(value: str, template: str) -> str:
-    cases = " ".join(f"WHEN {d} THEN {template.format(number=f'format_number(round({value}, {d}) + 0, {d})')}"
+    cases = " ".join(f"WHEN {d} THEN {template.format(number=f'format_number(round({value}, {d}), {d})')}"
                      for d in range(VALUE_SCALE + 1))
-    zeros = f"concat(format_number(round({value}, {VALUE_SCALE}) + 0, {VALUE_SCALE}), repeat('0', places - {VALUE_SCALE}))"
+    zeros = f"concat(format_number(round({value}, {VALUE_SCALE}), {VALUE_SCALE}), repeat('0', places - {VALUE_SCALE}))"
     return f"CASE if(places < 0, 0, places) {cases} ELSE if(places IS NULL, NULL, {template.format(number=zeros)}) END"
 
 
@@ -68,7 +68,9 @@ def currency_sql_body() -> str:
 
 
 def percent_sql_body() -> str:
-    return _branches("(x * factor)", "concat({number}, '%')")
+    """A product keeps all of the value's decimals up to 17 digits before the point, and 7 decimals beyond."""
+    exact, wide = (_branches(f"({x} * factor)", "concat({number}, '%')") for x in ("try_cast(x AS DECIMAL(27,10))", "x"))
+    return f"coalesce({exact}, {wide})"
 
 
 def register_sql_functions(spark: SparkSession) -> None:

@@ -130,3 +130,26 @@ def salary_band_report(wide: DataFrame, width: int = 10_000) -> DataFrame:
         "dept_no", "band_start", "employees",
         (F.col("employees") / total).alias("share"),
         (F.sum("employees").over(upto) / total).alias("cumulative_share"))
+
+
+def caseless_salary_cohorts(wide: DataFrame) -> DataFrame:
+    """Salary statistics per department and gender ('F' and 'M'), ignoring case and trailing spaces."""
+    plain = lambda c: F.rtrim(F.lower(c))
+    rows = wide.select(plain("dept_no").alias("dept_no"), F.upper(plain("gender")).alias("gender"), "salary")
+    return describe(rows.where(F.col("gender").isin("F", "M")), "salary", ["dept_no", "gender"])
+
+
+def formatted_pay_and_growth(growth: DataFrame) -> DataFrame:
+    """Monthly pay and growth since the first salary as text, by the registered SQL functions.
+
+    ``places`` is the remainder of ``emp_no`` divided by 16, so that each row asks for its own
+    precision.  Quotients carry 21 decimals before they are rounded to the functions' ten.
+    """
+    exact = lambda c: f"CAST({c} AS DECIMAL(20,10))"
+    rows = growth.select(
+        "emp_no", F.expr("CAST(pmod(emp_no, 16) AS INT)").alias("places"),
+        F.expr(f"CAST({exact('current_salary')} / 12BD AS DECIMAL(30,10))").alias("monthly"),
+        F.expr(f"CAST(try_divide({exact('CAST(current_salary AS BIGINT) - first_salary')},"
+               " CAST(abs(CAST(first_salary AS BIGINT)) AS DECIMAL(10,0))) AS DECIMAL(30,10))").alias("growth"))
+    return rows.select("emp_no", "places", F.expr("num_to_currency(monthly, places)").alias("monthly_text"),
+                       F.expr("num_to_pct(growth, places, 100)").alias("growth_text"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from staffline.plans.workforce_sql import (
-    ALL_EMPLOYEES_SQL, CURRENT_SALARY_SQL, stats_sql)
+    ALL_EMPLOYEES_SQL, CURRENT_DEPARTMENT_SQL, CURRENT_SALARY_SQL, stats_sql)
 
 AS_OF = "DATE '2015-01-01'"
 
@@ -138,3 +138,18 @@ SELECT dept_no, band_start, employees,
        sum(employees) OVER (PARTITION BY dept_no ORDER BY band_start)
          / sum(employees) OVER (PARTITION BY dept_no) AS cumulative_share
 FROM b""")
+
+CASELESS_SALARY_COHORTS_SQL = _wide(f"""
+SELECT * FROM {stats_sql("SELECT rtrim(lower(dept_no), ' ') AS dept_no, upper(rtrim(gender, ' ')) AS gender, salary "
+                         "FROM all_employees WHERE upper(rtrim(gender, ' ')) IN ('F', 'M')", "salary", ["dept_no", "gender"])}""")
+
+PROMOTION_INTERVALS_SQL = f"""
+WITH pay AS (SELECT emp_no, from_date, max(salary) AS salary FROM salaries WHERE salary IS NOT NULL GROUP BY ALL),
+steps AS (SELECT *, lag(salary) OVER (PARTITION BY emp_no ORDER BY from_date) AS before FROM pay),
+pairs AS (SELECT emp_no, from_date AS increase_date,
+                 lead(from_date) OVER (PARTITION BY emp_no ORDER BY from_date) AS next_increase_date
+          FROM steps WHERE salary > before),
+days AS (SELECT p.*, next_increase_date - increase_date AS days, d.dept_no
+         FROM pairs p LEFT JOIN ({CURRENT_DEPARTMENT_SQL}) d ON d.emp_no = p.emp_no WHERE next_increase_date IS NOT NULL)
+SELECT days.*, s.n, s.mean, s.median, s.stddev
+FROM days JOIN {stats_sql("SELECT dept_no, days FROM days", "days", ["dept_no"])} s ON s.dept_no IS NOT DISTINCT FROM days.dept_no"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffline.operators.stats import describe
+
 
 def department_headcount_history(dept_emp: DataFrame, until: str) -> DataFrame:
     """Head count per department at every month end up to ``until``, with joiners and leavers.
@@ -41,3 +43,35 @@ def department_headcount_history(dept_emp: DataFrame, until: str) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     out = full.withColumn("headcount", F.sum(F.col("joiners") - F.col("leavers")).over(running))
     return out.select("dept_no", "month_end", "headcount", "joiners", "leavers")
+
+
+def salary_increase_intervals(salaries: DataFrame) -> DataFrame:
+    """Per employee, the days from each salary increase to the next one.
+
+    The pay at a start date is the greatest salary that starts there.  An increase is a start
+    date whose pay exceeds that of the start date before it.  Window partitions hold one row per
+    start date of an employee, so the calendar bounds them.
+    """
+    pay = (salaries.where(F.col("salary").isNotNull()).groupBy("emp_no", "from_date")
+           .agg(F.max("salary").alias("salary")))
+    order = Window.partitionBy("emp_no").orderBy("from_date")
+    increases = pay.withColumn("_before", F.lag("salary").over(order)).where(F.col("salary") > F.col("_before"))
+    return (increases.select("emp_no", F.col("from_date").alias("increase_date"),
+                             F.lead("from_date").over(order).alias("next_increase_date"))
+            .where(F.col("next_increase_date").isNotNull())
+            .withColumn("days", F.date_diff("next_increase_date", "increase_date")))
+
+
+def with_department_statistics(intervals: DataFrame) -> DataFrame:
+    """``intervals`` (``dept_no``, ``days``) with the statistics of ``days`` over each ``dept_no``, NULL being one."""
+    stats = describe(intervals, "days", ["dept_no"]).select(
+        F.col("dept_no").alias("_dept"), *[F.col(c).alias(f"dept_{c}") for c in ("n", "mean", "median", "stddev")])
+    return intervals.join(stats, F.col("dept_no").eqNullSafe(F.col("_dept")), "left").drop("_dept")
+
+
+def statement_catalog(statements: DataFrame) -> DataFrame:
+    """One row per exact statement text: how often, where and when it occurs."""
+    return statements.groupBy("sql_statement").agg(
+        F.count(F.lit(1)).alias("uses"), F.min("key_primary").alias("first_key"),
+        F.count_distinct("chapter").alias("chapters"), F.count_distinct("sql_source").alias("sources"),
+        F.min("input_src_dttm").alias("first_dttm"), F.max("input_src_dttm").alias("last_dttm"))

@@ -7,6 +7,8 @@ Jobs that store tables write them below ``spark.checkpoint.dir`` (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,8 +145,8 @@ def summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def manager_vs_department(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return wf.manager_vs_department(_wide(spark, folder), snapshot.current_manager(t.dept_manager),
-                                    t.departments)
+    wide = _wide(spark, folder, "emp_no", "first_name", "last_name", "dept_no", "salary", "mgr_dept")
+    return wf.manager_vs_department(wide, snapshot.current_manager(t.dept_manager), t.departments)
 
 
 def manager_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,23 +172,41 @@ def salary_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_growth_by_department(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return cmp.salary_growth_by_department(cmp.salary_growth(t.salaries), _wide(spark, folder))
+    return cmp.salary_growth_by_department(cmp.salary_growth(t.salaries), _wide(spark, folder, "emp_no", "dept_no"))
 
 
 def department_vs_company(spark: SparkSession, folder: str) -> DataFrame:
-    return cmp.department_vs_company(_wide(spark, folder))
+    return cmp.department_vs_company(_wide(spark, folder, "dept_no", "salary"))
 
 
 def gender_gap_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    return cmp.gender_gap_by_department(_wide(spark, folder))
+    return cmp.gender_gap_by_department(_wide(spark, folder, "dept_no", "gender", "salary"))
+
+
+def caseless_salary_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.caseless_salary_cohorts(_wide(spark, folder, "dept_no", "gender", "salary"))
+
+
+def formatted_pay_and_growth(spark: SparkSession, folder: str) -> DataFrame:
+    register_sql_functions(spark)
+    return cmp.formatted_pay_and_growth(cmp.salary_growth(read_table(spark, folder, "salaries")))
+
+
+def promotion_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between salary increases, with the statistics of the employee's current department."""
+    t = _tables(spark, folder)
+    shared_dir(spark)
+    departments = snapshot.current_department(t.dept_emp).select("emp_no", "dept_no")
+    intervals = history.salary_increase_intervals(t.salaries).join(departments, "emp_no", "left")
+    return history.with_department_statistics(intervals.checkpoint(eager=True))
 
 
 def employee_vs_department(spark: SparkSession, folder: str) -> DataFrame:
-    return cmp.employee_vs_department(_wide(spark, folder))
+    return cmp.employee_vs_department(_wide(spark, folder, "emp_no", "dept_no", "salary"))
 
 
 def top_earner_vs_department(spark: SparkSession, folder: str) -> DataFrame:
-    return cmp.top_earner_vs_department(_wide(spark, folder))
+    return cmp.top_earner_vs_department(_wide(spark, folder, "emp_no", "dept_no", "salary", "mgr_dept"))
 
 
 def top_paid_per_department(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,6 +353,12 @@ def load_statements(spark: SparkSession, folder: str) -> DataFrame:
     return _load_statements(spark, folder).accepted
 
 
+def statement_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the catalogue of loaded statement texts, sorted for lookups by text."""
+    catalog = history.statement_catalog(load_statements(spark, folder))
+    return _store(spark, folder, "statement_catalog", catalog.orderBy("sql_statement"))
+
+
 def load_statement_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Run the statement load and return the rejected lines with their first failing reason."""
     return _load_statements(spark, folder).rejects
@@ -407,6 +433,29 @@ def keyed_employee_layout(spark: SparkSession, folder: str, buckets: int | None
                         n, path, lookup=["dept_no", "last_name", "first_name"])
 
 
+def keyed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the age table and the three snapshots bucketed on emp_no; return all their rows.
+
+    All four have the same number of buckets, so they join on emp_no without a shuffle.  The
+    repeated emp_no values of each are written beside them.
+    """
+    t = _tables(spark, folder)
+    snapshots = {"age_at_hire": wf.age_at_hire(t.employees), "current_department": snapshot.current_department(t.dept_emp),
+                 "current_manager": snapshot.current_manager(t.dept_manager), "current_salary": snapshot.current_salary(t.salaries)}
+    buckets, stored = int(spark.conf.get("spark.sql.shuffle.partitions")), {}
+    for name, df in snapshots.items():
+        path = dataset_dir(spark, folder, f"{name}_keyed")
+        lookup = [c for c in ("dept_no",) if c in df.columns]
+        stored[name] = keyed_layout(df, f"{name}_keyed_" + path.rstrip("/").split("/")[-2], ["emp_no"], ["emp_no"],
+                                    buckets, path, lookup=lookup)
+    _store(spark, folder, "keyed_snapshot_violations", audits.snapshot_key_violations(stored))
+    shared = {"emp_no": "bigint", "dept_no": "string", "salary": "int", "from_date": "date", "to_date": "date", "age_days": "int"}
+    parts = [df.select(F.lit(name).alias("table_name"), *[
+        (F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in shared.items()])
+        for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # -- building blocks run on their own ----------------------------------------
 
 def statement_fields(spark: SparkSession, folder: str) -> DataFrame:

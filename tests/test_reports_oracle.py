@@ -25,6 +25,8 @@ CASES = {
     "formatted_current_salaries": csql.FORMATTED_CURRENT_SALARIES_SQL,
     "sql_formatted_department_pay": csql.SQL_FORMATTED_DEPARTMENT_PAY_SQL,
     "salary_band_report": csql.SALARY_BAND_REPORT_SQL,
+    "caseless_salary_cohorts": csql.CASELESS_SALARY_COHORTS_SQL,
+    "promotion_intervals": csql.PROMOTION_INTERVALS_SQL,
     "key_violations": asql.KEY_VIOLATIONS_SQL,
     "snapshot_key_violations": asql.SNAPSHOT_KEY_VIOLATIONS_SQL,
     "departments_without_manager": asql.DEPARTMENTS_WITHOUT_MANAGER_SQL,
