@@ -7,7 +7,7 @@ longer than a window shares one with its source; notices shorter than a window a
 by each of their shingles.  The share of a notice's shingles that stands near the place of a
 hit then decides, and of notices that differ in a version alone the better match counts.
 
-All of it is one DataFrame expression for each row, without a shuffle.
+The search is one DataFrame expression for each row; only the notices found are shuffled.
 """
 
 from __future__ import annotations
