@@ -111,11 +111,15 @@ def _features(batch: pd.DataFrame, metadata: list[str]) -> tuple[np.ndarray, np.
 
 def learn(df: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("lang", "source", "n_chars"), id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "quality", sample_rows: int = 12_000) -> QualityModel:
-    """Fit on ``sample_rows`` documents at most, those with the smallest hash of their id, labelled or not."""
+    """Fit on at most ``sample_rows`` labelled documents and as many unlabelled ones, those with the smallest hash of their id.
+
+    The two are drawn apart, so labels count in full however many documents have none.
+    """
     marks = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y"))
              .filter("id is not null and y in (0, 1)").groupBy("id").agg(F.min("y").alias("y")))
-    chosen = (df.select(F.col(id_col).alias("id")).filter("id is not null").join(marks, "id", "left")
-              .orderBy(F.xxhash64("id"), "id").limit(sample_rows))
+    ids = df.select(F.col(id_col).alias("id")).filter("id is not null")
+    drawn = lambda rows: rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).distinct()
+    chosen = drawn(ids.join(marks, "id")).unionByName(drawn(ids.join(marks, "id", "left_anti")), allowMissingColumns=True)
     columns = [F.col(c).alias(f"m{i}") for i, c in enumerate(metadata)]
     names = [f"m{i}" for i in range(len(metadata))]
     sample = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *columns).join(F.broadcast(chosen), "id")
@@ -126,7 +130,7 @@ def learn(df: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("lang",
             yield pd.DataFrame({"t": list(text), "m": list(other), "y": batch["y"].fillna(-1).astype(int),
                                 "fold": [xxhash.xxh3_64_intdigest(str(i)) % 4 for i in batch["id"]]})
 
-    rows = sample.mapInPandas(run, "t array<double>, m array<double>, y int, fold int").limit(2 * sample_rows).toPandas()
+    rows = sample.mapInPandas(run, "t array<double>, m array<double>, y int, fold int").limit(4 * sample_rows).toPandas()
     stack = lambda c, n: np.stack(rows[c].to_numpy()) if len(rows) else np.zeros((0, n))
     return co_train(stack("t", TEXT_FEATURES), stack("m", HASHED + 2), rows["y"].to_numpy(float), rows["fold"].to_numpy())
 
