@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import without_near_copies
 from staffline.llm.components import components
 from staffline.llm.linededup import drop_repeated_passages
 from staffline.llm.neardup import near_duplicates, shingle_set
@@ -49,6 +50,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_its_ids(spark):
+    text = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abcde"}
+    rows = [(None, text["a"]), (None, text["b"]), (None, text["b"]), (5, text["c"]), (5, text["c"]), (5, text["c"] + " more"),
+            (5, text["d"]), (7, text["e"]), (6, text["e"] + " more"), (None, text["e"]), (8, None), (9, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = [(r["doc_id"], (r["text"] or "-")[0]) for r in without_near_copies(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(None, "a"), (None, "b"), (5, "c"), (5, "d"), (6, "e"), (8, "-"), (9, "-")], key=str)
+
+
 def test_repeated_passages_stay_in_the_first_document(spark):
     passage = "\n".join(f"shared line {i} " + " of some words" * 20 for i in range(12))
     rows = [(1, f"own start\n{passage}\nown end"), (2, f"another\nstart\n{passage}"), (3, None), (4, ""), (5, "own start\nnew"), (6, "\n\n\n")]
