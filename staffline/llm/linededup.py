@@ -1,11 +1,10 @@
 """Removing multi-line passages that repeat anywhere in a corpus.
 
-A text is cut into chunks of lines where a rolling hash over the last two lines' hashes is
-divisible by ``MEAN_LINES``, and on both sides of a line that is long enough to be a passage
-by itself.  The boundaries depend on the lines around them alone, so a
-passage gets the same chunks wherever it stands and whatever was put in before it.  Chunks
-are then grouped by their bytes over the whole corpus, and each repeated one stays only in
-the document with the smallest id.
+A rolling hash over each run of ``least_lines`` lines stands for the passage that begins there,
+and a line that is long enough to be a passage by itself has one of its own.  These hashes are
+grouped over the whole corpus, and every passage stays only where it stands first: in the document
+with the smallest id.  All lines of a longer passage are covered by the runs inside it, so it
+goes completely, wherever it stands and whatever surrounds it.
 
 Everything here is a DataFrame expression; a text never leaves the JVM.
 """
@@ -17,7 +16,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MEAN_LINES = 2
 # So many of the most frequent passages are looked up without a shuffle; any other has at most this fraction of all rows.
 COMMON = 1000
 
@@ -27,77 +25,79 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def line_chunks(text: Column, long_line: int, mean_lines: int = MEAN_LINES) -> Column:
-    """The chunks of a text, each an array of lines; null for a null text."""
+def _passages(text: Column, least_lines: int, least_chars: int) -> Column:
+    """The passages of a text: two hashes, the first line ``at``, the number of ``lines``, and whether it stands there ``again``.
+
+    Two occurrences of a passage in one text do not overlap.
+    """
     def of(lines: Column) -> Column:
-        def ends(hashes: Column) -> Column:
-            rolled = lambda i: F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
-            return F.filter(F.sequence(F.lit(1), F.size(lines)),
-                            lambda i: (i == F.size(lines)) | (F.pmod(rolled(i), F.lit(mean_lines)) == 0)
-                            | (F.length(F.get(lines, i - 1)) >= long_line) | (F.length(F.get(lines, i)) >= long_line))
+        def passage(at: Column, n: int) -> Column:
+            return let(F.slice(lines, at + 1, n), lambda run: F.when(F.length(F.array_join(run, "")) > 0, F.struct(
+                F.xxhash64(run).alias("hash"), F.xxhash64(F.lit(1), run).alias("check"), at.alias("at"), F.lit(n).alias("lines"))))
 
-        cut = lambda at: F.transform(at, lambda end, k: let(
-            F.when(k == 0, 0).otherwise(F.get(at, k - 1)), lambda start: F.slice(lines, start + 1, end - start)))
-        return let(let(F.transform(lines, lambda x: F.xxhash64(x)), ends), cut)
+        places = F.sequence(F.lit(0), F.size(lines) - 1)
+        runs = F.transform(F.filter(places, lambda at: at <= F.size(lines) - least_lines), lambda at: passage(at, least_lines))
+        long = F.transform(F.filter(places, lambda at: F.length(F.get(lines, at)) >= least_chars), lambda at: passage(at, 1))
+        return F.sort_array(F.array_compact(F.concat(runs, long)))
 
-    return let(F.split(text, "\n", -1), of)
+    def marked(found: Column) -> Column:
+        def again(p: Column, i: Column) -> Column:
+            # Equal passages are neighbours, in the order of their places.
+            earlier = [F.get(found, i - k) for k in range(1, least_lines + 1)]
+            same = [(e["hash"] == p["hash"]) & (e["check"] == p["check"]) & (p["at"] - e["at"] >= p["lines"]) for e in earlier]
+            return F.coalesce(F.greatest(*same, F.lit(False)), F.lit(False))
 
+        return F.transform(found, lambda p, i: F.struct(*[p[c].alias(c) for c in ("hash", "check", "at", "lines")], again(p, i).alias("again")))
 
-def _chunks(df: DataFrame, least_lines: int, least_chars: int) -> DataFrame:
-    """One row per distinct chunk of a document that is large enough to count as a passage."""
-    large = lambda c: ((F.size(c) >= least_lines) | (F.length(F.array_join(c, "\n")) >= least_chars)) & (F.length(F.array_join(c, "")) > 0)
-    joined = F.array_distinct(F.transform(F.filter(line_chunks(F.col("text"), least_chars), large), lambda c: F.array_join(c, "\n")))
-    return df.select("id", F.explode(joined).alias("chunk")).withColumn("hash", F.xxhash64("chunk"))
+    return let(let(F.split(text, "\n", -1), of), marked)
 
 
-def _first_holders(chunks: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Each chunk's ``id`` and ``hash`` with the ``first`` document that holds it, null unless it repeats.
+def _first_holders(passages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``passages`` with the ``first`` document that holds each, null unless it repeats.
 
-    The rows of a very common chunk are spread over all tasks of the second join by their ids.
+    The rows of a very common passage are spread over all tasks of the second join by their ids.
     """
     common = repeated.orderBy(F.desc("n"), "hash").limit(COMMON).select("hash", F.col("first").alias("_common"))
-    marked = chunks.join(F.broadcast(common), "hash", "left")
+    marked = passages.join(F.broadcast(common), "hash", "left")
     dealt = marked.withColumn("_at", F.when(F.col("_common").isNull(), F.col("hash")).otherwise(F.xxhash64("id", "hash")))
     found = dealt.join(repeated.select(F.col("hash").alias("_at"), "first"), "_at", "left")
-    return found.select("id", "hash", F.coalesce("_common", "first").alias("first"))
+    return found.select(*passages.columns, F.coalesce("_common", "first").alias("first"))
 
 
 def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            least_lines: int = 2, least_chars: int = 250) -> DataFrame:
     """Remove passages that occur in a document of smaller id, or earlier in the same one.
 
-    A passage is a chunk of ``least_lines`` lines, or of ``least_chars`` characters if a single
-    line.  Returns all columns of ``df`` with the shortened text, and ``removed_chunks``.
-    Null texts stay null, a text without lasting chunks becomes empty, and ids must be
-    unique: rows with a null id are left as they are, and rows that share one are treated
-    as one document.
+    A passage is any run of ``least_lines`` lines or more, or a single line of ``least_chars``
+    characters.  Returns all columns of ``df`` with the shortened text, and ``removed_chunks``,
+    the number of places where lines were taken out.  Null texts stay null, a text without lasting
+    lines becomes empty, and ids must be unique: rows with a null id are left as they are, and
+    rows that share one keep what they have in common.
     """
-    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
-    chunks = _chunks(texts, least_lines, least_chars)
-    # Grouping by the chunk itself compares bytes; a hash that two different chunks share removes neither.
-    repeated = (chunks.groupBy("hash", "chunk").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-                .groupBy("hash").agg(F.count("*").alias("chunks"), F.min("first").alias("first"), F.sum("n").alias("n"))
-                .filter("chunks = 1 and n > 1").select("hash", "first", "n"))
-    gone = (_first_holders(chunks.select("id", "hash"), repeated).filter("id <> first")
-            .groupBy("id").agg(F.collect_set("hash").alias("_gone")).withColumnRenamed("id", "_id"))
-
-    def kept(chunks: Column) -> Column:
-        hashes = F.transform(chunks, lambda c: F.xxhash64(F.array_join(c, "\n")))
-        large = lambda c: (F.size(c) >= least_lines) | (F.length(F.array_join(c, "\n")) >= least_chars)
-        again = lambda c, i, h: large(c) & (F.length(F.array_join(c, "")) > 0) & (F.array_position(h, F.get(h, i)) <= i)
-        return let(hashes, lambda h: F.filter(chunks, lambda c, i: ~(
-            F.coalesce(F.array_contains("_gone", F.get(h, i)), F.lit(False)) | again(c, i, h))))
-
-    def result(chunks: Column) -> Column:
-        return let(kept(chunks), lambda k: F.struct(F.array_join(F.flatten(k), "\n").alias("text"),
-                                                    (F.size(chunks) - F.size(k)).alias("removed")))
-
-    joined = df.join(gone, df[id_col] == gone["_id"], "left")
-    done = joined.withColumn("_done", let(line_chunks(F.col(text_col), least_chars), result))
-    return done.select(*[F.col("_done.text").alias(c) if c == text_col else F.col(c) for c in df.columns],
+    # Rows that share an id are told apart by their text.
+    own = F.xxhash64(text_col)
+    texts = df.select(F.col(id_col).alias("id"), own.alias("own"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
+    passages = texts.select("id", "own", F.inline(_passages(F.col("text"), least_lines, least_chars)))
+    # A hash that two different passages share removes neither.
+    repeated = (passages.groupBy("hash", "check").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+                .groupBy("hash").agg(F.count("*").alias("passages"), F.min("first").alias("first"), F.sum("n").alias("n"))
+                .filter("passages = 1 and n > 1").select("hash", "first", "n"))
+    gone = (_first_holders(passages.drop("check"), repeated).filter("again or id <> first")
+            .groupBy(F.col("id").alias("_id"), F.col("own").alias("_own")).agg(F.collect_set(F.struct("at", "lines")).alias("_gone")))
+
+    def result(lines: Column) -> Column:
+        removed = F.array_distinct(F.flatten(F.transform("_gone", lambda p: F.sequence(p["at"], p["at"] + p["lines"] - 1))))
+        return let(removed, lambda r: F.struct(
+            F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), r), lambda i: F.get(lines, i)), "\n").alias("text"),
+            F.size(F.array_except(r, F.transform(r, lambda i: i + 1))).alias("removed")))
+
+    joined = df.join(gone, (df[id_col] == gone["_id"]) & (own == gone["_own"]), "left")
+    done = joined.withColumn("_done", F.when(F.col("_gone").isNotNull(), let(F.split(F.col(text_col), "\n", -1), result)))
+    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.col("_done.text"))
+    return done.select(*[text.alias(c) if c == text_col else F.col(c) for c in df.columns],
                        F.coalesce("_done.removed", F.lit(0)).alias("removed_chunks"))
 
 
 def deduplicated_documents(df: DataFrame) -> DataFrame:
-    """``doc_id``, the remaining ``text`` and the number of removed chunks of every document."""
+    """``doc_id``, the remaining ``text`` and the number of places where passages were removed, for every document."""
     return drop_repeated_passages(df).select("doc_id", "text", "removed_chunks")

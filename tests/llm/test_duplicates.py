@@ -65,11 +65,29 @@ def test_repeated_passages_stay_in_the_first_document(spark):
     df = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, hash int")
     found = {r["doc_id"]: r for r in drop_repeated_passages(df).collect()}
     assert [found[i]["text"] for i in (1, 3, 4, 5, 6)] == [dict(rows)[i] for i in (1, 3, 4, 5, 6)]
-    assert found[2]["removed_chunks"] > 0 and found[2]["text"].startswith("another")
-    assert found[2]["text"].count("shared line") <= 3  # the chunk that its beginning shares with other lines
+    assert found[2]["removed_chunks"] == 1 and found[2]["text"] == "another\nstart"
     assert drop_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_repeated_runs_of_short_lines_go_completely(spark):
+    pick = random.Random(3)
+    texts = [[f"own {i} {k}" for k in range(3)] for i in range(60)]
+    for t in texts:
+        for _ in range(2):
+            start, at = pick.randrange(30), pick.randrange(len(t) + 1)
+            t[at:at] = [f"common {k}" for k in range(start, start + pick.randrange(1, 6))]
+    texts += [["same"] * 5]
+    first, expected = {}, {}
+    for i, t in enumerate(texts):
+        pairs = [(a, b) for a, b in zip(t, t[1:])]
+        gone = {k for at, p in enumerate(pairs) if first.setdefault(p, (i, at)) < (i, at - 1) for k in (at, at + 1)}
+        expected[i] = "\n".join(line for k, line in enumerate(t) if k not in gone)
+    df = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in drop_repeated_passages(df).collect()} == expected
+    twice = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\nb\nd"), (2, "x\ny\nz")], "doc_id long, text string")
+    assert sorted(r["text"] for r in drop_repeated_passages(twice).collect()) == ["a\nb\nc", "d", "x\ny\nz"]
+
+
 def test_vector_links_equal_brute_force(spark):
     random_ = np.random.default_rng(5)
     centre = random_.standard_normal(16)
