@@ -5,7 +5,7 @@ shingles is reduced to its smallest hash, and so is every window of each notice.
 without changes has equal hashes on both sides, so a notice that is at least 80 % intact and
 longer than a window shares one with its source; notices shorter than a window are looked up
 by each of their shingles.  The share of a notice's shingles that stands near the place of a
-hit then decides, and of notices that differ in a version alone the better match counts.
+hit then decides, and of notices that match the same words the better match counts.
 
 The search is one DataFrame expression for each row; only the notices found are shuffled.
 """
@@ -74,11 +74,14 @@ def find_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         def near(i: Column) -> Column:
             start = F.greatest(i - longest, F.lit(0))
             around = F.slice(h, start + 1, F.lit(2 * longest + WINDOW))
-            shares = let(around, lambda a: F.transform(templates, lambda t: F.struct(
-                (F.size(F.array_intersect(t["s"], a)) / F.size(F.array_distinct(t["s"]))).alias("containment"),
-                t["name"].alias("licence"), i.alias("word"))))
-            return let(shares, lambda s: F.filter(s, lambda m: m["containment"] == F.array_max(s)["containment"]))
-        return F.filter(F.flatten(F.transform(hits(h), near)), lambda m: m["containment"] * 100 >= percent)
+            shares = let(around, lambda a: F.transform(templates, lambda t: let(F.array_intersect(t["s"], a), lambda both: F.struct(
+                (F.size(both) / F.size(F.array_distinct(t["s"]))).alias("containment"),
+                t["name"].alias("licence"), i.alias("word"), both.alias("both")))))
+            # A notice gives way to a better one only if that one explains all of its shingles.
+            beaten = lambda m, s: F.exists(s, lambda o: (o["containment"] > m["containment"]) & (F.size(F.array_except(m["both"], o["both"])) == 0))
+            return let(F.filter(shares, lambda m: m["containment"] * 100 >= percent), lambda s: F.transform(
+                F.filter(s, lambda m: ~beaten(m, s)), lambda m: F.struct(*[m[c].alias(c) for c in ("containment", "licence", "word")])))
+        return F.flatten(F.transform(hits(h), near))
 
     found = df.select(F.col(id_col), F.inline(let(shingles(F.col(text_col)), matches)))
     return found.groupBy(id_col, "licence").agg(F.max("containment").alias("containment"), F.min("word").alias("word"))
