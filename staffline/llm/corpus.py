@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffline.llm import bpe, licences, linededup, neardup, packing, pagetext, quality, topk, toxicity, vectors
+from staffline.llm import bpe, bytededup, licences, linededup, neardup, packing, pagetext, quality, topk, toxicity, vectors
 
 TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
@@ -69,3 +69,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of documents."""
     return quality.document_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of documents without the strings of 50 bytes that earlier ones hold."""
+    return bytededup.kept_digests(read(spark, folder, "documents"))
