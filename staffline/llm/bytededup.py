@@ -23,11 +23,18 @@ from staffline.llm.neardup import mixed
 LENGTH, ANCHOR = 50, 16
 # Bytes of text that a task takes at once, and that a bucket gets on average.
 LOT, IN_BUCKET = 4_000_000, 4_000_000
+CHUNK = 1 << 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
-AT = np.uint64((1 << 24) - 1)  # a lot's positions fit into 24 bits
+AT = np.uint64(2 * CHUNK - 1)  # the bits for a position in a chunk
 ROW = "bucket long, docs binary, at binary, size binary, text binary, known binary"
 
 
+def _in_chunks(work, x: np.ndarray) -> list[np.ndarray]:
+    """``work`` on the strings from every position, a chunk that fits into the processor's cache at a time."""
+    parts = [work(x[a:a + CHUNK + LENGTH - 1], a) for a in range(0, len(x) - LENGTH + 1, CHUNK)]
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
 def _doubled(x: np.ndarray, most: int) -> dict[int, np.ndarray]:
     """A polynomial hash of the bytes from every position, for lengths 1, 2, 4 up to ``most``."""
     found, size, base = {1: x.astype(np.uint64) + np.uint64(1)}, 1, BASE
@@ -43,18 +50,25 @@ def _power(n: int) -> np.uint64:
 
 def string_hashes(x: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``LENGTH`` bytes from every position."""
-    h, n = _doubled(x, 32), len(x) - LENGTH + 1
-    return mixed(h[32][:n] * _power(18) + h[16][32:n + 32] * _power(2) + h[2][48:n + 48])
+    def work(x: np.ndarray, _: int) -> tuple[np.ndarray]:
+        h, n = _doubled(x, 32), len(x) - LENGTH + 1
+        return mixed(h[32][:n] * _power(18) + h[16][32:n + 32] * _power(2) + h[2][48:n + 48]),
+
+    return _in_chunks(work, x)[0]
 
 
 def anchors(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the string from every position, where its anchor starts; and a hash of each anchor by its place."""
-    grams = mixed(_doubled(x, ANCHOR)[ANCHOR])
-    low = grams & ~AT | np.arange(len(grams), dtype=np.uint64)  # of equal ones the first counts
-    reach, size = LENGTH - ANCHOR + 1, 1
-    while 2 * size <= reach:
-        low, size = np.minimum(low[:-size], low[size:]), 2 * size
-    return (np.minimum(low[:len(low) - reach + size], low[reach - size:]) & AT).astype(np.int64), grams
+    """For the string from every position, where its anchor starts, and the anchor's hash."""
+    def work(x: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
+        grams = mixed(_doubled(x, ANCHOR)[ANCHOR])
+        low = grams & ~AT | np.arange(len(grams), dtype=np.uint64)  # of equal ones the first counts
+        reach, size = LENGTH - ANCHOR + 1, 1
+        while 2 * size <= reach:
+            low, size = np.minimum(low[:-size], low[size:]), 2 * size
+        found = (np.minimum(low[:len(low) - reach + size], low[reach - size:]) & AT).astype(np.int64)
+        return found + offset, grams[found]
+
+    return tuple(_in_chunks(work, x))
 
 
 def _packed(x: np.ndarray) -> bytes:
@@ -88,7 +102,7 @@ def _pieces(buckets: int, most: int):
             x = np.frombuffer(b"".join(raw for _, _, raw in lot), np.uint8)
             sizes = np.array([len(raw) for _, _, raw in lot])
             first = np.cumsum(sizes) - sizes
-            anchor, grams = anchors(x)
+            anchor, hashes = anchors(x)
             part = np.repeat(np.arange(len(lot)), sizes)[:len(anchor)]
             whole = np.arange(len(anchor)) + LENGTH <= (first + sizes)[part]
             new = np.flatnonzero(whole & ((np.diff(anchor, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0)))
@@ -100,8 +114,9 @@ def _pieces(buckets: int, most: int):
             least = np.full(same.max() + 1, np.iinfo(np.int64).max)
             np.minimum.at(least, same, docs)
             later = docs > least[same]  # a smaller document of this lot holds the whole piece
-            bucket = (grams[anchor[new]] % np.uint64(buckets)).astype(np.int64)
-            order, rows = np.argsort(bucket, kind="stable"), []
+            # Pieces with one anchor lie side by side, which compresses well.
+            order, rows = np.argsort(hashes[new]), []
+            bucket = (hashes[new] // np.uint64((1 << 64) // buckets + 1)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
             for mine in np.split(order, cuts):
                 sent, known = mine[~later[mine]], mine[later[mine]]
@@ -159,12 +174,14 @@ def drop_repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns one row per input row: the id column, ``kept`` (the remaining UTF-8 bytes), ``n_removed``
     and ``n_spans`` (bytes and stretches removed).  Strings are judged on the input, and none spans two
-    documents.  A null text counts as empty.  A task holds about ``lot`` bytes of text at once.  Rows whose id is null or repeated stay whole and remove
-    nothing elsewhere.  Other columns are not returned.
+    documents.  A null text counts as empty.  Rows whose id is null or repeated stay whole and remove
+    nothing elsewhere.  Other columns are not returned.  A task holds about ``lot`` bytes of text at once.
     """
     rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    repeated = rows.groupBy("id").count().filter("count > 1 and id is not null").select("id")
-    texts = rows.filter(f"id is not null and octet_length(text) >= {LENGTH}").join(repeated, "id", "left_anti")
+    texts = rows.filter(f"id is not null and octet_length(text) >= {LENGTH}")
+    repeated = cut(rows.groupBy("id").count().filter("count > 1 and id is not null").select("id"))
+    if not repeated.isEmpty():
+        texts = texts.join(repeated, "id", "left_anti")
     size = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(size // IN_BUCKET, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     stretches = cut(texts.mapInPandas(_pieces(buckets, lot), ROW).groupBy("bucket")
