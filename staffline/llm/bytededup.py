@@ -35,19 +35,19 @@ def _in_chunks(work, x: np.ndarray) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
+def _power(n: int) -> np.uint64:
+    return np.uint64(pow(int(BASE), n, 1 << 64))
+
+
 def _doubled(x: np.ndarray, most: int) -> dict[int, np.ndarray]:
     """A polynomial hash of the bytes from every position, for lengths 1, 2, 4 up to ``most``."""
-    found, size, base = {1: x.astype(np.uint64) + np.uint64(1)}, 1, BASE
+    found, size = {1: x.astype(np.uint64) + np.uint64(1)}, 1
     while size < most:
         h = found[size]
-        found[2 * size], size, base = h[:-size] * base + h[size:], 2 * size, base * base
+        found[2 * size], size = h[:-size] * _power(size) + h[size:], 2 * size
     return found
 
 
-def _power(n: int) -> np.uint64:
-    return np.uint64(pow(int(BASE), n, 1 << 64))
-
-
 def string_hashes(x: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``LENGTH`` bytes from every position."""
     def work(x: np.ndarray, _: int) -> tuple[np.ndarray]:
@@ -114,9 +114,10 @@ def _pieces(buckets: int, most: int):
             least = np.full(same.max() + 1, np.iinfo(np.int64).max)
             np.minimum.at(least, same, docs)
             later = docs > least[same]  # a smaller document of this lot holds the whole piece
-            # Pieces with one anchor lie side by side, which compresses well.
-            order, rows = np.argsort(hashes[new]), []
-            bucket = (hashes[new] // np.uint64((1 << 64) // buckets + 1)).astype(np.int64)
+            # Hashed again, as anchors have small hashes.  Pieces with one anchor lie side by side, which compresses well.
+            place = mixed(hashes[new] + BASE)
+            order, rows = np.argsort(place), []
+            bucket = (place // np.uint64((1 << 64) // buckets + 1)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
             for mine in np.split(order, cuts):
                 sent, known = mine[~later[mine]], mine[later[mine]]
