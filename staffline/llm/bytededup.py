@@ -22,7 +22,7 @@ from staffline.llm.neardup import mixed
 
 LENGTH, ANCHOR = 50, 16
 # Bytes of text that a task takes at once, and that a bucket gets on average.
-LOT, IN_BUCKET = 4_000_000, 4_000_000
+LOT, IN_BUCKET = 3_000_000, 2_000_000
 CHUNK = 1 << 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
 AT = np.uint64(2 * CHUNK - 1)  # the bits for a position in a chunk
@@ -48,11 +48,12 @@ def _doubled(x: np.ndarray, most: int) -> dict[int, np.ndarray]:
     return found
 
 
-def string_hashes(x: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the ``LENGTH`` bytes from every position."""
-    def work(x: np.ndarray, _: int) -> tuple[np.ndarray]:
+def string_hashes(x: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the ``LENGTH`` bytes from every position that is ``wanted``."""
+    def work(x: np.ndarray, offset: int) -> tuple[np.ndarray]:
         h, n = _doubled(x, 32), len(x) - LENGTH + 1
-        return mixed(h[32][:n] * _power(18) + h[16][32:n + 32] * _power(2) + h[2][48:n + 48]),
+        found = h[32][:n] * _power(18) + h[16][32:n + 32] * _power(2) + h[2][48:n + 48]
+        return mixed(found[wanted[offset:offset + n]]),
 
     return _in_chunks(work, x)[0]
 
@@ -66,7 +67,7 @@ def anchors(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         while 2 * size <= reach:
             low, size = np.minimum(low[:-size], low[size:]), 2 * size
         found = (np.minimum(low[:len(low) - reach + size], low[reach - size:]) & AT).astype(np.int64)
-        return found + offset, grams[found]
+        return (found + offset).astype(np.int32), grams[found]
 
     return tuple(_in_chunks(work, x))
 
@@ -103,12 +104,15 @@ def _pieces(buckets: int, most: int):
             sizes = np.array([len(raw) for _, _, raw in lot])
             first = np.cumsum(sizes) - sizes
             anchor, hashes = anchors(x)
-            part = np.repeat(np.arange(len(lot)), sizes)[:len(anchor)]
-            whole = np.arange(len(anchor)) + LENGTH <= (first + sizes)[part]
-            new = np.flatnonzero(whole & ((np.diff(anchor, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0)))
-            stop = np.minimum(np.append(new[1:], len(anchor)), (first + sizes)[part[new]] - LENGTH + 1)
-            size, docs = stop - new + LENGTH - 1, np.array([i for i, _, _ in lot])[part[new]]
-            at = new - first[part[new]] + np.array([a for _, a, _ in lot])[part[new]]
+            begins = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+            begins[first] = True
+            for end in np.cumsum(sizes)[:-1].tolist():
+                begins[end - LENGTH + 1:end] = False  # strings that would cross into the next text
+            new = np.flatnonzero(begins)
+            part = np.searchsorted(first, new, side="right") - 1
+            stop = np.minimum(np.append(new[1:], len(anchor)), (first + sizes)[part] - LENGTH + 1)
+            size, docs = stop - new + LENGTH - 1, np.array([i for i, _, _ in lot])[part]
+            at = new - first[part] + np.array([a for _, a, _ in lot])[part]
             texts = [bytes(x[a:b]) for a, b in zip(new.tolist(), (new + size).tolist())]
             same = pd.factorize(np.array(texts, object))[0]
             least = np.full(same.max() + 1, np.iinfo(np.int64).max)
@@ -134,9 +138,11 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     docs, at, size = _unpacked(rows["docs"], np.int64), _unpacked(rows["at"], np.int64), _unpacked(rows["size"], np.uint8).astype(np.int64)
     x, found = _unpacked(rows["text"], np.uint8), _unpacked(rows["known"], np.int64).reshape(-1, 3)
     if len(docs):
-        piece, first = np.repeat(np.arange(len(docs)), size - LENGTH + 1), np.cumsum(size) - size
-        inside = np.arange(len(piece)) - np.repeat(np.cumsum(size - LENGTH + 1) - (size - LENGTH + 1), size - LENGTH + 1)
-        key, doc = string_hashes(x)[first[piece] + inside], docs[piece]
+        strings = size - LENGTH + 1
+        piece = np.repeat(np.arange(len(docs), dtype=np.int32), strings)
+        inside = np.arange(len(piece), dtype=np.int32) - np.repeat((np.cumsum(strings) - strings).astype(np.int32), strings)
+        wanted = np.repeat(np.tile([True, False], len(docs)), np.stack([strings, size - strings], 1).ravel())
+        key, doc = string_hashes(x, wanted), docs[piece]
         order = np.argsort(key)
         head = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
         least = np.empty(len(key), np.int64)
