@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from staffline.llm.components import cut
 from staffline.llm.neardup import mixed
 
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 12
+LEVEL = 3  # of compression
 # Bytes of text that a task takes at once, and that a bucket gets on average.
 LOT, IN_BUCKET = 3_000_000, 2_000_000
 CHUNK = 1 << 16
@@ -61,7 +62,8 @@ def string_hashes(x: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def anchors(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the string from every position, where its anchor starts, and the anchor's hash."""
     def work(x: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
-        grams = mixed(_doubled(x, ANCHOR)[ANCHOR])
+        h = _doubled(x, 8)
+        grams = mixed(h[8][:len(x) - ANCHOR + 1] * _power(4) + h[4][8:])
         low = grams & ~AT | np.arange(len(grams), dtype=np.uint64)  # of equal ones the first counts
         reach, size = LENGTH - ANCHOR + 1, 1
         while 2 * size <= reach:
@@ -73,7 +75,7 @@ def anchors(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(x: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(x).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(x).tobytes(), LEVEL)
 
 
 def _unpacked(parts: pd.Series, dtype: type) -> np.ndarray:
@@ -126,7 +128,7 @@ def _pieces(buckets: int, most: int):
             for mine in np.split(order, cuts):
                 sent, known = mine[~later[mine]], mine[later[mine]]
                 rows.append((int(bucket[mine[0]]), _packed(docs[sent]), _packed(at[sent]), _packed(size[sent].astype(np.uint8)),
-                             zstandard.compress(b"".join([texts[i] for i in sent.tolist()]), 1),
+                             zstandard.compress(b"".join([texts[i] for i in sent.tolist()]), LEVEL),
                              _packed(np.stack([docs[known], at[known], at[known] + size[known]], 1))))
             yield pd.DataFrame(rows, columns=["bucket", "docs", "at", "size", "text", "known"])
 
@@ -134,7 +136,7 @@ def _pieces(buckets: int, most: int):
 
 
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
-    """The stretches of a bucket's pieces that smaller documents hold."""
+    """The stretches of a bucket's pieces that smaller documents hold, start and stop in one number."""
     docs, at, size = _unpacked(rows["docs"], np.int64), _unpacked(rows["at"], np.int64), _unpacked(rows["size"], np.uint8).astype(np.int64)
     x, found = _unpacked(rows["text"], np.uint8), _unpacked(rows["known"], np.int64).reshape(-1, 3)
     if len(docs):
@@ -154,7 +156,7 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
         end = np.flatnonzero(later[:-1] & (~later[1:] | edge)) - 1
         start = at[piece[begin]] + inside[begin]
         found = np.concatenate([found, np.stack([doc[begin], start, start + end - begin + LENGTH], 1)])
-    return pd.DataFrame(found, columns=["id", "start", "stop"])
+    return pd.DataFrame({"id": found[:, 0], "stretch": found[:, 1] << 32 | found[:, 2]})
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,9 +168,8 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 kept.append(raw), spans.append(0), removed.append(0)
                 continue
             change = np.zeros(len(raw) + 1, np.int64)
-            ends = np.array([(s["start"], s["stop"]) for s in stretches])
-            np.add.at(change, ends[:, 0], 1)
-            np.subtract.at(change, ends[:, 1], 1)
+            np.add.at(change, stretches >> 32, 1)
+            np.subtract.at(change, stretches & 0xFFFFFFFF, 1)
             gone = np.cumsum(change) > 0
             kept.append(np.frombuffer(raw, np.uint8)[~gone[:-1]].tobytes())
             spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
@@ -192,8 +193,8 @@ def drop_repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     size = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(size // IN_BUCKET, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     stretches = cut(texts.mapInPandas(_pieces(buckets, lot), ROW).groupBy("bucket")
-                    .applyInPandas(_repeats, "id long, start long, stop long"))
-    by_text = stretches.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
+                    .applyInPandas(_repeats, "id long, stretch long"))
+    by_text = stretches.groupBy("id").agg(F.collect_list("stretch").alias("stretches"))
     return (rows.join(by_text, "id", "left")
             .mapInPandas(_without, "id long, kept binary, n_removed long, n_spans long").withColumnRenamed("id", id_col))
 
