@@ -9,7 +9,7 @@ learns the smallest document that holds it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from staffline.llm.components import cut
 from staffline.llm.neardup import mixed
 
 LENGTH, ANCHOR = 50, 12
-LEVEL = 3  # of compression
+LEVEL = 6  # of compression
 # Bytes of text that a task takes at once, and that a bucket gets on average.
 LOT, IN_BUCKET = 3_000_000, 2_000_000
 CHUNK = 1 << 16
@@ -78,7 +78,7 @@ def _packed(x: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(x).tobytes(), LEVEL)
 
 
-def _unpacked(parts: pd.Series, dtype: type) -> np.ndarray:
+def _unpacked(parts: Iterable[bytes], dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(map(zstandard.decompress, parts)), dtype)
 
 
@@ -120,14 +120,12 @@ def _pieces(buckets: int, most: int):
             least = np.full(same.max() + 1, np.iinfo(np.int64).max)
             np.minimum.at(least, same, docs)
             later = docs > least[same]  # a smaller document of this lot holds the whole piece
-            # Hashed again, as anchors have small hashes.  Pieces with one anchor lie side by side, which compresses well.
-            place = mixed(hashes[new] + BASE)
-            order, rows = np.argsort(place), []
-            bucket = (place // np.uint64((1 << 64) // buckets + 1)).astype(np.int64)
+            bucket = (mixed(hashes[new] + BASE) % np.uint64(buckets)).astype(np.int64)  # again, as anchors have small hashes
+            order, rows = np.argsort(bucket, kind="stable"), []
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
             for mine in np.split(order, cuts):
                 sent, known = mine[~later[mine]], mine[later[mine]]
-                rows.append((int(bucket[mine[0]]), _packed(docs[sent]), _packed(at[sent]), _packed(size[sent].astype(np.uint8)),
+                rows.append((int(bucket[mine[0]]), _packed(np.diff(docs[sent], prepend=0)), _packed(at[sent]), _packed(size[sent].astype(np.uint8)),
                              zstandard.compress(b"".join([texts[i] for i in sent.tolist()]), LEVEL),
                              _packed(np.stack([docs[known], at[known], at[known] + size[known]], 1))))
             yield pd.DataFrame(rows, columns=["bucket", "docs", "at", "size", "text", "known"])
@@ -137,7 +135,8 @@ def _pieces(buckets: int, most: int):
 
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """The stretches of a bucket's pieces that smaller documents hold, start and stop in one number."""
-    docs, at, size = _unpacked(rows["docs"], np.int64), _unpacked(rows["at"], np.int64), _unpacked(rows["size"], np.uint8).astype(np.int64)
+    docs = np.concatenate([np.cumsum(_unpacked([steps], np.int64)) for steps in rows["docs"]])
+    at, size = _unpacked(rows["at"], np.int64), _unpacked(rows["size"], np.uint8).astype(np.int64)
     x, found = _unpacked(rows["text"], np.uint8), _unpacked(rows["known"], np.int64).reshape(-1, 3)
     if len(docs):
         strings = size - LENGTH + 1
