@@ -10,7 +10,7 @@ from corpus_pipeline import without_near_copies
 from staffline.llm.components import components
 from staffline.llm.linededup import drop_repeated_passages
 from staffline.llm.neardup import near_duplicates, shingle_set
-from staffline.llm.topk import top_k
+from staffline.llm.topk import nra, top_k
 from staffline.llm.vectors import near_duplicate_vectors
 
 
@@ -118,3 +118,21 @@ def test_top_k_equals_brute_force_with_ties(spark):
         own = sorted((r for r in found if r["query_id"] == q), key=lambda r: r["rank"])
         assert [(r["vec_id"], r["score"]) for r in own] == [(i, score[i]) for i in best]
     assert {r["query_id"] for r in found} == set(range(0, 400, 50))
+
+
+def test_top_k_of_repeated_ids_and_of_an_empty_table(spark):
+    df = spark.createDataFrame([(0, [3, 1], 7), (0, [1, 2], 8), (0, [1, 2], 8), (5, [1, 1], 1), (5, [1, 1], 1), (7, [-4, 9], 2)],
+                               "vec_id long, vector array<long>, score int")
+    found = [tuple(r) for r in top_k(df, df["vec_id"] == 0, 2).orderBy("rank").collect()]
+    assert found == [(0, 1, 7, 14), (0, 2, 5, 3)]
+    assert top_k(df.limit(0), df["vec_id"] == 0, 2).count() == 0
+
+
+def test_bounds_never_lose_a_result():
+    random_ = np.random.default_rng(1)
+    for spread in (2, 50):
+        x, queries = (random_.integers(-spread, spread, (n, 8)).astype(float) for n in (600, 20))
+        banned = random_.random((20, 600)) < 0.01
+        score = np.where(banned, -np.inf, queries @ x.T)
+        open_ = nra(queries, x, 5, banned)
+        assert all((score[q] >= np.sort(score[q])[-5])[~open_[q]].sum() == 0 for q in range(20))
