@@ -45,19 +45,23 @@ def department_headcount_history(dept_emp: DataFrame, until: str) -> DataFrame:
     return out.select("dept_no", "month_end", "headcount", "joiners", "leavers")
 
 
-def salary_increase_intervals(salaries: DataFrame) -> DataFrame:
-    """Per employee, the days from each salary increase to the next one.
+def salary_increases(salaries: DataFrame) -> DataFrame:
+    """Per employee, the start dates whose pay exceeds that of the start date before, with both amounts.
 
-    The pay at a start date is the greatest salary that starts there.  An increase is a start
-    date whose pay exceeds that of the start date before it.  Window partitions hold one row per
-    start date of an employee, so the calendar bounds them.
+    The pay at a start date is the greatest salary that starts there.  Window partitions hold one
+    row per start date of an employee, so the calendar bounds them.
     """
     pay = (salaries.where(F.col("salary").isNotNull()).groupBy("emp_no", "from_date")
            .agg(F.max("salary").alias("salary")))
     order = Window.partitionBy("emp_no").orderBy("from_date")
-    increases = pay.withColumn("_before", F.lag("salary").over(order)).where(F.col("salary") > F.col("_before"))
-    return (increases.select("emp_no", F.col("from_date").alias("increase_date"),
-                             F.lead("from_date").over(order).alias("next_increase_date"))
+    return pay.withColumn("previous", F.lag("salary").over(order)).where(F.col("salary") > F.col("previous"))
+
+
+def salary_increase_intervals(salaries: DataFrame) -> DataFrame:
+    """Per employee, the days from each salary increase to the next one."""
+    order = Window.partitionBy("emp_no").orderBy("from_date")
+    return (salary_increases(salaries).select("emp_no", F.col("from_date").alias("increase_date"),
+                                              F.lead("from_date").over(order).alias("next_increase_date"))
             .where(F.col("next_increase_date").isNotNull())
             .withColumn("days", F.date_diff("next_increase_date", "increase_date")))
 

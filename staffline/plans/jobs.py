@@ -20,6 +20,7 @@ from staffline.operators.stats import approx_quantiles, describe, ordered_slice,
 from staffline.plans import audits
 from staffline.plans import comparisons as cmp
 from staffline.plans import history
+from staffline.plans import timelines
 from staffline.plans.loading import load_and_store
 from staffline.plans import workforce as wf
 from staffline.operators.quality import assert_unique
@@ -513,3 +514,33 @@ def department_headcount_history(spark: SparkSession, folder: str) -> DataFrame:
 def salary_band_report(spark: SparkSession, folder: str, width: int = 10_000) -> DataFrame:
     """Per department, current salaries in bands of ``width`` with count, share and cumulative share."""
     return cmp.salary_band_report(_wide_plan(spark, folder), width)
+
+
+# -- reports through time -----------------------------------------------------
+
+# Last day of the histories' reports.
+REPORTED_UNTIL = "2026-06-30"
+
+
+def employment_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return each employee's runs of days with one department and one salary."""
+    t = _tables(spark, folder)
+    return _store(spark, folder, "employment_timeline", timelines.employment_timeline(t.dept_emp, t.salaries))
+
+
+def department_payroll_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each department's pay cost per calendar month."""
+    t = _tables(spark, folder)
+    return timelines.department_payroll_history(timelines.employment_timeline(t.dept_emp, t.salaries), REPORTED_UNTIL)
+
+
+def staff_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How long people stay in each department, those still there counting as unfinished stays."""
+    return timelines.staff_survival_curves(read_table(spark, folder, "dept_emp"), REPORTED_UNTIL)
+
+
+def pay_rises_by_manager(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every pay rise with its day, department and manager; return the managers' statistics."""
+    t = _tables(spark, folder)
+    rises = _store(spark, folder, "pay_rises", timelines.pay_rises(t.salaries, t.dept_emp, t.dept_manager))
+    return timelines.pay_rises_by_manager(rises)
