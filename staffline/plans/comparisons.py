@@ -9,6 +9,7 @@ from staffline.functions.ratios import pct_change, pct_difference
 from staffline.operators.compare import leader_vs_rest, with_scalars
 from staffline.operators.snapshot import (
     current_salary, department_as_of, in_force_on, latest_per_key, salary_as_of)
+from staffline.operators.regression import Term, least_squares
 from staffline.operators.stats import describe
 
 
@@ -153,3 +154,16 @@ def formatted_pay_and_growth(growth: DataFrame) -> DataFrame:
                " CAST(abs(CAST(first_salary AS BIGINT)) AS DECIMAL(10,0))) AS DECIMAL(30,10))").alias("growth"))
     return rows.select("emp_no", "places", F.expr("num_to_currency(monthly, places)").alias("monthly_text"),
                        F.expr("num_to_pct(growth, places, 100)").alias("growth_text"))
+
+
+def pay_equity_model(wide: DataFrame) -> DataFrame:
+    """How far the logarithm of salary differs by gender at equal age at hire, service, manager role and department.
+
+    Least squares over employees of the two gender cohorts whose salary is positive and whose other
+    details are all known.  ``service`` is the years of 365 days from hiring to the current salary.
+    """
+    known = wide.where(F.col("gender").isin("F", "M") & (F.col("salary") > 0)).dropna(
+        subset=["dept_no", "age_at_hire_years", "hire_date", "salary_from_date"])
+    terms = [Term("female", (F.col("gender") == "F").cast("int")), Term("age_at_hire", F.col("age_at_hire_years") * 1000, 1000),
+             Term("service", F.date_diff("salary_from_date", "hire_date"), 365), Term("manager", F.col("mgr_dept").isNotNull().cast("int"))]
+    return least_squares(known, F.log("salary"), terms, "dept_no", "dept:")

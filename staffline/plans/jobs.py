@@ -544,3 +544,8 @@ def pay_rises_by_manager(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     rises = _store(spark, folder, "pay_rises", timelines.pay_rises(t.salaries, t.dept_emp, t.dept_manager))
     return timelines.pay_rises_by_manager(rises)
+
+
+def pay_equity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How far salary differs by gender once department, age, service and manager role are accounted for."""
+    return cmp.pay_equity_model(_wide_plan(spark, folder))
