@@ -16,6 +16,7 @@ from staffline.functions.formatting import register_sql_functions
 from staffline.operators import snapshot
 from staffline.operators.chain import walk_chains
 from staffline.operators.compare import with_scalars
+from staffline.operators.linkage import same_people
 from staffline.operators.stats import approx_quantiles, describe, ordered_slice, stack_values
 from staffline.plans import audits
 from staffline.plans import comparisons as cmp
@@ -549,3 +550,9 @@ def pay_rises_by_manager(spark: SparkSession, folder: str) -> DataFrame:
 def pay_equity_model(spark: SparkSession, folder: str) -> DataFrame:
     """How far salary differs by gender once department, age, service and manager role are accounted for."""
     return cmp.pay_equity_model(_wide_plan(spark, folder))
+
+
+def matched_records(register: DataFrame) -> DataFrame:
+    """Pairs of records in a register of people that are probably one person entered twice."""
+    shared_dir(register.sparkSession)
+    return same_people(register)
