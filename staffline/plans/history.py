@@ -79,3 +79,19 @@ def statement_catalog(statements: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("uses"), F.min("key_primary").alias("first_key"),
         F.count_distinct("chapter").alias("chapters"), F.count_distinct("sql_source").alias("sources"),
         F.min("input_src_dttm").alias("first_dttm"), F.max("input_src_dttm").alias("last_dttm"))
+
+
+# Word characters of a statement: ASCII letters and digits, '_', '$', '.' and everything beyond ASCII.
+_WORD = r"[A-Za-z0-9_$.\x{80}-\x{10FFFF}]"
+# Quoted text up to the same quote or the end; a backslash escapes, and a doubled quote is part of the text.
+_QUOTED = r"{q}[^{q}\\]*+(?:(?:\\[\s\S]|{q}{q})[^{q}\\]*+)*+(?:{q}|\\?\z)"
+LITERAL = "|".join([_QUOTED.format(q="'"), _QUOTED.format(q='"'), rf"(?<!{_WORD})[0-9]++(?:\.[0-9]++)?(?!{_WORD})"])
+
+
+def statement_templates(statements: DataFrame) -> DataFrame:
+    """One row per form of statement, its literals replaced by '?', with how often it occurs and an example."""
+    return (statements.select("key_primary", "sql_statement", F.regexp_replace("sql_statement", F.lit(LITERAL), F.lit("?")).alias("template"))
+            .groupBy("template").agg(
+                F.count(F.lit(1)).alias("uses"), F.count_distinct("sql_statement").alias("statements"),
+                F.min(F.struct("key_primary", "sql_statement")).alias("_first"))
+            .select("template", "uses", "statements", F.col("_first.key_primary").alias("example_key"), F.col("_first.sql_statement").alias("example")))

@@ -16,6 +16,7 @@ from staffline.functions.formatting import register_sql_functions
 from staffline.operators import snapshot
 from staffline.operators.chain import walk_chains
 from staffline.operators.compare import with_scalars
+from staffline.operators.keys import keys_of_tables
 from staffline.operators.linkage import same_people
 from staffline.operators.stats import approx_quantiles, describe, ordered_slice, stack_values
 from staffline.plans import audits
@@ -556,3 +557,25 @@ def matched_records(register: DataFrame) -> DataFrame:
     """Pairs of records in a register of people that are probably one person entered twice."""
     shared_dir(register.sparkSession)
     return same_people(register)
+
+
+def pay_quantiles_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a salary sketch per department and month; answer the deciles of each year and of all months from them."""
+    t = _tables(spark, folder)
+    sketches = _store(spark, folder, "monthly_pay_sketches", timelines.monthly_pay_sketches(
+        timelines.employment_timeline(t.dept_emp, t.salaries), REPORTED_UNTIL))
+    deciles = [q / 10 for q in range(1, 10)]
+    return timelines.pay_quantiles(sketches, F.year("month").cast("string"), deciles).unionByName(
+        timelines.pay_quantiles(sketches, F.lit("all"), deciles))
+
+
+def candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The minimal sets of columns that identify a row in each source table and in the loaded statements."""
+    names = ("employees", "departments", "dept_emp", "dept_manager", "salaries")
+    tables = {name: read_table(spark, folder, name) for name in names} | {"load_statements": load_statements(spark, folder)}
+    return keys_of_tables({name: _store(spark, folder, f"distinct_{name}", df.distinct()) for name, df in tables.items()})
+
+
+def statement_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The forms of the loaded statements that differ only in their literal values."""
+    return history.statement_templates(load_statements(spark, folder))

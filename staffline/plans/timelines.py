@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.operators.stats import describe
@@ -118,3 +118,31 @@ def pay_rises_by_manager(rises: DataFrame) -> DataFrame:
     stats = describe(rises, "pct", by).select(*[F.col(c).alias(f"_{c}") for c in by], F.col("mean").alias("mean_pct"), F.col("median").alias("median_pct"))
     same = F.col("dept_no").eqNullSafe(F.col("_dept_no")) & F.col("mgr_emp_no").eqNullSafe(F.col("_mgr_emp_no"))
     return people.join(stats, same, "left").select(*by, "rises", "employees", "mean_pct", "median_pct")
+
+
+# Size of the sketches: any quantile's rank is off by well under 1 % of the values.
+SKETCH_SIZE = 1000
+
+
+def monthly_pay_sketches(timeline: DataFrame, until: str) -> DataFrame:
+    """A mergeable sketch of the salaries held on each month's last day up to ``until``, per department."""
+    past = F.date_add(F.lit(until).cast("date"), 1)
+    # A period holds the ends of the months that begin after its first day and end before its last.
+    first = F.trunc("from_date", "month")
+    last = F.add_months(F.trunc(F.least("to_date", past), "month"), -1)
+    held = (timeline.where(F.col("salary").isNotNull()).withColumn("first", first).withColumn("last", last).where("first <= last")
+            .select("dept_no", "salary", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")))
+    return held.groupBy("dept_no", "month").agg(F.kll_sketch_agg_bigint(F.col("salary").cast("long"), SKETCH_SIZE).alias("sketch"))
+
+
+def pay_quantiles(sketches: DataFrame, period: Column, qs: list[float]) -> DataFrame:
+    """Salary quantiles per department and ``period`` of months, answered from the sketches alone.
+
+    Months whose ``period`` is NULL are left out.  ``n`` is exact; each value is one of the salaries.
+    """
+    merged = (sketches.withColumn("period", period).where("period is not null").groupBy("dept_no", "period")
+              .agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")))
+    ranks = F.array(*[F.lit(q) for q in qs])
+    return (merged.select("dept_no", "period", F.kll_sketch_get_n_bigint("sketch").alias("n"),
+                          F.explode(F.arrays_zip(ranks.alias("q"), F.kll_sketch_get_quantile_bigint("sketch", ranks).alias("value"))).alias("v"))
+            .select("dept_no", "period", F.col("v.q").alias("q"), "n", F.col("v.value").cast("int").alias("value")))
