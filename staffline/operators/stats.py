@@ -12,9 +12,9 @@ one group, however skewed the grouping:
    per (group, bucket) is a partial aggregate, so a hot group collapses on the
    map side.  Running totals over that small table locate, per group, the
    bucket holding each middle position and the rank inside it.
-2. Only rows of those buckets (at most two per group) are read again and
-   counted per distinct value; running totals inside each bucket give the exact
-   value at each position.
+2. The rows are read again and counted per distinct value before any shuffle;
+   of these counts only the chosen buckets' (at most two per group) are kept, and
+   running totals inside each bucket give the exact value at each position.
 
 Both window steps run over tables whose partitions are bounded by the number
 of buckets (65,536 for 32-bit integers) or of distinct values inside one
@@ -229,52 +229,39 @@ def describe_filtered(df: DataFrame, value: str, cohorts: dict[str, Column],
 def ordered_slice(df: DataFrame, value: str, tie: str, offset: int, count: int) -> DataFrame:
     """Rows at 1-based positions ``offset+1 .. offset+count`` of the order (value, tie).
 
-    Rows with a NULL ``value`` are not ranked.  ``orderBy().offset().limit()``
-    would funnel ``offset + count`` rows through one task; instead positions
-    are located with counts: per coarse bucket, then per distinct value inside
-    the buckets that overlap the page, and only the rows of the values on the
-    page are numbered, per value and coarse bucket of ``tie``, so every
-    window partition is bounded.  Output: ``position``, ``tie``, ``value``.
+    Rows with a NULL ``value`` are not ranked.  ``orderBy().offset().limit()`` would funnel
+    ``offset + count`` rows through one task; here only counts are shuffled until the page is
+    found.  Rows are counted per distinct value, which a task does for its own rows first, and
+    running totals over these counts give the values on the page.  A value that many rows share is
+    counted per coarse bucket of ``tie`` too, so every window partition is bounded.  No page holds more
+    values or buckets than positions, so both lists are broadcast.  Output: ``position``, ``tie``,
+    ``value``.
     """
     lo, hi = offset + 1, offset + count
-    dtype = df.schema[value].dataType
     rows = df.select(F.col(value).alias("_v"), F.col(tie).alias("_t")).where(F.col("_v").isNotNull())
-    rows = rows.withColumn("_k", _bucket(F.col("_v"), dtype))
-    everything = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def overlapping(table: DataFrame, cum: str, cnt: str) -> Column:
-        return (F.col(cum) - F.col(cnt) < F.lit(hi)) & (F.col(cum) >= F.lit(lo))
-
-    buckets = rows.groupBy("_k").agg(F.count(F.lit(1)).alias("_c"))
-    buckets = buckets.withColumn("_cum", F.sum("_c").over(everything))
-    buckets = buckets.where(overlapping(buckets, "_cum", "_c")).select(
-        "_k", (F.col("_cum") - F.col("_c")).alias("_before_k"))
-
-    in_buckets = rows.join(buckets, "_k", "left_semi")
-    values = in_buckets.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    within = Window.partitionBy("_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = values.join(buckets, "_k", "inner").withColumn(
-        "_cum", F.col("_before_k") + F.sum("_c").over(within))
-    values = values.where(overlapping(values, "_cum", "_c")).select(
-        "_k", "_v", (F.col("_cum") - F.col("_c")).alias("_before_v"))
-
-    # Inside the values on the page, count per coarse bucket of the tie column
-    # too, so no single value - however many rows share it - is numbered in
-    # one task: only the tie buckets overlapping the page are numbered.
-    page = rows.join(values, ["_k", "_v"], "inner")
-    page = page.withColumn("_tb", _bucket(F.col("_t"), df.schema[tie].dataType))
-    ties = page.groupBy("_k", "_v", "_before_v", "_tb").agg(F.count(F.lit(1)).alias("_c"))
-    in_value = (Window.partitionBy("_k", "_v").orderBy("_tb")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ties = ties.withColumn("_cum", F.col("_before_v") + F.sum("_c").over(in_value))
-    ties = ties.where(overlapping(ties, "_cum", "_c")).select(
-        "_k", "_v", "_tb", (F.col("_cum") - F.col("_c")).alias("_before_t"))
-    chosen = page.join(ties, ["_k", "_v", "_tb"], "inner")
-    numbered = chosen.withColumn(
-        "position",
-        F.col("_before_t") + F.row_number().over(Window.partitionBy("_k", "_v", "_tb").orderBy("_t")))
-    numbered = numbered.where((F.col("position") >= lo) & (F.col("position") <= hi))
-    return numbered.select(F.col("position").cast("long"), F.col("_t").alias(tie), F.col("_v").alias(value))
+    up_to_here = (Window.unboundedPreceding, Window.currentRow)
+
+    def on_page(table: DataFrame) -> DataFrame:
+        """The rows of ``table`` whose positions ``_before + 1 .. _before + _c`` overlap the page."""
+        return table.where((F.col("_before") < hi) & (F.col("_before") + F.col("_c") >= lo))
+
+    values = rows.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_k", _bucket(F.col("_v"), df.schema[value].dataType))
+    buckets = values.groupBy("_k").agg(F.sum("_c").alias("_c"))
+    buckets = on_page(buckets.withColumn("_before", F.sum("_c").over(Window.orderBy("_k").rowsBetween(*up_to_here)) - F.col("_c")))
+    within = Window.partitionBy("_k").orderBy("_v").rowsBetween(*up_to_here)
+    values = values.join(F.broadcast(buckets.select("_k", F.col("_before").alias("_before_k"))), "_k").withColumn(
+        "_before", F.col("_before_k") + F.sum("_c").over(within) - F.col("_c"))
+    page = rows.join(F.broadcast(on_page(values).select("_v", F.col("_before").alias("_before_v"))), "_v").withColumn(
+        "_tb", _bucket(F.col("_t"), df.schema[tie].dataType))
+    ties = page.groupBy("_v", "_before_v", "_tb").agg(F.count(F.lit(1)).alias("_c"))
+    in_value = Window.partitionBy("_v").orderBy("_tb").rowsBetween(*up_to_here)
+    ties = on_page(ties.withColumn("_before", F.col("_before_v") + F.sum("_c").over(in_value) - F.col("_c")))
+    # A NULL tie has a NULL bucket, which comes first like the tie itself.
+    same_bucket = (F.col("p._v") == F.col("b._v")) & F.col("p._tb").eqNullSafe(F.col("b._tb"))
+    chosen = page.alias("p").join(F.broadcast(ties.select("_v", "_tb", "_before")).alias("b"), same_bucket).select("p._v", "p._t", "p._tb", "b._before")
+    position = F.col("_before") + F.row_number().over(Window.partitionBy("_v", "_tb").orderBy("_t"))
+    return (chosen.withColumn("position", position.cast("long")).where(F.col("position").between(lo, hi))
+            .select("position", F.col("_t").alias(tie), F.col("_v").alias(value)))
 
 
 # Sketch accuracy of the approximate quantiles: the rank error is at most

@@ -36,3 +36,17 @@ def test_scans_are_pruned(spark, sf001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.top_paid_per_department(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_a_ranking_page_shuffles_counts_and_not_rows(spark, sf001):
+    """Every exchange of rows above the scan comes after a partial count or a broadcast list of values."""
+    from staffline.operators.stats import ordered_slice
+    from staffline.sources.tables import read_table
+    page = ordered_slice(read_table(spark, sf001, "salaries"), "salary", "emp_no", 5000, 100)
+    lines = [line.lstrip(" :+-*") for line in _plan(page).splitlines()]
+    for i, line in enumerate(lines):
+        if line.startswith("Exchange"):
+            below = [x.split("(")[0].split(" ")[0] for x in lines[i + 1:]]
+            source = next(x for x in below if x in ("HashAggregate", "BroadcastHashJoin", "FileScan"))
+            assert source != "FileScan", line
+    assert "SortMergeJoin" not in _plan(page)

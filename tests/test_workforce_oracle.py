@@ -33,6 +33,8 @@ CASES = {
     "manager_salaries": sql.MANAGER_SALARIES_SQL,
 }
 
+SORTED = {"salary_by_department", "manager_vs_department", "manager_roster"}
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -40,4 +42,4 @@ def test_matches_reference_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     result = getattr(jobs, name)(spark, folder)
     expected = duck_for(folder).execute(CASES[name]).fetchall()
-    assert_same(result, expected)
+    assert_same(result, expected, ordered=name in SORTED)
