@@ -16,9 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staffline.session import shared_dir
+
 ERA_DAYS = 128
 # Keys with more distinct periods than this are cut into eras.
 BUSY = 1000
+# As many busy keys are broadcast at most, some megabytes; more are joined by a shuffle.
+BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -63,9 +67,12 @@ def merged_timeline(histories: list[History], key: str, busy: int = BUSY) -> Dat
             *[(F.col(v) if v == h.value else F.lit(None).cast(o.rows.schema[v].dataType)).alias(v)
               for v, o in zip(values, histories)])
         periods = part if periods is None else periods.unionByName(part)
-    # Few keys are busy, so this table is small beside the periods; the last start bounds their eras.
+    # The last start bounds a busy key's eras.
+    shared_dir(periods.sparkSession)
     eras = (periods.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.max("start").alias("last_start"))
-            .where(F.col("n") > busy).select(key, F.floor(F.col("last_start") / ERA_DAYS).alias("last_era")))
+            .where(F.col("n") > busy).select(key, F.floor(F.col("last_start") / ERA_DAYS).alias("last_era"))).checkpoint()
+    if eras.count() <= BROADCAST_KEYS:
+        eras = F.broadcast(eras)  # so the rows of a busy key stay where they are until they have their eras
     era = lambda day: F.least(F.floor(day / ERA_DAYS), F.col("last_era"))
     placed = periods.join(eras, key, "left").withColumn("era", F.explode(
         F.when(F.col("last_era").isNull(), F.array(F.lit(0).cast("long")))
