@@ -3,15 +3,16 @@ source database's lenient mode."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.operators.quality import assert_keys_unique
 from staffline.session import shared_dir
-from staffline.sources.sinks import materialize, read_or_empty
+from staffline.sources.sinks import materialize
 from staffline.sources.statements import (
-    COLUMNS, STATEMENT_SCHEMA, StatementLoad, classify_lines, keyed_load)
+    COLUMNS, STATEMENT_SCHEMA, StatementLoad, classify_lines, first_per_key, keyed_load)
+from staffline.sources.versions import TableVersions, replace_keys, with_keys
 
 
 def load_and_store(lines: DataFrame, table_path: str, rejects_path: str) -> StatementLoad:
@@ -29,56 +30,50 @@ def load_and_store(lines: DataFrame, table_path: str, rejects_path: str) -> Stat
     return StatementLoad(accepted, rejects)
 
 
-class StatementStore:
-    """A statement table fed by successive deliveries of statement lines.
-
-    Each delivery is a numbered run of classified lines, written to the ``_run=<n>``
-    partition of ``lines`` and committed last, by writing the run's number.  Readers only see
-    committed runs; one that was stopped part way is redone under the same number.  Lines
-    are known by file name and line number, so a file may come in several deliveries, late
-    or repeatedly.
-
-    Which record keeps a repeated key is decided when the table is read: the first in
-    (file_name, line_no) order over all runs, as if all lines had been loaded at once.
-    """
+REJECTS = T.StructType().add("line_id", "long").add("file_name", "string").add("line_no", "integer").add("reason", "string")
+LINES = T.StructType([*REJECTS.fields, *[T.StructField(f.name, f.dataType) for f in STATEMENT_SCHEMA.fields]])
 
-    def __init__(self, spark, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.root}/{name}", T.StructType.fromDDL(f"{schema}, _run INT"))
-
-    def _write(self, df: DataFrame, name: str, run: int) -> None:
-        (df.withColumn("_run", F.lit(run))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("_run").parquet(f"{self.root}/{name}"))
+class StatementStore:
+    """A statement table and its rejects, fed by successive deliveries of statement lines.
 
-    def lines(self) -> DataFrame:
-        """All committed lines, typed, with the format rule that each one breaks, if any."""
-        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATEMENT_SCHEMA.fields)
-        schema = f"line_id BIGINT, file_name STRING, line_no INT, {fields}, reason STRING"
-        return self._read("lines", schema).join(self._read("commits", "run INT").select("_run"), "_run", "left_semi").drop("_run")
+    Lines are known by file name and line number, so a file may come in several deliveries, late
+    or repeatedly.  Of a repeated key, the first record in (file_name, line_no) order is kept, as if
+    all lines had been loaded at once.  ``lines`` holds every line's values for that, with the reason
+    why it is no record of the table; a delivery decides again only on lines that share a key with it.
+    """
 
-    def load(self) -> StatementLoad:
-        """The accepted records and the rejected lines of all committed runs."""
-        return keyed_load(self.lines())
+    def __init__(self, spark: SparkSession, root: str):
+        self.tables = TableVersions(spark, root, {
+            "lines": LINES, "statements": STATEMENT_SCHEMA, "rejects": REJECTS})
 
     def table(self) -> DataFrame:
-        return self.load().accepted.select(*COLUMNS)
+        return self.tables.read("statements")
 
     def rejects(self) -> DataFrame:
-        return self.load().rejects
-
-    def apply(self, lines: DataFrame) -> int | None:
-        """Load one delivery of statement lines; return its run number, or None if nothing was new."""
-        shared_dir(self.spark)
-        known = self.lines().select("file_name", "line_no")
-        new = classify_lines(lines).join(known, ["file_name", "line_no"], "left_anti").checkpoint(eager=True)
+        return self.tables.read("rejects")
+
+    def apply(self, lines: DataFrame) -> bool:
+        """Load one delivery of statement lines; return whether it held any new one."""
+        tables = self.tables
+        shared_dir(tables.spark)
+        stored = tables.read("lines")
+        new = with_keys(classify_lines(lines), stored.select("file_name", "line_no"), "left_anti").checkpoint()
         if new.isEmpty():
-            return None
-        last = self._read("commits", "run INT").agg(F.max("_run").alias("run")).first()
-        run = (last["run"] or 0) + 1
-        self._write(new, "lines", run)
-        self._write(self.spark.range(1).select(F.lit(run).alias("run")), "commits", run)
-        return run
+            return False
+        valid = new.where("reason IS NULL")
+        keys = valid.select("key_primary").distinct()
+        known = stored.where("reason IS NULL OR reason IN ('duplicate_key', 'duplicate_seq')")
+        same_key = with_keys(known, keys).unionByName(valid)
+        # A record that loses its key gives way to the next one with its sequence number.
+        numbers = same_key.select("xls_row_seq").distinct()
+        first = with_keys(known.where("reason IS NULL OR reason = 'duplicate_seq'"), keys, "left_anti")
+        open_again = same_key.unionByName(with_keys(first, numbers)).drop("reason").checkpoint()
+        decided = first_per_key(open_again)
+        rows = (decided.accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(decided.rejects)
+                .unionByName(new.where("reason IS NOT NULL")))
+        version = tables.begin()
+        done = tables.write(version, "lines", replace_keys(stored, open_again.select("line_id"), rows))
+        tables.write(version, "statements", done.where("reason IS NULL"))
+        tables.write(version, "rejects", done.where("reason IS NOT NULL"))
+        return True

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,13 +73,3 @@ def keyed_layout(df: DataFrame, table: str, key: Sequence[str], sort: Sequence[s
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.saveAsTable(table)
     return spark.table(table)
-
-
-def read_or_empty(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read the Parquet table at ``path``, or an empty table if nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise

@@ -197,6 +197,7 @@ def first_per_key(valid: DataFrame) -> StatementLoad:
 
     Both steps are partial aggregates of ``min(struct(file_name, line_no, ...))``,
     so a key repeated on a third of all lines costs no more than a unique one.
+    The rejects keep their values, with the reason.
     """
     by_key = first_record(valid, "key_primary")
     by_seq = first_record(by_key, "xls_row_seq")
@@ -204,8 +205,7 @@ def first_per_key(valid: DataFrame) -> StatementLoad:
         "reason", F.lit("duplicate_key"))
     dup_seq = by_key.join(by_seq.select("line_id"), "line_id", "left_anti").withColumn(
         "reason", F.lit("duplicate_seq"))
-    rejects = dup_key.unionByName(dup_seq).select("line_id", "file_name", "line_no", "reason")
-    return StatementLoad(by_seq, rejects)
+    return StatementLoad(by_seq, dup_key.unionByName(dup_seq))
 
 
 def load_statements(lines: DataFrame) -> StatementLoad:
@@ -222,7 +222,7 @@ def keyed_load(classified: DataFrame) -> StatementLoad:
     keyed = first_per_key(valid)
     format_rejects = classified.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "reason")
-    return StatementLoad(keyed.accepted, format_rejects.unionByName(keyed.rejects))
+    return StatementLoad(keyed.accepted, format_rejects.unionByName(keyed.rejects.select(format_rejects.columns)))
 
 
 # -- the source database's lenient load -------------------------------------------

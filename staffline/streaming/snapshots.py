@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from staffline.session import shared_dir
 from staffline.sources.tables import DEPT_EMP, SALARIES
-from staffline.streaming.stores import DEPARTMENT, SALARY, RunStore, Snapshot, StoredTable, newest
+from staffline.sources.versions import TableVersions, replace_keys, with_keys
+from staffline.streaming.stores import DEPARTMENT, SALARY, Snapshot
 
 
 def run_stream(spark: SparkSession, source: DataFrame, on_batch: Callable[[DataFrame, int], None],
@@ -107,54 +108,48 @@ def stats_from_value_counts(counts: DataFrame) -> DataFrame:
 class DepartmentSalaryStats:
     """Per-department salary statistics kept current as pay and assignments change.
 
-    State: both snapshots and, per department, the count of employees at each
-    salary value.  When an employee changes department or pay, a run takes one
-    off the old pair's count and adds one to the new pair's; the statistics of
-    the touched departments are then computed exactly from their counts.
+    Stored with them are both snapshots and, per department, the count of
+    employees at each salary value.  When an employee changes department or pay,
+    one is taken off the old pair's count and added to the new pair's; the
+    statistics of the touched departments are then computed exactly from their counts.
     """
 
     def __init__(self, spark: SparkSession, root: str, employees: DataFrame):
         self.employees = employees.select("emp_no")
-        self.store = RunStore(spark, root, [
-            SALARY, DEPARTMENT,
-            StoredTable("value_counts", VALUE_COUNT_SCHEMA, lambda rows: rows.groupBy("dept_no", "salary")
-                        .agg(F.sum("rows").alias("rows")).where(F.col("rows") != 0)),
-            StoredTable("salary_by_department", STATS_SCHEMA, lambda rows: newest("dept_no")(rows).where(F.col("n").isNotNull()))])
-
-    def _pairs(self, changed: DataFrame, count: int, run: str | None = None) -> DataFrame:
-        """(dept_no, salary) of each changed employee, counting ``count``."""
-        keys = changed.distinct()
-        pay, department = (h.current(self.store.state(h.name, run, keys)) for h in (SALARY, DEPARTMENT))
-        return (changed.join(department.select("emp_no", "dept_no"), "emp_no", "left")
-                       .join(pay.select("emp_no", "salary"), "emp_no", "left")
-                       .select("dept_no", "salary", F.lit(count).cast("long").alias("rows")))
+        self.tables = TableVersions(spark, root, {
+            SALARY.state: SALARY.state_schema, DEPARTMENT.state: DEPARTMENT.state_schema,
+            "value_counts": VALUE_COUNT_SCHEMA, "salary_by_department": STATS_SCHEMA})
 
     def merge(self, pay: DataFrame, assignments: DataFrame) -> None:
-        store = self.store
-        shared_dir(store.spark)
-        run = store.begin()
+        tables = self.tables
+        shared_dir(tables.spark)
+        version, before = tables.begin(), {name: tables.read(name) for name in tables.tables}
         changed = self.employees.join(pay.select("emp_no").unionByName(assignments.select("emp_no")), "emp_no", "left_semi").checkpoint()
-        old = self._pairs(changed, -1)
-        if store.is_empty():  # every employee starts with no department and no salary
-            old = old.unionByName(self.employees.select(
-                F.lit(None).cast("string").alias("dept_no"), F.lit(None).cast("int").alias("salary"), F.lit(1).cast("long").alias("rows")))
-        old = old.checkpoint()
-        store.write(SALARY.name, SALARY.partial(pay), run)
-        store.write(DEPARTMENT.name, DEPARTMENT.partial(assignments), run)
-        delta = (old.unionByName(self._pairs(changed, 1, run)).groupBy("dept_no", "salary")
-                 .agg(F.sum("rows").alias("rows")).where(F.col("rows") != 0).checkpoint())
-        store.write("value_counts", delta, run)
+        after = {h.state: tables.write(version, h.state, h.merged(before[h.state], rows))
+                 for h, rows in ((SALARY, pay), (DEPARTMENT, assignments))}
+
+        def pairs(people: DataFrame, states: dict[str, DataFrame], count: int) -> DataFrame:
+            """(dept_no, salary) of each of the ``people``, counting ``count``."""
+            keys = people.distinct()
+            salary, department = (h.current(with_keys(states[h.state], keys)) for h in (SALARY, DEPARTMENT))
+            return (people.join(department.select("emp_no", "dept_no"), "emp_no", "left")
+                          .join(salary.select("emp_no", "salary"), "emp_no", "left")
+                          .select("dept_no", "salary", F.lit(count).cast("long").alias("rows")))
+
+        if tables.newest() is None:  # nobody is counted yet
+            delta = pairs(self.employees, after, 1)
+        else:
+            delta = pairs(changed, after, 1).unionByName(pairs(changed, before, -1))
+        delta = delta.groupBy("dept_no", "salary").agg(F.sum("rows").alias("rows")).where("rows <> 0").checkpoint()
+        values = delta.select("dept_no", "salary")
+        counts = with_keys(before["value_counts"], values).unionByName(delta).groupBy("dept_no", "salary").agg(F.sum("rows").alias("rows"))
+        counts = tables.write(version, "value_counts", replace_keys(before["value_counts"], values, counts.where("rows <> 0")))
         departments = delta.select("dept_no").distinct()
-        stats = stats_from_value_counts(store.state("value_counts", run, departments))
-        # A department that nobody is left in gets a row of NULLs, which hides its older ones.
-        values = [f for f in STATS_SCHEMA.fields if f.name != "dept_no"]
-        none = departments.select("dept_no", *[F.lit(None).cast(f.dataType).alias(f.name) for f in values])
-        store.write("salary_by_department", stats.unionByName(none).groupBy("dept_no").agg(
-            *[F.max(f.name).alias(f.name) for f in values]), run)
-        store.commit(run)
+        tables.write(version, "salary_by_department", replace_keys(
+            before["salary_by_department"], departments, stats_from_value_counts(with_keys(counts, departments))))
 
     def table(self) -> DataFrame:
-        return self.store.state("salary_by_department")
+        return self.tables.read("salary_by_department")
 
 
 def department_stats_stream(spark: SparkSession, pay_landing: str, assignment_landing: str,

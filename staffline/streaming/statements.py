@@ -2,8 +2,8 @@
 
 Each micro-batch of lines is one delivery of ``StatementStore.apply``: typed
 and validated like the batch load, with first-wins keys judged against all
-lines loaded before.  The stream checkpoint and the store's committed runs
-together make a restart lose and repeat nothing.
+lines loaded before.  The stream's checkpoint names the files of each batch and
+the store knows its lines, so a restart loses and repeats nothing.
 """
 
 from __future__ import annotations

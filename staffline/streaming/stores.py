@@ -1,163 +1,73 @@
 """Snapshots kept current by merging batches instead of rebuilding.
 
-A snapshot is an aggregate over its history rows, and every aggregate used here is a max or
-a min of structs.  So a batch is reduced by itself, its result is stored as a run, and the
-same aggregate over all runs gives the snapshot: a merge writes only the keys of its batch,
-and merging a batch twice changes nothing.
-
-``RunStore`` makes the runs of several tables visible together.  What a merge has written
-counts from its last write on, the commit; a merge that is stopped before leaves the store
-as it was, and can be repeated.
+A snapshot reduces all rows of a key to the latest, so reducing it again together with the rows
+of a batch gives the snapshot over both.  A merge does that for the keys of its batch only and
+copies the other rows; merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.operators.snapshot import current_manager, rows_at_group_max
-from staffline.sources.sinks import read_or_empty
-from staffline.sources.tables import DEPT_MANAGER
-
-RUN = "_run"
+from staffline.operators.snapshot import current_department, current_manager
+from staffline.sources.tables import DEPT_EMP, DEPT_MANAGER, SALARIES
+from staffline.sources.versions import TableVersions, replace_keys, with_keys
 
 
 @dataclass(frozen=True)
-class StoredTable:
-    """A table stored in runs; ``merged`` reduces the rows of all runs (numbered by ``_run``) to its state."""
+class History:
+    """A history's snapshot ``name`` and the table ``state`` that it is kept current from.
+
+    ``reduce`` turns history rows, earlier state or both into the state of their keys.
+    """
 
     name: str
     schema: T.StructType
-    merged: Callable[[DataFrame], DataFrame]
-
-
-class RunStore:
-    """Tables below ``root`` that change together, one merge at a time."""
-
-    def __init__(self, spark: SparkSession, root: str, tables: Sequence[StoredTable]):
-        self.spark, self.root, self.tables = spark, root.rstrip("/"), {t.name: t for t in tables}
-
-    def _commits(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.root}/commits", T.StructType.fromDDL(f"{RUN} STRING, whole BOOLEAN"))
-
-    def begin(self) -> str:
-        """A name for a new run; it sorts after all committed ones."""
-        last = self._commits().agg(F.max(RUN)).first()[0]
-        return f"r{int(last[1:13]) + 1 if last else 1:012d}-{uuid.uuid4().hex}"
-
-    def write(self, name: str, rows: DataFrame, run: str) -> None:
-        (rows.select(*self.tables[name].schema.fieldNames()).withColumn(RUN, F.lit(run))
-             .write.mode("append").partitionBy(RUN).parquet(f"{self.root}/{name}"))
+    state: str
+    state_schema: T.StructType
+    key: str
+    reduce: Callable[[DataFrame], DataFrame]
+    current: Callable[[DataFrame], DataFrame] = lambda state: state
 
-    def commit(self, run: str, whole: bool = False) -> None:
-        """Make the run visible; a ``whole`` one stands for all runs before it."""
-        (self.spark.range(1).select(F.lit(run).alias(RUN), F.lit(whole).alias("whole"))
-             .coalesce(1).write.mode("append").parquet(f"{self.root}/commits"))
+    def merged(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        """``state`` after the rows of ``batch``."""
+        keys = batch.select(self.key).distinct()
+        rows = with_keys(state, keys).unionByName(batch.select(*self.schema.fieldNames()), allowMissingColumns=True)
+        return replace_keys(state, keys, self.reduce(rows))
 
-    def is_empty(self) -> bool:
-        return self._commits().isEmpty()
 
-    def state(self, name: str, run: str | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table after all committed runs, and after the open ``run`` if given.
+def _latest_pay(rows: DataFrame) -> DataFrame:
+    """Each employee's last row by start, end and amount, with the latest end of all their rows."""
+    best = F.max(F.struct("from_date", "to_date", "salary")).alias("best")
+    return (rows.groupBy("emp_no").agg(best, F.max(F.greatest("to_date", "last_end")).alias("last_end"))
+            .select("emp_no", "best.salary", "best.from_date", "best.to_date", "last_end"))
 
-        With ``keys``, only for the values of its columns; NULL matches NULL.
-        """
-        table, commits = self.tables[name], self._commits()
-        first = commits.filter("whole").agg(F.max(RUN)).first()[0] or ""
-        runs = commits.select(RUN)
-        if run is not None:
-            runs = runs.unionByName(self.spark.range(1).select(F.lit(run).alias(RUN)))
-        rows = read_or_empty(self.spark, f"{self.root}/{name}", T.StructType([*table.schema.fields, T.StructField(RUN, T.StringType())]))
-        rows = rows.filter(F.col(RUN) >= first).join(runs, RUN, "left_semi")
-        if keys is not None:
-            wanted = keys.toDF(*[f"_key_{c}" for c in keys.columns])
-            rows = rows.join(wanted, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys.columns], "left_semi")
-        return table.merged(rows).select(*table.schema.fieldNames())
 
-    def compact(self) -> None:
-        """Store every table's state as one run, which later reads begin with."""
-        run = self.begin()
-        for name in self.tables:
-            self.write(name, self.state(name), run)
-        self.commit(run, whole=True)
-
-
-def newest(key: str) -> Callable[[DataFrame], DataFrame]:
-    """Keep each key's rows of the last run that has any."""
-    def merged(rows: DataFrame) -> DataFrame:
-        last = rows.groupBy(F.col(key).alias("_key")).agg(F.max(RUN).alias("_last"))
-        return rows.join(last, F.col(key).eqNullSafe(F.col("_key")) & (F.col(RUN) == F.col("_last")), "left_semi")
-
-    return merged
-
-
-# -- the three history snapshots as mergeable states ----------------------------
-
-@dataclass(frozen=True)
-class History(StoredTable):
-    """A history table's snapshot: ``partial`` reduces a batch of rows to a state, ``current`` reads the snapshot from it."""
-
-    partial: Callable[[DataFrame], DataFrame]
-    current: Callable[[DataFrame], DataFrame]
-
-
-def _salary_partial(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("emp_no").agg(
-        F.max(F.struct("from_date", "to_date", "salary")).alias("best"), F.max("to_date").alias("max_to"))
-
-
-def _department_partial(rows: DataFrame) -> DataFrame:
-    key = F.struct((-F.unix_date("to_date")).alias("neg_to"),
-                   F.col("from_date").isNull().alias("neg_from_null"),
-                   (-F.unix_date("from_date")).alias("neg_from"),
-                   "dept_no", "from_date", "to_date")
-    return rows.where(F.col("to_date").isNotNull()).groupBy("emp_no").agg(F.min(key).alias("best"))
-
-
-# The row holding both the latest start and the latest end.
-SALARY = History(
-    "current_salary",
-    T.StructType().add("emp_no", "long").add("max_to", "date").add(
-        "best", T.StructType().add("from_date", "date").add("to_date", "date").add("salary", "integer")),
-    merged=lambda rows: rows.groupBy("emp_no").agg(F.max("best").alias("best"), F.max("max_to").alias("max_to")),
-    partial=_salary_partial,
-    current=lambda state: state.where(F.col("best.to_date") == F.col("max_to")).select(
-        "emp_no", "best.salary", "best.from_date", "best.to_date"))
-
-# The latest end, then the latest start, then the smallest dept_no.
-DEPARTMENT = History(
-    "current_department",
-    T.StructType().add("emp_no", "long").add(
-        "best", T.StructType().add("neg_to", "integer").add("neg_from_null", "boolean").add("neg_from", "integer")
-        .add("dept_no", "string").add("from_date", "date").add("to_date", "date")),
-    merged=lambda rows: rows.groupBy("emp_no").agg(F.min("best").alias("best")),
-    partial=_department_partial,
-    current=lambda state: state.select("emp_no", "best.dept_no", "best.from_date", "best.to_date"))
-
-# Every row on its department's latest end.
-MANAGER = History(
-    "current_manager",
-    DEPT_MANAGER,
-    merged=lambda rows: rows_at_group_max(rows.drop(RUN), ["dept_no"], "to_date"),
-    partial=current_manager,
-    current=lambda state: state)
+# An employee whose latest start and latest end are on different rows has no current salary, but still a state.
+SALARY = History("current_salary", SALARIES, "latest_pay", T.StructType([*SALARIES.fields, T.StructField("last_end", T.DateType())]),
+                 "emp_no", _latest_pay, lambda state: state.where("to_date = last_end").select("emp_no", "salary", "from_date", "to_date"))
+DEPARTMENT = History("current_department", DEPT_EMP, "current_department", DEPT_EMP, "emp_no", current_department)
+MANAGER = History("current_manager", DEPT_MANAGER, "current_manager", DEPT_MANAGER, "dept_no", current_manager)
 
 
 class Snapshot:
     """The snapshot of one history, kept current below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, history: History):
-        self.store, self.history = RunStore(spark, path, [history]), history
+        self.history = history
+        self.tables = TableVersions(spark, path, {history.state: history.state_schema, history.name: history.schema})
 
     def merge(self, batch: DataFrame) -> None:
-        run = self.store.begin()
-        self.store.write(self.history.name, self.history.partial(batch), run)
-        self.store.commit(run)
+        history, tables = self.history, self.tables
+        version = tables.begin()
+        state = tables.write(version, history.state, history.merged(tables.read(history.state), batch))
+        if history.name != history.state:
+            tables.write(version, history.name, history.current(state))
 
     def snapshot(self) -> DataFrame:
-        return self.history.current(self.store.state(self.history.name))
+        return self.tables.read(self.history.name)

@@ -3,7 +3,7 @@
 A batch may carry new employees and new rows of the three histories.  Each
 component snapshot takes in its rows; then only the employees touched by the
 batch - their own rows, or a change of manager in a department - have their
-wide row rebuilt.  All of it becomes visible with one commit.
+wide row rebuilt; all others are copied.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from staffline.plans.workforce import WIDE_COLUMNS, wide_from_snapshots
 from staffline.session import shared_dir
 from staffline.sources.tables import EMPLOYEES
-from staffline.streaming.stores import (
-    DEPARTMENT, MANAGER, SALARY, History, RunStore, StoredTable, newest)
+from staffline.sources.versions import TableVersions, replace_keys, with_keys
+from staffline.streaming.stores import DEPARTMENT, MANAGER, SALARY
 
 
 def _wide_schema() -> T.StructType:
@@ -36,36 +36,31 @@ WIDE_SCHEMA = _wide_schema()
 
 
 class EmployeeTableStore:
-    """All snapshots behind the wide table, plus the wide table itself, under ``root``."""
+    """The wide table and all snapshots behind it, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, departments: DataFrame):
         self.departments = departments
-        self.store = RunStore(spark, root, [
-            SALARY, DEPARTMENT, MANAGER, StoredTable("employees", EMPLOYEES, newest("emp_no")),
-            StoredTable("all_employees", WIDE_SCHEMA, newest("emp_no"))])
+        self.tables = TableVersions(spark, root, {
+            "employees": EMPLOYEES, **{h.state: h.state_schema for h in (DEPARTMENT, SALARY, MANAGER)}, "all_employees": WIDE_SCHEMA})
 
     def merge(self, employees: DataFrame, dept_emp: DataFrame, dept_manager: DataFrame,
               salaries: DataFrame) -> None:
-        store = self.store
-        shared_dir(store.spark)
-        run = store.begin()
-        store.write("employees", employees, run)
-        for history, rows in ((DEPARTMENT, dept_emp), (SALARY, salaries), (MANAGER, dept_manager)):
-            store.write(history.name, history.partial(rows), run)
+        tables = self.tables
+        shared_dir(tables.spark)
+        version, before = tables.begin(), {name: tables.read(name) for name in tables.tables}
+        after = {h.state: tables.write(version, h.state, h.merged(before[h.state], rows))
+                 for h, rows in ((DEPARTMENT, dept_emp), (SALARY, salaries), (MANAGER, dept_manager))}
+        people = tables.write(version, "employees", replace_keys(
+            before["employees"], employees.select("emp_no").distinct(), employees))
         # Managers that came or went: a row or so for each department.
-        before, after = store.state(MANAGER.name), store.state(MANAGER.name, run)
-        managers = before.exceptAll(after).unionByName(after.exceptAll(before))
+        was, now = before[MANAGER.state], after[MANAGER.state]
+        managers = was.exceptAll(now).unionByName(now.exceptAll(was))
         affected = (employees.select("emp_no").unionByName(dept_emp.select("emp_no"))
                     .unionByName(salaries.select("emp_no")).unionByName(managers.select("emp_no"))
                     .distinct().checkpoint())
-
-        def current(history: History) -> DataFrame:
-            return history.current(store.state(history.name, run, affected))
-
-        rows = wide_from_snapshots(store.state("employees", run, affected), current(DEPARTMENT), current(SALARY),
-                                   after.join(affected, "emp_no", "left_semi"), self.departments)
-        store.write("all_employees", rows, run)
-        store.commit(run)
+        department, salary, manager = (h.current(with_keys(after[h.state], affected)) for h in (DEPARTMENT, SALARY, MANAGER))
+        rows = wide_from_snapshots(with_keys(people, affected), department, salary, manager, self.departments)
+        tables.write(version, "all_employees", replace_keys(before["all_employees"], affected, rows))
 
     def table(self) -> DataFrame:
-        return self.store.state("all_employees").select(*WIDE_COLUMNS)
+        return self.tables.read("all_employees")

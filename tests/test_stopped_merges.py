@@ -8,10 +8,13 @@ from datetime import date
 import pytest
 
 from staffline.operators.stats import describe
+from staffline.plans.loading import StatementStore
 from staffline.plans.workforce import all_employees
+from staffline.sources.statements import COLUMNS, load_statements
 from staffline.sources.tables import DEPARTMENTS, DEPT_EMP, DEPT_MANAGER, EMPLOYEES, SALARIES, HistoryTables
 from staffline.streaming.snapshots import DepartmentSalaryStats
-from staffline.streaming.stores import SALARY, RunStore, Snapshot
+from staffline.sources.versions import TableVersions
+from staffline.streaming.stores import SALARY, Snapshot
 from staffline.streaming.upserts import EmployeeTableStore
 from tests.compare import assert_same
 
@@ -45,7 +48,7 @@ def batches(spark):
 
 def stop_everywhere(monkeypatch, merge) -> None:
     """Run ``merge`` with a stop before its first write, its second, and so on, then to its end."""
-    write, commit = RunStore.write, RunStore.commit
+    write = TableVersions.write
     left = 0
 
     def counted(action):
@@ -57,8 +60,7 @@ def stop_everywhere(monkeypatch, merge) -> None:
             return action(*args, **more)
         return run
 
-    monkeypatch.setattr(RunStore, "write", counted(write))
-    monkeypatch.setattr(RunStore, "commit", counted(commit))
+    monkeypatch.setattr(TableVersions, "write", counted(write))
     for writes in range(20):
         left = writes
         try:
@@ -79,7 +81,6 @@ def test_wide_table(spark, batches, monkeypatch):
     whole = all_employees(HistoryTables(employees=people, departments=departments, dept_emp=dept_emp,
                                         dept_manager=dept_manager, salaries=salaries))
     assert_same(store.table(), whole.collect())
-    store.store.compact()
     store.merge(*batches[1])
     assert_same(store.table(), whole.collect())
 
@@ -96,10 +97,26 @@ def test_department_statistics(spark, batches, monkeypatch):
     assert_same(stats.table(), want)
 
 
-def test_merge_writes_only_its_keys(spark, batches):
-    root = tempfile.mkdtemp(prefix="runs-")
+def test_snapshot_is_a_plain_table(spark, batches):
+    root = tempfile.mkdtemp(prefix="versions-")
     snapshot = Snapshot(spark, root, SALARY)
-    for batch in batches:
+    for batch in (*batches, batches[1]):
         snapshot.merge(batch[3])
-    written = spark.read.parquet(f"{root}/{SALARY.name}").groupBy("_run").count().orderBy("_run").collect()
-    assert [r["count"] for r in written] == [3, 2]
+    stored = spark.read.parquet(f"{root}/{snapshot.tables.newest()}/current_salary")
+    assert sorted(stored.select("emp_no", "salary").collect()) == [(1, 100), (2, 250), (3, 300), (4, None)]
+
+
+def test_late_statement_frees_a_number(spark):
+    """Made-up lines: an earlier record of key 1 arrives late, so its old record gives number 5 to key 2."""
+    def lines(name, *rows):
+        text = "{}\ta\tb\t{}\ts\tf\t1\tr\ti\t2020-01-02 03:04:05"
+        return spark.createDataFrame([(ord(name) * 100 + i, name, i + 2, text.format(*r)) for i, r in enumerate(rows)],
+                                     "line_id long, file_name string, line_no int, line string")
+
+    late, early = lines("a", (1, 9)), lines("b", (1, 5), (2, 5), (3, 7), (4, 9), (5, None))
+    store = StatementStore(spark, tempfile.mkdtemp(prefix="versions-"))
+    assert store.apply(early) and store.apply(late) and not store.apply(early)
+    whole = load_statements(early.unionByName(late))
+    assert_same(store.table(), whole.accepted.select(*COLUMNS).collect())
+    assert_same(store.rejects(), whole.rejects.collect())
+    assert sorted(r["key_primary"] for r in store.table().collect()) == [1, 2, 3]
