@@ -4,7 +4,12 @@ A rolling hash over each run of ``least_lines`` lines stands for the passage tha
 and a line that is long enough to be a passage by itself has one of its own.  These hashes are
 grouped over the whole corpus, and every passage stays only where it stands first: in the document
 with the smallest id.  All lines of a longer passage are covered by the runs inside it, so it
-goes completely, wherever it stands and whatever surrounds it.
+goes completely, wherever it stands and whatever surrounds it.  No line goes that its document is the
+first to hold together with a neighbour if another document repeats the two, so every
+repeated run of ``least_lines`` lines stays whole somewhere.
+
+Neighbouring lines with few letters, such as closing braces or short imports, are alike in texts
+that have nothing else in common.  They only go as part of a stretch with ``least_letters`` letters.
 
 Everything here is a DataFrame expression; a text never leaves the JVM.
 """
@@ -26,9 +31,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _passages(text: Column, least_lines: int, least_chars: int) -> Column:
-    """The passages of a text: two hashes, the first line ``at``, the number of ``lines``, and whether it stands there ``again``.
+    """The passages of a text: two hashes, the first line ``at``, the number of ``lines``, and two flags.
 
-    Two occurrences of a passage in one text do not overlap.
+    ``leading`` marks a passage's first occurrence in the text, ``again`` one that an earlier occurrence does not overlap.
     """
     def of(lines: Column) -> Column:
         def passage(at: Column, n: int) -> Column:
@@ -41,13 +46,13 @@ def _passages(text: Column, least_lines: int, least_chars: int) -> Column:
         return F.sort_array(F.array_compact(F.concat(runs, long)))
 
     def marked(found: Column) -> Column:
-        def again(p: Column, i: Column) -> Column:
+        def flags(p: Column, i: Column) -> list[Column]:
             # Equal passages are neighbours, in the order of their places.
-            earlier = [F.get(found, i - k) for k in range(1, least_lines + 1)]
-            same = [(e["hash"] == p["hash"]) & (e["check"] == p["check"]) & (p["at"] - e["at"] >= p["lines"]) for e in earlier]
-            return F.coalesce(F.greatest(*same, F.lit(False)), F.lit(False))
+            same = [F.when((e["hash"] == p["hash"]) & (e["check"] == p["check"]), p["at"] - e["at"])
+                    for e in (F.get(found, i - k) for k in range(1, least_lines + 1))]
+            return [same[0].isNull().alias("leading"), F.coalesce(F.greatest(*same, F.lit(0)) >= p["lines"], F.lit(False)).alias("again")]
 
-        return F.transform(found, lambda p, i: F.struct(*[p[c].alias(c) for c in ("hash", "check", "at", "lines")], again(p, i).alias("again")))
+        return F.transform(found, lambda p, i: F.struct(*[p[c].alias(c) for c in ("hash", "check", "at", "lines")], *flags(p, i)))
 
     return let(let(F.split(text, "\n", -1), of), marked)
 
@@ -64,15 +69,16 @@ def _first_holders(passages: DataFrame, repeated: DataFrame) -> DataFrame:
     return found.select(*passages.columns, F.coalesce("_common", "first").alias("first"))
 
 
-def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           least_lines: int = 2, least_chars: int = 250) -> DataFrame:
+def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_lines: int = 2,
+                           least_chars: int = 250, least_letters: int = 100, count_col: str = "removed_chunks") -> DataFrame:
     """Remove passages that occur in a document of smaller id, or earlier in the same one.
 
     A passage is any run of ``least_lines`` lines or more, or a single line of ``least_chars``
-    characters.  Returns all columns of ``df`` with the shortened text, and ``removed_chunks``,
-    the number of places where lines were taken out.  Null texts stay null, a text without lasting
-    lines becomes empty, and ids must be unique: rows with a null id are left as they are, and
-    rows that share one keep what they have in common.
+    characters; stretches of removed lines have ``least_letters`` letters and digits or more.
+    Returns all columns of ``df`` with the shortened text, and ``count_col``, the number of
+    places where lines were taken out (it replaces a column of that name).  Null texts stay null, a
+    text without lasting lines becomes empty, and ids must be unique: rows with a null id are left
+    as they are, and rows that share one keep what they have in common.
     """
     # Rows that share an id are told apart by their text.
     own = F.xxhash64(text_col)
@@ -82,20 +88,35 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = (passages.groupBy("hash", "check").agg(F.min("id").alias("first"), F.count("*").alias("n"))
                 .groupBy("hash").agg(F.count("*").alias("passages"), F.min("first").alias("first"), F.sum("n").alias("n"))
                 .filter("passages = 1 and n > 1").select("hash", "first", "n"))
-    gone = (_first_holders(passages.drop("check"), repeated).filter("again or id <> first")
-            .groupBy(F.col("id").alias("_id"), F.col("own").alias("_own")).agg(F.collect_set(F.struct("at", "lines")).alias("_gone")))
+    place = F.struct("at", "lines")
+    found = _first_holders(passages.drop("check"), repeated).withColumn("gone", F.expr("again or id <> first"))
+    gone = (found.filter("gone or leading and id = first").groupBy(F.col("id").alias("_id"), F.col("own").alias("_own"))
+            .agg(F.collect_set(F.when(F.col("gone"), place)).alias("_gone"), F.collect_set(F.when(~F.col("gone"), place)).alias("_first"))
+            .filter(F.size("_gone") > 0))
+
+    def lines_of(places: str) -> Column:
+        return F.flatten(F.transform(places, lambda p: F.sequence(p["at"], p["at"] + p["lines"] - 1)))
 
     def result(lines: Column) -> Column:
-        removed = F.array_distinct(F.flatten(F.transform("_gone", lambda p: F.sequence(p["at"], p["at"] + p["lines"] - 1))))
-        return let(removed, lambda r: F.struct(
-            F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), r), lambda i: F.get(lines, i)), "\n").alias("text"),
-            F.size(F.array_except(r, F.transform(r, lambda i: i + 1))).alias("removed")))
+        def letters(start: Column, end: Column) -> Column:
+            return F.length(F.regexp_replace(F.array_join(F.slice(lines, start + 1, end - start + 1), ""), r"[^\p{L}\p{N}]", ""))
+
+        def stretches(r: Column) -> Column:
+            ends = F.arrays_zip(F.array_except(r, F.transform(r, lambda i: i + 1)).alias("start"), F.array_except(r, F.transform(r, lambda i: i - 1)).alias("end"))
+            return F.filter(ends, lambda s: letters(s["start"], s["end"]) >= least_letters)
+
+        def without(taken: Column) -> Column:
+            out = F.flatten(F.transform(taken, lambda s: F.sequence(s["start"], s["end"])))
+            left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), out)
+            return F.struct(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n").alias("text"), F.size(taken).alias("removed"))
+
+        return let(let(F.array_sort(F.array_except(lines_of("_gone"), lines_of("_first"))), stretches), without)
 
     joined = df.join(gone, (df[id_col] == gone["_id"]) & (own == gone["_own"]), "left")
     done = joined.withColumn("_done", F.when(F.col("_gone").isNotNull(), let(F.split(F.col(text_col), "\n", -1), result)))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.col("_done.text"))
-    return done.select(*[text.alias(c) if c == text_col else F.col(c) for c in df.columns],
-                       F.coalesce("_done.removed", F.lit(0)).alias("removed_chunks"))
+    return done.select(*[text.alias(c) if c == text_col else F.col(c) for c in df.columns if c != count_col],
+                       F.coalesce("_done.removed", F.lit(0)).alias(count_col))
 
 
 def deduplicated_documents(df: DataFrame) -> DataFrame:

@@ -69,6 +69,28 @@ def test_repeated_passages_stay_in_the_first_document(spark):
     assert drop_repeated_passages(df.limit(0)).count() == 0
 
 
+def without_repeats(texts, least_letters):
+    """The texts without lines in pairs that stand in an earlier text, or earlier in the same one, by a plain loop."""
+    first, again = {}, set()
+    for i, t in enumerate(texts):
+        for at, pair in enumerate(zip(t, t[1:])):
+            if first.setdefault(pair, (i, at)) != (i, at):
+                again.add(pair)
+    left = []
+    for i, t in enumerate(texts):
+        pairs = list(enumerate(zip(t, t[1:])))
+        gone = {k for at, p in pairs if first[p] < (i, at - 1) for k in (at, at + 1)}
+        gone -= {k for at, p in pairs if first[p] == (i, at) and p in again for k in (at, at + 1)}
+        stretches = []
+        for k in sorted(gone):
+            if not stretches or stretches[-1][-1] != k - 1:
+                stretches.append([])
+            stretches[-1].append(k)
+        out = {k for run in stretches if sum(c.isalnum() for k in run for c in t[k]) >= least_letters for k in run}
+        left.append("\n".join(line for k, line in enumerate(t) if k not in out))
+    return left
+
+
 def test_repeated_runs_of_short_lines_go_completely(spark):
     pick = random.Random(3)
     texts = [[f"own {i} {k}" for k in range(3)] for i in range(60)]
@@ -77,15 +99,21 @@ def test_repeated_runs_of_short_lines_go_completely(spark):
             start, at = pick.randrange(30), pick.randrange(len(t) + 1)
             t[at:at] = [f"common {k}" for k in range(start, start + pick.randrange(1, 6))]
     texts += [["same"] * 5]
-    first, expected = {}, {}
-    for i, t in enumerate(texts):
-        pairs = [(a, b) for a, b in zip(t, t[1:])]
-        gone = {k for at, p in enumerate(pairs) if first.setdefault(p, (i, at)) < (i, at - 1) for k in (at, at + 1)}
-        expected[i] = "\n".join(line for k, line in enumerate(t) if k not in gone)
     df = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert {r["doc_id"]: r["text"] for r in drop_repeated_passages(df).collect()} == expected
+    for letters in (0, 25):
+        found = {r["doc_id"]: r["text"] for r in drop_repeated_passages(df, least_letters=letters).collect()}
+        assert [found[i] for i in range(len(texts))] == without_repeats(texts, letters)
     twice = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\nb\nd"), (2, "x\ny\nz")], "doc_id long, text string")
-    assert sorted(r["text"] for r in drop_repeated_passages(twice).collect()) == ["a\nb\nc", "d", "x\ny\nz"]
+    assert sorted(r["text"] for r in drop_repeated_passages(twice, least_letters=0).collect()) == ["a\nb\nc", "d", "x\ny\nz"]
+
+
+def test_shared_braces_stay_and_no_passage_is_lost_everywhere(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(45)) for name in "abc")
+    code = ["def one(x) {\n  if (x) {\n    go(x);\n  }\n}\n", "def two(y) {\n  for (y) {\n    stop(y);\n  }\n}\n"]
+    texts = [f"{a}\n{b}", f"{a}\n{b}\n{c}", f"{b}\n{c}", *code]
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, removed_chunks string")
+    found = {r["doc_id"]: (r["text"], r["removed_chunks"]) for r in drop_repeated_passages(df).collect()}
+    assert [found[i] for i in range(5)] == [(texts[0], 0), (f"{b}\n{c}", 1), ("", 1), (code[0], 0), (code[1], 0)]
 
 
 def test_vector_links_equal_brute_force(spark):
