@@ -6,7 +6,7 @@ be scheduled, stored and trended like any other job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import days_between
@@ -184,3 +184,31 @@ def overlapping_salary_periods(salaries: DataFrame) -> DataFrame:
     rows = salaries.select("emp_no", "salary", "from_date", "to_date").distinct()
     rows = rows.where(F.col("from_date") < F.col("to_date"))
     return overlap_profile(rows, "emp_no").select("emp_no", "overlap_pairs", "first_overlap_day", "max_concurrent")
+
+
+def clean_history(t: HistoryTables) -> DataFrame:
+    """Every distinct history row with its number of ``copies`` and its ``outcome``: 'kept', or why it is held back.
+
+    Rows are held back for an unknown employee or department, a missing end, an end before the start,
+    or because another row has the same key.  Of those the one with the latest end is kept, then the
+    latest start, then the greatest salary.
+    """
+    people = t.employees.select("emp_no").distinct().withColumn("_person", F.lit(True))
+    units = t.departments.select("dept_no").distinct().withColumn("_unit", F.lit(True))
+    columns = ("emp_no", "dept_no", "salary", "from_date", "to_date")
+    parts = []
+    for name in ("dept_emp", "dept_manager", "salaries"):
+        rows = getattr(t, name)
+        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).join(people, "emp_no", "left")
+        if "dept_no" in rows.columns:
+            rows = rows.withColumn("salary", F.lit(None).cast("int")).join(units, "dept_no", "left")
+        else:
+            rows = rows.withColumn("dept_no", F.lit(None).cast("string")).withColumn("_unit", F.lit(True))
+        fault = (F.when(F.col("_person").isNull(), "unknown_employee").when(F.col("_unit").isNull(), "unknown_department")
+                 .when(F.col("to_date").isNull(), "no_end").when(F.col("to_date") < F.col("from_date"), "ends_before_start"))
+        rows = rows.select(*columns, "copies", fault.alias("_fault"))
+        # A row with a fault is in a key group of its own kind, so it never displaces a sound one.
+        key = Window.partitionBy("_fault", *KEYS[name]).orderBy(F.desc("to_date"), F.desc("from_date"), F.desc_nulls_last("salary"))
+        outcome = F.coalesce("_fault", F.when(F.row_number().over(key) > 1, "repeated_key").otherwise("kept"))
+        parts.append(rows.select(F.lit(name).alias("table_name"), *columns, outcome.alias("outcome"), "copies"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -169,3 +169,20 @@ SELECT m.dept_no, m.month_end,
        (SELECT count(*) FROM r WHERE r.dept_no = m.dept_no AND last_day(r.to_date) = m.month_end
           AND last_day(r.from_date) < last_day(r.to_date)) AS leavers
 FROM months m"""
+
+CLEAN_HISTORY_TABLES_SQL = """
+WITH r AS (
+  SELECT 'dept_emp' AS table_name, emp_no, dept_no, CAST(NULL AS INT) AS salary, from_date, to_date FROM dept_emp
+  UNION ALL SELECT 'dept_manager', emp_no, dept_no, NULL, from_date, to_date FROM dept_manager
+  UNION ALL SELECT 'salaries', emp_no, NULL, salary, from_date, to_date FROM salaries),
+d AS (SELECT *, count(*) AS copies FROM r GROUP BY ALL),
+f AS (SELECT *, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM employees e WHERE e.emp_no = d.emp_no) THEN 'unknown_employee'
+    WHEN table_name <> 'salaries' AND NOT EXISTS (SELECT 1 FROM departments u WHERE u.dept_no = d.dept_no) THEN 'unknown_department'
+    WHEN to_date IS NULL THEN 'no_end'
+    WHEN to_date < from_date THEN 'ends_before_start' END AS fault FROM d),
+k AS (SELECT *, row_number() OVER (
+    PARTITION BY table_name, emp_no, CASE WHEN table_name = 'salaries' THEN CAST(from_date AS VARCHAR) ELSE dept_no END
+    ORDER BY to_date DESC NULLS LAST, from_date DESC NULLS LAST, salary DESC NULLS LAST) AS place FROM f WHERE fault IS NULL)
+SELECT table_name, emp_no, dept_no, salary, from_date, to_date, CASE WHEN place = 1 THEN 'kept' ELSE 'repeated_key' END AS outcome, copies FROM k
+UNION ALL SELECT table_name, emp_no, dept_no, salary, from_date, to_date, fault, copies FROM f WHERE fault IS NOT NULL"""

@@ -29,7 +29,7 @@ from staffline.operators.quality import assert_unique
 from staffline.session import dataset_dir, shared_dir
 from staffline.sources.sinks import append_rows, export_by_value, keyed_layout, materialize
 from staffline.sources.statements import classify_lines, load_compatible, read_statement_files, split_fields
-from staffline.sources.tables import HistoryTables, read_table
+from staffline.sources.tables import SCHEMAS, HistoryTables, read_table
 
 
 def _tables(spark: SparkSession, folder: str) -> HistoryTables:
@@ -331,6 +331,19 @@ def orphan_history_rows(spark: SparkSession, folder: str) -> DataFrame:
     return audits.orphan_history_rows(_tables(spark, folder))
 
 
+def clean_history_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the three histories with sound rows and unique keys, and all other rows in a quarantine table.
+
+    Returns every distinct row with its outcome.
+    """
+    rows = _store(spark, folder, "history_outcomes", audits.clean_history(_tables(spark, folder)))
+    for name in audits.HISTORY_TABLES:
+        kept = rows.where((F.col("table_name") == name) & (F.col("outcome") == "kept"))
+        _store(spark, folder, f"clean_{name}", kept.select(*SCHEMAS[name].fieldNames()))
+    _store(spark, folder, "history_quarantine", rows.where(F.col("outcome") != "kept"))
+    return rows
+
+
 def invalid_history_periods(spark: SparkSession, folder: str) -> DataFrame:
     return audits.invalid_history_periods(_tables(spark, folder))
 
