@@ -3,7 +3,8 @@
 Sets are tried by size, so a set is only confirmed if no part of it is unique.  One pass over the rows
 estimates the distinct values of many sets by sketches, and sets far below the number of rows are
 ruled out.  The others of one size are confirmed together: rows are counted by set and value, and a
-set is unique if no value occurs twice.
+set is unique if no value occurs twice.  That is tried on a small part of all values first, which
+rules out most sets before all rows are shuffled for them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ SKETCH_ERROR = 0.02
 ENOUGH = 1 - 10 * SKETCH_ERROR
 # Sets of several sizes share a pass if they are no more than this.
 SETS_AT_ONCE = 300
+# In tables of more rows than this, one in ``PARTS`` values is compared first.
+FEW_ROWS, PARTS = 1_000_000, 16
 
 
 def _value_of(columns: tuple[str, ...]) -> Column:
@@ -38,11 +41,30 @@ def _likely(rows: DataFrame, sets: list[tuple[str, ...]], n: int) -> set[tuple[s
     return {sets[r["i"]] for r in counts if r["count"] >= ENOUGH * n}
 
 
-def _unique(rows: DataFrame, sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
-    """The sets on which no two of the distinct ``rows`` agree."""
-    by_set = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), _value_of(s).alias("v")) for i, s in enumerate(sets)]))
-    twice = rows.select(by_set.alias("s")).select("s.*").groupBy("i", "v").count().where("count > 1").select("i").distinct().collect()
-    return [s for i, s in enumerate(sets) if i not in {r["i"] for r in twice}]
+def _repeating(rows: DataFrame, sets: list[tuple[str, ...]], hashes: int, parts: int) -> set[tuple[str, ...]]:
+    """The sets with a value that occurs twice, among one in ``parts`` of their values."""
+    value = lambda s: _value_of(s).alias("v")
+    by_set = rows.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), value(s)) for i, s in enumerate(sets)])).alias("s"))
+    values = by_set.select("s.i", "s.v.*").where(F.pmod("col1", F.lit(parts)) == 0)
+    twice = values.groupBy("i", *["col1", "col2"][:hashes]).count().where("count > 1").select("i").distinct().collect()
+    return {sets[r["i"]] for r in twice}
+
+
+def _unique(rows: DataFrame, sets: list[tuple[str, ...]], n: int) -> list[tuple[str, ...]]:
+    """The sets on which no two of the ``n`` distinct ``rows`` agree.
+
+    In a large table most others repeat among a few of their values already, so only few sets are
+    compared over all rows.  If no 64-bit hash repeats there, no value does; else 128 bits decide.
+    """
+    doubtful = [s for s in sets if len(s) < len(rows.columns)]  # whole rows are distinct
+    if doubtful and n > FEW_ROWS:
+        repeating = _repeating(rows, doubtful, 2, PARTS)
+        sets, doubtful = ([s for s in x if s not in repeating] for x in (sets, doubtful))
+        if doubtful:
+            repeating = _repeating(rows, doubtful, 1, 1)
+            doubtful = [s for s in doubtful if s in repeating]
+    repeating = _repeating(rows, doubtful, 2, 1) if doubtful else set()
+    return [s for s in sets if s not in repeating]
 
 
 def minimal_keys(rows: DataFrame) -> DataFrame:
@@ -71,7 +93,7 @@ def minimal_keys(rows: DataFrame) -> DataFrame:
                 sets += more
             likely |= _likely(rows, sets, n)
         if sure := [s for s in combinations(columns, size) if s in likely and is_open(s)]:
-            found += _unique(rows, sure)
+            found += _unique(rows, sure, n)
     return rows.sparkSession.createDataFrame([(",".join(s), len(s), any(has_null[c] for c in s)) for s in found],
                                              "key_columns string, column_count int, has_null boolean")
 

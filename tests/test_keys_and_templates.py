@@ -10,6 +10,7 @@ from math import ceil
 
 import pytest
 
+from staffline.operators import keys
 from staffline.operators.keys import minimal_keys
 from staffline.plans import jobs
 from staffline.plans.history import statement_templates
@@ -37,6 +38,17 @@ def test_keys_equal_an_exhaustive_search(spark):
     assert {tuple(r) for r in minimal_keys(df).collect()} == {("a", 1, True)}
 
 
+def test_sets_that_repeat_often_are_not_compared_over_all_rows(spark, monkeypatch):
+    """Both columns have nearly as many values as rows, but only the two together are a key."""
+    compared = []
+    whole = keys._repeating
+    monkeypatch.setattr(keys, "_repeating", lambda rows, sets, hashes, parts: compared.append((parts, list(sets))) or whole(rows, sets, hashes, parts))
+    monkeypatch.setattr(keys, "FEW_ROWS", 10_000)
+    rows = spark.range(20_000).selectExpr("id - id % 10 div 9 AS a", "id - (id + 5) % 10 div 9 AS b")
+    assert {tuple(r) for r in minimal_keys(rows).collect()} == {("a,b", 2, False)}
+    assert compared == [(keys.PARTS, [("a",), ("b",)])]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_keys_of_the_tables_are_minimal_and_unique(spark, request, which):
     folder = request.getfixturevalue(which)
