@@ -126,12 +126,12 @@ def employees_without_salary(employees: DataFrame, salaries: DataFrame) -> DataF
 def orphan_history_rows(t: HistoryTables) -> DataFrame:
     """Per history table, the emp_no and dept_no values that point nowhere, with their row counts.
 
-    Rows are counted per value first (a partial aggregate), so the anti-join
+    Rows are counted per value first (a partial aggregate), so the join
     with the employee and department lists meets one row per value, however
     many history rows share it.
     """
-    known = {"emp_no": t.employees.select("emp_no").distinct(),
-             "dept_no": t.departments.select("dept_no").distinct()}
+    known = {"emp_no": t.employees.select("emp_no").distinct().withColumn("_known", F.lit(True)),
+             "dept_no": t.departments.select("dept_no").distinct().withColumn("_known", F.lit(True))}
     out = None
     for name in HISTORY_TABLES:
         df = getattr(t, name)
@@ -139,7 +139,8 @@ def orphan_history_rows(t: HistoryTables) -> DataFrame:
             if column not in df.columns:
                 continue
             counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
-            part = (counts.join(known[column], column, "left_anti")
+            # Spark would move an anti-join below the count, where it sorts every history row.
+            part = (counts.join(known[column], column, "left").where("_known is null")
                     .select(F.lit(name).alias("table_name"), F.lit(column).alias("column"),
                             F.col(column).cast("string").alias("missing_value"), "row_count"))
             out = part if out is None else out.unionByName(part)

@@ -50,3 +50,13 @@ def test_a_ranking_page_shuffles_counts_and_not_rows(spark, sf001):
             source = next(x for x in below if x in ("HashAggregate", "BroadcastHashJoin", "FileScan"))
             assert source != "FileScan", line
     assert "SortMergeJoin" not in _plan(page)
+
+
+def test_orphans_are_looked_up_by_value_and_not_by_row(spark, sf001):
+    """No history is read straight into a join: its rows are counted per value before."""
+    from staffline.plans.audits import orphan_history_rows
+    from staffline.sources.tables import HistoryTables
+    plan = orphan_history_rows(HistoryTables.load(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    lines = [line.lstrip(" :+-") for line in plan.splitlines()]
+    joins = [i for i, line in enumerate(lines) if line.startswith("Join")]
+    assert len(joins) == 5 and all(lines[i + 1].startswith("Aggregate") for i in joins)
