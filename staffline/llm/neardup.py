@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffline.llm.components import components, cut
+from staffline.llm.components import components, cut_to_merge
 
 ROWS, BANDS = 5, 24
 SIZE = ROWS * BANDS
@@ -139,8 +139,8 @@ def _apart(shared: DataFrame, labels: DataFrame | None) -> tuple[DataFrame, Data
         shared.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")))
     sizes = member.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = (sizes.groupBy("key").agg(F.max(F.struct("n", -F.col("component"))).alias("top"), F.count("*").alias("parts"))
-               .filter("parts > 1").select("key", (-F.col("top.col2")).alias("most")))
-    rest = cut(member.join(largest, "key"))
+               .filter("parts > 1").select("key", (-F.col("top.col2")).alias("most")).hint("merge"))
+    rest = cut_to_merge(member.join(largest, "key"))
     return rest.filter("component = most"), rest.filter("component <> most")
 
 
@@ -171,7 +171,7 @@ def _compared(most: DataFrame, others: DataFrame, sets: DataFrame, percent: int)
 
     every = most.select("key", "id", "component", F.lit(False).alias("other")).unionByName(
         others.select("key", "id", "component", F.explode(F.array(F.lit(False), F.lit(True))).alias("other")))
-    blocks = cut(every.groupBy("key").agg(F.ceil(F.count_if("other") / BLOCK).alias("rows"),
+    blocks = cut_to_merge(every.groupBy("key").agg(F.ceil(F.count_if("other") / BLOCK).alias("rows"),
                                           F.ceil(F.count_if(~F.col("other")) / BLOCK).alias("columns")))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     all_of = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
@@ -205,10 +205,10 @@ def linked(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         # The one with which it shares most buckets.
-        tested = cut(pairs.groupBy("a").agg(F.max(F.struct("n", -F.col("b"))).alias("top"))
+        tested = cut_to_merge(pairs.groupBy("a").agg(F.max(F.struct("n", -F.col("b"))).alias("top"))
                      .select("a", (-F.col("top.col2")).alias("b")))
-        joined(cut(verified(tested, sets, percent)))
-    joined(cut(_compared(*_apart(shared, labels), sets, percent)))
+        joined(cut_to_merge(verified(tested, sets, percent)))
+    joined(cut_to_merge(_compared(*_apart(shared, labels), sets, percent)))
     return labels
 
 
@@ -222,13 +222,13 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     id or an id that repeats keep their rows, the latter sharing a component if alike.
     """
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = cut(signatures(texts, width))
-    classes = cut(signed.filter("n > 0 and id is not null").groupBy("digest")
+    signed = cut_to_merge(signatures(texts, width))
+    classes = cut_to_merge(signed.filter("n > 0 and id is not null").groupBy("digest")
                   .agg(F.min("id").alias("first"), F.first("bands").alias("bands")))
     member = classes.select(F.col("first").alias("id"), F.explode("bands").alias("key"))
     buckets = member.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = cut(member.join(buckets, "key").select("key", "id"))
-    sets = cut(shingle_sets(texts.join(shared.select("id").distinct(), "id", "left_semi"), width))
+    shared = cut_to_merge(member.join(buckets, "key").select("key", "id"))
+    sets = cut_to_merge(shingle_sets(texts.join(shared.select("id").distinct(), "id", "left_semi"), width))
     labels = linked(shared, sets, percent)
     if labels is None:
         labels = classes.select(F.col("first").alias("id"), F.col("first").alias("component"))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from corpus_pipeline import without_near_copies
-from staffline.llm.components import components
+from staffline.llm.components import components, cut_to_merge
 from staffline.llm.linededup import drop_repeated_passages
 from staffline.llm.neardup import near_duplicates, shingle_set
 from staffline.llm.topk import nra, top_k
@@ -31,6 +31,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_near_duplicates_broadcast_no_table(spark):
+    """The many joins of small tables would fill the driver's memory."""
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, text + " more" * (i % 3), "en", "s", 1) for i in range(9)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for found in (components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")), near_duplicates(docs), without_near_copies(spark, docs, "")):
+        found.collect()
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    joined = cut_to_merge(docs).join(docs, "doc_id")
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_equal_brute_force(spark):
     pick = random.Random(3)
     base = [f"w{pick.randrange(500)}" for _ in range(80)]
