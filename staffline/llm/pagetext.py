@@ -1,8 +1,9 @@
-"""Main text of web pages, with repeated boilerplate found by a suffix array for each host.
+"""Main text of web pages, with repeated boilerplate found by suffix arrays over each host's pages.
 
 Scripts, menus, footers, adverts, forms and the like are left out by their markup.  The blocks
-that remain on all pages are joined into one token stream for each host.  Its
-suffix array brings equal runs of tokens together; runs of ``LEAST_TOKENS`` or more that stand on
+that remain on a host's pages are joined into token streams, one for each lot of pages.  A stream's
+suffix array brings equal runs of tokens together, and the lots of a large host tell each other
+on how many pages they hold a run.  Runs of ``LEAST_TOKENS`` or more that stand on
 ``LEAST_PAGES`` distinct pages are boilerplate, and a block that they cover is removed.  Runs may
 span several blocks, such as the items of a menu.  Pages with the same blocks throughout count as one, so copies of an article do not erase it.  If most of
 a page's unique text is in an article or main element, that element is the page's text.
@@ -11,18 +12,24 @@ a page's unique text is in an article or main element, that element is the page'
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffline.llm.neardup import mixed
+
 LEAST_TOKENS, LEAST_PAGES = 5, 3
 # A host's pages are dealt out to suffix arrays of about this many.
 PAGES_AT_ONCE = 1000
+# Lots compare runs by hashes of so many bits.
+RUN_BITS = 48
 # Elements whose text is never part of an article.
 LEFT_OUT = frozenset("nav footer aside form button select dialog menu iframe object svg canvas head title".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
@@ -132,37 +139,59 @@ def suffix_array(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(rank, kind="stable"), rank
 
 
+class Lot:
+    """The runs of a lot of pages, each given by its blocks; ``repeats`` is on how many distinct pages each token's run stands."""
+
+    def __init__(self, pages: list[list[str]]):
+        self.distinct: dict[tuple[str, ...], int] = {}
+        self.kind = [self.distinct.setdefault(tuple(p), len(self.distinct)) for p in pages]
+        tokens, owner, ends, self.spans = [], [], 0, []
+        for number, blocks in enumerate(self.distinct):
+            own = []
+            for block in blocks:
+                words = [xxhash.xxh3_64_intdigest(w) >> 1 for w in block.split()]
+                own.append((ends, ends + len(words)))
+                ends += len(words) + 1
+                tokens += [*words, 2**63]  # the same token ends every block, so the short items of a menu form a run
+                owner += [number] * (len(words) + 1)
+            tokens.append(2**63 + 1 + number)  # no run goes on into the next page
+            owner.append(number)
+            ends += 1
+            self.spans.append(own)
+        self.tokens = np.array(tokens, np.uint64)
+        order, rank = suffix_array(self.tokens)
+        page, run = np.array(owner, np.int64)[order], rank[order]
+        first = np.ones(len(run), bool)
+        first[1:] = (run[1:] != run[:-1]) | (page[1:] != page[:-1])  # the stable sort keeps a run's pages in order
+        self.repeats = np.bincount(run, first)[rank].astype(np.int64)
+
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where whole runs start that stay on their page, and a hash of each that is the same in every lot."""
+        n = max(len(self.tokens) - LEAST_TOKENS + 1, 0)
+        last = np.concatenate([[0], np.cumsum(self.tokens > 2**63)])
+        found = np.zeros(n, np.uint64)
+        for i in range(LEAST_TOKENS):
+            found = mixed(found + self.tokens[i:n + i])
+        at = np.flatnonzero(last[LEAST_TOKENS:LEAST_TOKENS + n] == last[:n])
+        return at, found[at] >> np.uint64(64 - RUN_BITS)
+
+    def unique(self, elsewhere: np.ndarray | None = None) -> list[list[str]]:
+        """The blocks of each page that are not covered by repeated runs; those in ``elsewhere`` (hashes) repeat in other lots."""
+        repeated = self.repeats >= LEAST_PAGES
+        if elsewhere is not None and len(elsewhere):
+            at, run = self.hashes()
+            repeated[at[np.isin(run, elsewhere)]] = True
+        covered = np.zeros(len(self.tokens) + LEAST_TOKENS, np.int64)
+        np.add.at(covered, np.flatnonzero(repeated), 1)
+        np.add.at(covered, np.flatnonzero(repeated) + LEAST_TOKENS, -1)
+        bare = np.concatenate([[0], np.cumsum(np.cumsum(covered) == 0)])
+        kept = [[b for b, (s, e) in zip(blocks, own) if bare[e] > bare[s]] for blocks, own in zip(self.distinct, self.spans)]
+        return [kept[k] for k in self.kind]
+
+
 def unique_runs(pages: list[list[str]]) -> list[list[str]]:
     """The blocks of each page that are not covered by runs which repeat across distinct pages."""
-    distinct: dict[tuple[str, ...], int] = {}
-    kind = [distinct.setdefault(tuple(p), len(distinct)) for p in pages]
-    tokens, owner, ends, spans = [], [], 0, []
-    for number, blocks in enumerate(distinct):
-        own = []
-        for block in blocks:
-            words = [xxhash.xxh3_64_intdigest(w) >> 1 for w in block.split()]
-            own.append((ends, ends + len(words)))
-            ends += len(words) + 1
-            tokens += [*words, 2**63]  # the same token ends every block, so the short items of a menu form a run
-            owner += [number] * (len(words) + 1)
-        tokens.append(2**63 + 1 + number)  # no run goes on into the next page
-        owner.append(number)
-        ends += 1
-        spans.append(own)
-    if not tokens:
-        return pages
-    order, rank = suffix_array(np.array(tokens, np.uint64))
-    page = np.array(owner)[order]
-    run = rank[order]
-    first = np.ones(len(run), bool)
-    first[1:] = (run[1:] != run[:-1]) | (page[1:] != page[:-1])  # the stable sort keeps a run's pages in order
-    repeats = np.bincount(run, first)[rank] >= LEAST_PAGES
-    covered = np.zeros(len(tokens) + LEAST_TOKENS, np.int64)
-    np.add.at(covered, np.flatnonzero(repeats), 1)
-    np.add.at(covered, np.flatnonzero(repeats) + LEAST_TOKENS, -1)
-    bare = np.concatenate([[0], np.cumsum(np.cumsum(covered) == 0)])
-    kept = [[b for b, (s, e) in zip(blocks, own) if bare[e] > bare[s]] for blocks, own in zip(distinct, spans)]
-    return [kept[k] for k in kind]
+    return Lot(pages).unique()
 
 
 def chosen(blocks: list[tuple[str, bool]], unique: list[str]) -> list[str]:
@@ -176,9 +205,60 @@ def chosen(blocks: list[tuple[str, bool]], unique: list[str]) -> list[str]:
     return inside if inside and 2 * own >= sum(map(len, unique)) else unique
 
 
-def _texts(rows: pd.DataFrame) -> pd.DataFrame:
-    found = [page_blocks(h) for h in rows["html"]]
-    kept = unique_runs([[text for text, _ in blocks] for blocks in found])
+def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each page's blocks in a compressed line each, and a digest that pages with the same blocks share."""
+    for batch in batches:
+        found = [page_blocks(h) for h in batch.pop("html")]
+        lines = ["\n".join("01"[within] + text for text, within in blocks) for blocks in found]
+        yield batch.assign(digest=[xxhash.xxh3_64_intdigest("\n".join(text for text, _ in blocks)) >> 1 for blocks in found],
+                           blocks=[zstandard.compress(x.encode(), 6) for x in lines])
+
+
+def _blocks(packed: bytes) -> list[tuple[str, bool]]:
+    lines = zstandard.decompress(packed).decode()
+    return [(line[1:], line[0] == "1") for line in lines.split("\n")] if lines else []
+
+
+def _packed(runs: np.ndarray) -> bytes:
+    """Sorted hashes as steps, their bytes ordered by place, since the high ones are mostly 0."""
+    return zstandard.compress(np.diff(runs, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _counted(rows: pd.DataFrame) -> pd.DataFrame:
+    """The runs of a lot with their number of pages, dealt to as many ranges of hashes as its host has lots."""
+    parts, out = int(rows["parts"].iloc[0]), []
+    if parts > 1:
+        lot = Lot([[text for text, _ in _blocks(b)] for b in rows["blocks"]])
+        at, run = lot.hashes()
+        run, first = np.unique(run, return_index=True)
+        pages = np.minimum(lot.repeats[at[first]], LEAST_PAGES).astype(np.uint8)
+        place = (run >> np.uint64(RUN_BITS - 32)) * np.uint64(parts) >> np.uint64(32)
+        cuts = np.searchsorted(place, np.arange(parts + 1, dtype=np.uint64))
+        out = [(rows["host"].iloc[0], rows["part"].iloc[0], i, _packed(run[a:b]), zstandard.compress(pages[a:b].tobytes()))
+               for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
+    return pd.DataFrame(out, columns=["host", "part", "range", "runs", "pages"])
+
+
+def _elsewhere(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each lot, its runs that repeat on enough pages only together with the host's other lots."""
+    runs = [_unpacked(r) for r in rows["runs"]]
+    pages = np.frombuffer(b"".join(map(zstandard.decompress, rows["pages"])), np.uint8)
+    code = np.unique(np.concatenate(runs), return_inverse=True)[1]
+    told = (np.bincount(code, pages)[code] >= LEAST_PAGES) & (pages < LEAST_PAGES)
+    lots = np.split(told, np.cumsum([len(r) for r in runs])[:-1])
+    out = [(h, p, _packed(r[t])) for h, p, r, t in zip(rows["host"], rows["part"], runs, lots) if t.any()]
+    return pd.DataFrame(out, columns=["host", "part", "runs"])
+
+
+def _texts(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+    found = [_blocks(b) for b in rows["blocks"]]
+    elsewhere = np.concatenate([_unpacked(r) for r in told["runs"]]) if len(told) else None
+    kept = Lot([[text for text, _ in blocks] for blocks in found]).unique(elsewhere)
     return pd.DataFrame({"id": rows["id"], "url": rows["url"], "text": ["\n".join(chosen(b, k)) for b, k in zip(found, kept)]})
 
 
@@ -186,16 +266,22 @@ def main_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html
     """The main text of every page: its blocks in page order, joined by line breaks.
 
     Returns the id, the URL and ``text``, which is empty if nothing is left or the page is null.
-    Pages without a host (or with a null URL) are compared with each other.
+    Pages without a host (or with a null URL) are compared with each other.  A passage is judged by
+    all pages of its host, however many there are.
     """
     pages = df.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    kind = f"id {df.schema[id_col].dataType.simpleString()}, url string, text string"
+    kind = f"id {df.schema[id_col].dataType.simpleString()}, url string"
     hosted = pages.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit("")))
     # Large hosts only, so they are few; joined without a shuffle by host, their lots go to different tasks.
     parts = hosted.groupBy("host").agg(F.ceil(F.count("*") / PAGES_AT_ONCE).alias("parts")).filter("parts > 1")
-    dealt = (hosted.join(F.broadcast(parts), "host", "left")
-             .withColumn("part", F.pmod(F.xxhash64("id", "url"), F.coalesce("parts", F.lit(1)))))
-    done = dealt.select("host", "part", "id", "url", "html").groupBy("host", "part").applyInPandas(_texts, kind)
+    parsed = (hosted.join(F.broadcast(parts), "host", "left")
+              .select("id", "url", "host", F.coalesce("parts", F.lit(1)).cast("long").alias("parts"), "html")
+              .mapInPandas(_parsed, f"{kind}, host string, parts long, digest long, blocks binary"))
+    # Pages with the same blocks share a lot, so the lots' numbers of distinct pages add up.
+    lots = parsed.withColumn("part", F.pmod("digest", "parts")).drop("digest").groupBy("host", "part")
+    told = (lots.applyInPandas(_counted, "host string, part long, range long, runs binary, pages binary")
+            .groupBy("host", "range").applyInPandas(_elsewhere, "host string, part long, runs binary"))
+    done = lots.cogroup(told.groupBy("host", "part")).applyInPandas(_texts, f"{kind}, text string")
     return done.withColumnRenamed("id", id_col).withColumnRenamed("url", url_col)
 
 

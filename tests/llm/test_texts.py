@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from staffline.llm import quality, toxicity
+from staffline.llm import pagetext, quality, toxicity
 from staffline.llm.licences import find_notices
 from staffline.llm.pagetext import main_text, page_blocks, unique_runs
 
@@ -132,3 +132,15 @@ def test_runs_on_three_distinct_pages_are_boilerplate():
     copies = [["an article that three pages hold in full"]] * 3
     assert unique_runs(copies) == copies
     assert page_blocks("a < b and c") == [("a < b and c", False)]
+
+
+def test_a_large_host_is_judged_by_all_of_its_pages(spark, monkeypatch):
+    # Invented pages: a few of them share a sentence, two of them are copies of each other.
+    shared = "<p>this sentence stands on three distinct pages</p>"
+    rows = [(i, f"http://a.b/{i}", f"<p>text number {i % 39} with {i % 39} words of its own</p>" + shared * (i in (0, 13, 26)))
+            for i in range(40)] + [(i, f"http://c.d/{i}", f"<p>page {i} holds this and no other text</p>" + shared) for i in (50, 51, 51)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole = sorted(tuple(r) for r in main_text(df).collect())
+    assert all("sentence" not in text for i, _, text in whole if i < 50) and all("sentence" in text for i, _, text in whole if i >= 50)
+    monkeypatch.setattr(pagetext, "PAGES_AT_ONCE", 2)
+    assert sorted(tuple(r) for r in main_text(df).collect()) == whole
