@@ -5,11 +5,15 @@ Equal strings must meet without every position of the corpus being shuffled.  Ea
 the smallest hash in it.  Neighbouring strings mostly share their anchor, so they travel as one piece
 of text.  Within a bucket all strings are sorted by a 64-bit hash, one bucket at a time, and each
 learns the smallest document that holds it.
+
+Pieces and texts are shuffled in small parts, which compress well only with a dictionary: the
+beginnings of some texts serve as one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +25,9 @@ from staffline.llm.components import cut
 from staffline.llm.neardup import mixed
 
 LENGTH, ANCHOR = 50, 12
-LEVEL = 6  # of compression
+LEVEL, FAST = 6, 3  # of compression; the pieces' text is several times the input, so it gets the fast one
+# The dictionary holds so many characters of so many texts.
+WORDS_OF, TEXTS = 200, 2000
 # Bytes of text that a task takes at once, and that a bucket gets on average.
 LOT, IN_BUCKET = 3_000_000, 2_000_000
 CHUNK = 1 << 16
@@ -74,6 +80,12 @@ def anchors(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(_in_chunks(work, x))
 
 
+@lru_cache(2)
+def _coder(dictionary: bytes, level: int = LEVEL) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    shared = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level, dict_data=shared), zstandard.ZstdDecompressor(dict_data=shared)
+
+
 def _packed(x: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(x).tobytes(), LEVEL)
 
@@ -98,9 +110,10 @@ def _lots(batches: Iterator[pd.DataFrame], most: int) -> Iterator[list[tuple[int
         yield lot
 
 
-def _pieces(buckets: int, most: int):
+def _pieces(buckets: int, most: int, dictionary: bytes):
     """Deal the strings of each lot to buckets, every distinct piece of text once."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        coder = _coder(dictionary, FAST)[0]
         for lot in _lots(batches, most):
             x = np.frombuffer(b"".join(raw for _, _, raw in lot), np.uint8)
             sizes = np.array([len(raw) for _, _, raw in lot])
@@ -126,18 +139,19 @@ def _pieces(buckets: int, most: int):
             for mine in np.split(order, cuts):
                 sent, known = mine[~later[mine]], mine[later[mine]]
                 rows.append((int(bucket[mine[0]]), _packed(np.diff(docs[sent], prepend=0)), _packed(at[sent]), _packed(size[sent].astype(np.uint8)),
-                             zstandard.compress(b"".join([texts[i] for i in sent.tolist()]), LEVEL),
+                             coder.compress(b"".join([texts[i] for i in sent.tolist()])),
                              _packed(np.stack([docs[known], at[known], at[known] + size[known]], 1))))
             yield pd.DataFrame(rows, columns=["bucket", "docs", "at", "size", "text", "known"])
 
     return run
 
 
-def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
+def _repeats(rows: pd.DataFrame, dictionary: bytes) -> pd.DataFrame:
     """The stretches of a bucket's pieces that smaller documents hold, start and stop in one number."""
     docs = np.concatenate([np.cumsum(_unpacked([steps], np.int64)) for steps in rows["docs"]])
     at, size = _unpacked(rows["at"], np.int64), _unpacked(rows["size"], np.uint8).astype(np.int64)
-    x, found = _unpacked(rows["text"], np.uint8), _unpacked(rows["known"], np.int64).reshape(-1, 3)
+    x = np.frombuffer(b"".join(map(_coder(dictionary)[1].decompress, rows["text"])), np.uint8)
+    found = _unpacked(rows["known"], np.int64).reshape(-1, 3)
     if len(docs):
         strings = size - LENGTH + 1
         piece = np.repeat(np.arange(len(docs), dtype=np.int32), strings)
@@ -158,11 +172,16 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": found[:, 0], "stretch": found[:, 1] << 32 | found[:, 2]})
 
 
-def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _small(batches: Iterator[pd.DataFrame], dictionary: bytes) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.assign(text=[_coder(dictionary)[0].compress((text or "").encode()) for text in batch["text"]])
+
+
+def _without(batches: Iterator[pd.DataFrame], dictionary: bytes) -> Iterator[pd.DataFrame]:
     for batch in batches:
         kept, spans, removed = [], [], []
         for text, stretches in zip(batch["text"], batch["stretches"]):
-            raw = b"" if text is None else text.encode()
+            raw = _coder(dictionary)[1].decompress(text)
             if stretches is None or not len(stretches):
                 kept.append(raw), spans.append(0), removed.append(0)
                 continue
@@ -191,11 +210,15 @@ def drop_repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str = "
         texts = texts.join(repeated, "id", "left_anti")
     size = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(size // IN_BUCKET, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    stretches = cut(texts.mapInPandas(_pieces(buckets, lot), ROW).groupBy("bucket")
-                    .applyInPandas(_repeats, "id long, stretch long"))
+    starts = texts.select(F.substring("text", 1, WORDS_OF).alias("start")).limit(TEXTS).collect()
+    dictionary = "".join(r["start"] for r in starts).encode()
+    stretches = cut(texts.mapInPandas(_pieces(buckets, lot, dictionary), ROW).groupBy("bucket")
+                    .applyInPandas(lambda rows: _repeats(rows, dictionary), "id long, stretch long"))
     by_text = stretches.groupBy("id").agg(F.collect_list("stretch").alias("stretches"))
-    return (rows.join(by_text, "id", "left")
-            .mapInPandas(_without, "id long, kept binary, n_removed long, n_spans long").withColumnRenamed("id", id_col))
+    small = rows.mapInPandas(lambda batches: _small(batches, dictionary), "id long, text binary")
+    return (small.join(by_text, "id", "left")
+            .mapInPandas(lambda batches: _without(batches, dictionary), "id long, kept binary, n_removed long, n_spans long")
+            .withColumnRenamed("id", id_col))
 
 
 def kept_digests(df: DataFrame) -> DataFrame:

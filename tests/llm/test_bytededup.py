@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import random
+import zlib
 
+import pandas as pd
+
+from staffline.llm import bytededup
 from staffline.llm.bytededup import LOT, drop_repeated_bytes
 
 
@@ -40,3 +44,15 @@ def test_rows_without_an_id_of_their_own_stay_whole(spark):
     rows = sorted((str(r["doc_id"]), r["n_removed"]) for r in drop_repeated_bytes(df).collect())
     assert rows == [("1", 0), ("1", 0), ("2", 0), ("3", len(long)), ("None", 0), ("None", 0)]
     assert drop_repeated_bytes(df.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_smaller_than_each_compresses_alone():
+    # Invented texts with words in common.
+    pick = random.Random(3)
+    words = ["".join(pick.choice("abcdefghij") for _ in range(9)) for _ in range(300)]
+    texts = [" ".join(pick.choices(words, k=60)) for _ in range(200)]
+    dictionary = "".join(texts[:100]).encode()
+    small = next(bytededup._small(iter([pd.DataFrame({"id": range(100), "text": texts[100:]})]), dictionary))
+    assert sum(map(len, small["text"])) < 0.6 * sum(len(zlib.compress(t.encode())) for t in texts[100:])
+    back = next(bytededup._without(iter([small.assign(stretches=None)]), dictionary))
+    assert list(back["kept"]) == [t.encode() for t in texts[100:]]
