@@ -19,6 +19,8 @@ from staffline.plans.workforce import age_at_hire
 from staffline.sources.tables import KEYS, OPEN_END, HistoryTables
 
 HISTORY_TABLES = ("dept_emp", "dept_manager", "salaries")
+# An employee with more rows than this in one history is looked up in ``PARTS`` places.
+BUSY, PARTS = 100_000, 64
 
 
 def source_key_violations(t: HistoryTables) -> DataFrame:
@@ -187,6 +189,21 @@ def overlapping_salary_periods(salaries: DataFrame) -> DataFrame:
     return overlap_profile(rows, "emp_no").select("emp_no", "overlap_pairs", "first_overlap_day", "max_concurrent")
 
 
+def _with_person(rows: DataFrame, people: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``_person`` from ``people`` to the ``rows`` of a history, NULL for an unknown emp_no.
+
+    The rows of a busy employee are dealt over ``PARTS`` parts by their start, and each part meets its own
+    copy of the person, so they never gather in one task.  At most one in ``BUSY`` rows names a busy
+    employee, which keeps the broadcast small.
+    """
+    busy = F.broadcast(history.groupBy("emp_no").agg(F.count("*").alias("n")).where(F.col("n") > BUSY)
+                       .select("emp_no", F.lit(True).alias("_busy")))
+    own = F.when(F.col("_busy"), F.pmod(F.xxhash64("from_date"), F.lit(PARTS)).cast("int")).otherwise(0)
+    every = F.when(F.col("_busy"), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    copies = people.join(busy, "emp_no", "left").withColumn("_part", F.explode(every)).drop("_busy")
+    return rows.join(busy, "emp_no", "left").withColumn("_part", own).drop("_busy").join(copies, ["emp_no", "_part"], "left").drop("_part")
+
+
 def clean_history(t: HistoryTables) -> DataFrame:
     """Every distinct history row with its number of ``copies`` and its ``outcome``: 'kept', or why it is held back.
 
@@ -199,8 +216,8 @@ def clean_history(t: HistoryTables) -> DataFrame:
     columns = ("emp_no", "dept_no", "salary", "from_date", "to_date")
     parts = []
     for name in ("dept_emp", "dept_manager", "salaries"):
-        rows = getattr(t, name)
-        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).join(people, "emp_no", "left")
+        history = getattr(t, name)
+        rows = _with_person(history.groupBy(*history.columns).agg(F.count("*").alias("copies")), people, history)
         if "dept_no" in rows.columns:
             rows = rows.withColumn("salary", F.lit(None).cast("int")).join(units, "dept_no", "left")
         else:
