@@ -124,15 +124,44 @@ def pay_rises_by_manager(rises: DataFrame) -> DataFrame:
 SKETCH_SIZE = 1000
 
 
+# Months are counted from year 0.  They are put together in blocks of up to 2 ** LEVELS months.
+LEVELS = 4
+MONTH_BITS = 17
+
+
+def month_blocks(first: Column, past: Column) -> Column:
+    """The months ``first <= month < past`` as few blocks, each of which begins at a multiple of its length.
+
+    The number of a block of 2 ** k months is k in the bits from ``MONTH_BITS`` on and its start / 2 ** k below.
+    """
+    single = []
+    for k in range(LEVELS + 1):
+        low, high = F.shiftright(first + (2 ** k - 1), k), F.shiftright(past, k)
+        if k < LEVELS:  # what does not fill a longer block at either end
+            single += [F.when((low < high) & (low % 2 == 1), low + (k << MONTH_BITS)),
+                       F.when((low < high) & (high % 2 == 1), high - 1 + (k << MONTH_BITS))]
+    longest = F.when(low < high, F.sequence(low + (LEVELS << MONTH_BITS), high - 1 + (LEVELS << MONTH_BITS)))
+    return F.array_compact(F.concat(F.array(*single), F.coalesce(longest, F.array().cast("array<int>"))))
+
+
 def monthly_pay_sketches(timeline: DataFrame, until: str) -> DataFrame:
-    """A mergeable sketch of the salaries held on each month's last day up to ``until``, per department."""
+    """A mergeable sketch of the salaries held on each month's last day up to ``until``, per department.
+
+    A period adds its salary to the sketches of a few blocks of months, not of every month in it.  A month's
+    sketch is merged from those of the blocks around it, whose number the calendar bounds.
+    """
     past = F.date_add(F.lit(until).cast("date"), 1)
-    # A period holds the ends of the months that begin after its first day and end before its last.
-    first = F.trunc("from_date", "month")
-    last = F.add_months(F.trunc(F.least("to_date", past), "month"), -1)
-    held = (timeline.where(F.col("salary").isNotNull()).withColumn("first", first).withColumn("last", last).where("first <= last")
-            .select("dept_no", "salary", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")))
-    return held.groupBy("dept_no", "month").agg(F.kll_sketch_agg_bigint(F.col("salary").cast("long"), SKETCH_SIZE).alias("sketch"))
+    number = lambda day: F.year(day) * 12 + F.month(day) - 1
+    # A period holds the ends of the months from its first day's on that end before its last.
+    held = (timeline.where(F.col("salary").isNotNull())
+            .select("dept_no", "salary", number(F.col("from_date")).alias("first"), number(F.least("to_date", past)).alias("past"))
+            .where("first < past").select("dept_no", "salary", F.explode(month_blocks(F.col("first"), F.col("past"))).alias("block")))
+    blocks = held.groupBy("dept_no", "block").agg(F.kll_sketch_agg_bigint(F.col("salary").cast("long"), SKETCH_SIZE).alias("sketch"))
+    length = F.pow(F.lit(2), F.shiftright("block", MONTH_BITS)).cast("int")
+    start = F.col("block").bitwiseAND(2 ** MONTH_BITS - 1) * length
+    months = blocks.select("dept_no", F.explode(F.sequence(start, start + length - 1)).alias("n"), "sketch")
+    return (months.groupBy("dept_no", F.make_date(F.floor(F.col("n") / 12).cast("int"), F.col("n") % 12 + 1, F.lit(1)).alias("month"))
+            .agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")))
 
 
 def pay_quantiles(sketches: DataFrame, period: Column, qs: list[float]) -> DataFrame:

@@ -6,10 +6,12 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffline.operators.timeline import History, in_force_on, merged_timeline
 from staffline.plans import jobs
 from staffline.plans import timelines_sql as tsql
+from staffline.plans.timelines import MONTH_BITS, month_blocks
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -69,3 +71,17 @@ def test_paid_days_add_up_to_the_timeline(spark, sf001):
     days = jobs.employment_timeline(spark, sf001).where("salary is not null").selectExpr(
         "sum(greatest(date_diff(least(to_date, date '2026-07-01'), from_date), 0))").first()[0]
     assert months == days
+
+
+def test_blocks_cover_each_month_of_a_period_once(spark):
+    """And they are few, however long the period is."""
+    pick = random.Random(7)
+    spans = [(first, first + pick.choice((1, 2, 11, 12, 13, 40, 400))) for first in (pick.randrange(24_000) for _ in range(300))]
+    df = spark.createDataFrame(spans, "first int, past int")
+    for first, past, blocks in df.select("first", "past", month_blocks(F.col("first"), F.col("past"))).collect():
+        covered = []
+        for number in blocks:
+            length, at = 1 << (number >> MONTH_BITS), number & (1 << MONTH_BITS) - 1
+            covered += range(at * length, (at + 1) * length)
+        assert sorted(covered) == list(range(first, past))
+        assert len(blocks) <= 8 + (past - first) // 16
