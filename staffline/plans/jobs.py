@@ -279,12 +279,19 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated or missing emp_no values of the snapshots and of the wide table.
+
+    The snapshots are checkpointed, so that the tasks which join the wide table do not also hold the
+    histories' rows.
+    """
     t = _tables(spark, folder)
-    return audits.snapshot_key_violations({
-        "current_department": snapshot.current_department(t.dept_emp),
-        "current_manager": snapshot.current_manager(t.dept_manager),
-        "current_salary": snapshot.current_salary(t.salaries),
-        "all_employees": wf.all_employees(t)})
+    shared_dir(spark)
+    found = {"current_department": snapshot.current_department(t.dept_emp).checkpoint(),
+             "current_manager": snapshot.current_manager(t.dept_manager).checkpoint(),
+             "current_salary": snapshot.current_salary(t.salaries).checkpoint()}
+    wide = wf.wide_from_snapshots(t.employees, found["current_department"], found["current_salary"],
+                                  found["current_manager"], t.departments)
+    return audits.snapshot_key_violations(found | {"all_employees": wide})
 
 
 def departments_without_manager(spark: SparkSession, folder: str) -> DataFrame:

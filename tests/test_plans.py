@@ -60,3 +60,10 @@ def test_orphans_are_looked_up_by_value_and_not_by_row(spark, sf001):
     lines = [line.lstrip(" :+-") for line in plan.splitlines()]
     joins = [i for i, line in enumerate(lines) if line.startswith("Join")]
     assert len(joins) == 5 and all(lines[i + 1].startswith("Aggregate") for i in joins)
+
+
+def test_wide_table_is_checked_apart_from_the_histories(spark, sf001):
+    """The stages that join it read the finished snapshots, not the histories again."""
+    plan = _plan(jobs.snapshot_key_violations(spark, sf001))
+    assert "employees.parquet" in plan
+    assert "salaries.parquet" not in plan and "dept_emp.parquet" not in plan
